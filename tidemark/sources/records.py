@@ -9,12 +9,10 @@ offset is ever committed back to the log.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import RAW_RECORDS
+from tidemark.sources.tables import RAW_RECORDS, stream_table
 
 
 def log_options(
@@ -59,14 +57,7 @@ def stream_archive(
     ``path`` is a folder of files or one file. ``topics`` keeps only those
     topics, matched exactly.
     """
-    reader = spark.readStream.schema(RAW_RECORDS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    df = reader.parquet(path)
+    df = stream_table(spark, path, RAW_RECORDS, max_files_per_trigger)
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
     return df

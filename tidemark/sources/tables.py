@@ -107,3 +107,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay Parquet files as a stream with an explicit schema.
+
+    ``path`` is a folder of files or a single ``.parquet`` file; new files
+    dropped into the folder are picked up by later micro-batches.
+    """
+    import os
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if path.endswith(".parquet") and not os.path.isdir(path):
+        folder, name = os.path.split(path)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
+    return reader.parquet(path)

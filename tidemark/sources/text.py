@@ -48,3 +48,12 @@ def stream_lines_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """
     df = spark.readStream.format("socket").option("host", host).option("port", port).load()
     return df.withColumnRenamed("value", "line")
+
+
+
+def stream_lines_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Received lines replayed as a stream from Parquet files: the replayable
+    form of a socket feed (``line_id, source, received_at, line``)."""
+    from tidemark.sources.tables import SOCKET_LINES, stream_table
+
+    return stream_table(spark, path, SOCKET_LINES, max_files_per_trigger)
