@@ -97,6 +97,16 @@ def offset_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.range_report(_ranges(spark, tables_dir))
 
 
+def offset_range_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The range report of every batch, also written as text lines to ``out_dir/text``."""
+    from tidemark.sources.sinks import write_text
+
+    out = out_dir or new_work_dir(spark, "offset_range_report_job")
+    rows = materialize(offset_range_report(spark, tables_dir), f"{out}/rows")
+    write_text(rows, f"{out}/text", "line")
+    return rows
+
+
 def ledger_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each batch's upsert did per partition, with the update log line."""
     return ops.batch_updates(_ranges(spark, tables_dir), _ledger(spark, tables_dir))

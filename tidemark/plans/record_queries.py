@@ -326,3 +326,27 @@ def start_position(
     return parts.join(got, ["topic", "partition"], "left").select(
         "topic", "partition", "first_offset", F.coalesce("records_read", F.lit(0)).cast("bigint").alias("records_read")
     )
+
+
+# -- text sinks -----------------------------------------------------------------
+
+KEY_VALUE_LINE = "Key = %s, Value = %s"
+
+
+def write_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every record as a ``Key = K, Value = V`` line to a folder of text files.
+
+    Nulls print as ``null``; line breaks inside a key or value are kept. The
+    rows are computed once into ``out_dir/rows``, the text folder
+    ``out_dir/text`` is written from them, and they are returned with their
+    coordinates.
+    """
+    from tidemark.functions.text import format_line
+    from tidemark.sources.sinks import write_text
+
+    recs = decode(_records(spark, tables_dir).select(*COORDINATE, "key", "value"))
+    lines = recs.select(*COORDINATE, format_line(KEY_VALUE_LINE, "key", "value").alias("line"))
+    out = out_dir or new_work_dir(spark, "write_lines")
+    rows = materialize(lines, f"{out}/rows")
+    write_text(rows, f"{out}/text", "line")
+    return rows

@@ -2,11 +2,12 @@
 
 Consumes a record log in micro-batches. For each batch, in this order:
 
-1. word frequencies of the record values, per 5-second event-time batch,
-   written idempotently on the epoch id;
-2. the batch's offset range per partition, committed to the ledger store under
-   ``(run_id, epoch)`` -- the ledger write comes last, so a stored offset never
-   runs ahead of the outputs it covers.
+1. word frequencies of the record values, labelled with the 5-second
+   event-time batch of each record, written idempotently on the epoch id;
+2. the micro-batch's offset range per partition (``batch_id`` is the epoch
+   id), committed to the ledger store under ``(run_id, epoch)`` -- one merge
+   per micro-batch, written last, so a stored offset never runs ahead of the
+   outputs it covers.
 
 The query's checkpoint decides where a restart resumes; the ledger only
 reports progress. A batch that fails after its word counts and before its
@@ -117,8 +118,9 @@ class LedgerJob:
 
         def ledger(batch: DataFrame, epoch_id: int) -> None:
             try:
-                ranges = offset_ranges(records_of(batch, epoch_id))
-                self.store.commit(ranges.withColumn("epoch", F.lit(epoch_id).cast("bigint")), self.run_id)
+                recs = records_of(batch, epoch_id).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
+                ranges = offset_ranges(recs)
+                self.store.commit(ranges.withColumn("epoch", F.col("batch_id")), self.run_id)
             finally:
                 for df in state.values():
                     df.unpersist()
