@@ -19,9 +19,16 @@ THETA_LG_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(col: str | Column, lg_entries: int = THETA_LG_ENTRIES) -> Column:
-    """Estimated number of distinct non-null values (theta sketch)."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_entries)).cast("double")
+def approx_distinct(col: str | Column, lg_entries: int = THETA_LG_ENTRIES, binary: bool = False) -> Column:
+    """Estimated number of distinct non-null values (theta sketch).
+
+    The sketch skips empty strings and byte strings, so every value gets a
+    one-character prefix first; that maps values one to one and keeps the
+    empty value countable.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    marked = F.concat(F.lit(bytearray(b"\x01")), c) if binary else F.concat(F.lit("\x01"), c)
+    return F.theta_sketch_estimate(F.theta_sketch_agg(marked, lg_entries)).cast("double")
 
 
 def quantiles(col: str | Column, probs: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

@@ -198,7 +198,7 @@ def approx_distinct_words_per_batch(spark: SparkSession, tables_dir: str) -> Dat
 def approx_distinct_keys_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct offsets and estimated distinct non-null keys per partition."""
     raw = _raw(spark, tables_dir)
-    keys = raw.groupBy("topic", "partition").agg(sketches.approx_distinct("key").alias("distinct_keys"))
+    keys = raw.groupBy("topic", "partition").agg(sketches.approx_distinct("key", binary=True).alias("distinct_keys"))
     records = record_coordinates(raw).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
     return records.join(keys, ["topic", "partition"]).select("topic", "partition", "records", "distinct_keys")
 
