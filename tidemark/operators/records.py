@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,41 +13,39 @@ from tidemark.functions.time import batch_id
 COORDINATE = ["topic", "partition", "offset"]
 
 
-def canonical_records(raw: DataFrame, with_deliveries: bool = False) -> DataFrame:
+def canonical_records(raw: DataFrame, keep: Sequence[str] | None = None, with_deliveries: bool = False) -> DataFrame:
     """One row per record coordinate ``(topic, partition, offset)``.
 
     An archive can hold a record more than once. Exact repeats collapse; where
     repeats differ, the row with the least value in byte order wins, a null
     value ranking after every non-null one, then the least key likewise, then
-    the earliest timestamp. All columns come from that one row, bytes
-    unchanged. With ``with_deliveries`` the number of input rows per
-    coordinate is added as ``deliveries``.
-
-    One hash shuffle on the coordinate. The coordinate is unique up to a few
+    the earliest timestamp. All returned columns come from that one row, bytes
+    unchanged. ``keep`` names the columns wanted besides the coordinate
+    (default: all); only the prefix of the order that decides them is
+    carried through the aggregate, so a query that needs only values never
+    reads timestamps and one that needs no payload never sorts it. With
+    ``with_deliveries`` the number of input rows per coordinate is added as
+    ``deliveries``.
+
+    One shuffle on the coordinate. The coordinate is unique up to a few
     re-deliveries, so no group is ever large, whatever the key skew.
     """
-    passthrough = [c for c in raw.columns if c not in COORDINATE + ["key", "value", "timestamp"]]
-    rank = F.struct(
-        F.col("value").isNull().alias("v_null"),
-        F.col("value").alias("v"),
-        F.col("key").isNull().alias("k_null"),
-        F.col("key").alias("k"),
-        F.col("timestamp").alias("ts"),
-        *[F.col(c) for c in passthrough],
-    )
-    aggs = [F.min(rank).alias("_r")]
+    keep = [c for c in raw.columns if c not in COORDINATE] if keep is None else list(keep)
+    if not keep and not with_deliveries:
+        return record_coordinates(raw)
+    if not keep:
+        return raw.groupBy(*COORDINATE).agg(F.count(F.lit(1)).alias("deliveries"))
+    order = [F.col("value").isNull().alias("_v_null"), F.col("value").alias("value")]
+    if set(keep) - {"value"}:
+        order += [F.col("key").isNull().alias("_k_null"), F.col("key").alias("key")]
+    if set(keep) - {"value", "key"}:
+        order.append(F.col("timestamp").alias("timestamp"))
+        order += [F.col(c).alias(c) for c in keep if c not in ("value", "key", "timestamp")]
+    aggs = [F.min(F.struct(*order)).alias("_r")]
     if with_deliveries:
         aggs.append(F.count(F.lit(1)).alias("deliveries"))
     out = raw.groupBy(*COORDINATE).agg(*aggs)
-    cols = [
-        F.col("topic"),
-        F.col("partition"),
-        F.col("offset"),
-        F.col("_r.k").alias("key"),
-        F.col("_r.v").alias("value"),
-        F.col("_r.ts").alias("timestamp"),
-        *[F.col(f"_r.{c}").alias(c) for c in passthrough],
-    ]
+    cols = [F.col(c) for c in COORDINATE] + [F.col(f"_r.{c}").alias(c) for c in keep]
     if with_deliveries:
         cols.append(F.col("deliveries"))
     return out.select(*cols)

@@ -30,7 +30,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = with_batch_id(canonical_records(_raw(spark, tables_dir)).select("topic", "partition", "offset", "timestamp"))
+    recs = with_batch_id(canonical_records(_raw(spark, tables_dir), keep=("timestamp",)))
     return ops.offset_ranges(recs)
 
 
@@ -209,7 +209,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_partitions(spark: SparkSession, tables_dir: str, limit: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Log partitions whose latest commit is older than ``limit`` before their last record."""
-    recs = canonical_records(_raw(spark, tables_dir))
+    recs = canonical_records(_raw(spark, tables_dir), keep=("timestamp",))
     last_rec = recs.groupBy(*KEY).agg(F.max("timestamp").alias("last_record_ts"))
     last_commit = _commits(spark, tables_dir).groupBy(*KEY).agg(F.max("committed_at").alias("last_commit_ts"))
     joined = last_rec.join(F.broadcast(last_commit), KEY, "left")

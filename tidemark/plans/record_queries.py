@@ -37,13 +37,14 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_records")
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical_records(_raw(spark, tables_dir))
+def _records(spark: SparkSession, tables_dir: str, keep=("key", "value", "timestamp")) -> DataFrame:
+    return canonical_records(_raw(spark, tables_dir), keep=keep)
 
 
 def _batched_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical records with ``batch_id`` and the value decoded as text."""
-    return with_batch_id(_records(spark, tables_dir)).withColumn("value", decode_utf8("value"))
+    recs = _records(spark, tables_dir, keep=("value", "timestamp"))
+    return with_batch_id(recs).withColumn("value", decode_utf8("value"))
 
 
 # -- decoding and projections -------------------------------------------------
@@ -67,7 +68,7 @@ def record_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token of each record value, with its position."""
-    recs = _records(spark, tables_dir).withColumn("value", decode_utf8("value"))
+    recs = _records(spark, tables_dir, keep=("value",)).withColumn("value", decode_utf8("value"))
     return explode_tokens(recs, "value", keep=COORDINATE, with_pos=True).select(
         *COORDINATE, F.col("pos").cast("int"), "word"
     )
@@ -82,7 +83,7 @@ def dedup_records(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     The result is written as a Parquet table partitioned by topic (a fresh
     folder under the checkpoint root by default) and read back.
     """
-    dedup = canonical_records(_raw(spark, tables_dir), with_deliveries=True).select(
+    dedup = canonical_records(_raw(spark, tables_dir), keep=("key", "value", "timestamp"), with_deliveries=True).select(
         *COORDINATE, "key", "value", "timestamp", "deliveries"
     )
     out = out_dir or new_work_dir(spark, "dedup_records")
@@ -143,7 +144,7 @@ def hot_keys(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataF
 
 def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and decoded key: records and total value bytes."""
-    recs = _records(spark, tables_dir)
+    recs = _records(spark, tables_dir, keep=("key", "value"))
     keyed = recs.select("topic", decode_utf8("key").alias("key"), value_bytes().alias("_bytes"))
     return keyed.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("records"), F.sum("_bytes").cast("bigint").alias("value_bytes")
@@ -152,7 +153,7 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, value bytes and partitions per 5-second batch and topic."""
-    recs = with_batch_id(_records(spark, tables_dir))
+    recs = with_batch_id(_records(spark, tables_dir, keep=("value", "timestamp")))
     return recs.groupBy("batch_id", "topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(value_bytes()).cast("bigint").alias("value_bytes"),
@@ -165,7 +166,7 @@ def batch_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies of record values per topic over the whole log."""
-    recs = _records(spark, tables_dir).withColumn("value", decode_utf8("value"))
+    recs = _records(spark, tables_dir, keep=("value",)).withColumn("value", decode_utf8("value"))
     return word_count(recs, "value", by=["topic"])
 
 
@@ -205,7 +206,7 @@ def approx_distinct_keys_per_partition(spark: SparkSession, tables_dir: str) ->
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Words holding at least ``share`` of all value tokens, with their counts."""
-    recs = _records(spark, tables_dir).withColumn("value", decode_utf8("value"))
+    recs = _records(spark, tables_dir, keep=("value",)).withColumn("value", decode_utf8("value"))
     tokens = explode_tokens(recs, "value")
     return sketches.heavy_hitters(tokens, "word", share)
 
@@ -228,7 +229,7 @@ def record_needle_counts_per_batch(spark: SparkSession, tables_dir: str) -> Data
 
 def value_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: approximate quartiles and 99th percentile of value bytes, exact max."""
-    sized = _records(spark, tables_dir).select("topic", F.octet_length("value").cast("bigint").alias("size"))
+    sized = _records(spark, tables_dir, keep=("value",)).select("topic", F.octet_length("value").cast("bigint").alias("size"))
     agg = sized.where(F.col("size").isNotNull()).groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         sketches.quantiles("size", [0.25, 0.5, 0.75, 0.99]).alias("_q"),
@@ -249,7 +250,7 @@ PRODUCER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 def _producer_delays(spark: SparkSession, tables_dir: str, topic: str = "app-events") -> DataFrame:
     raw = _raw(spark, tables_dir).where(F.col("topic") == topic)
-    recs = canonical_records(raw).withColumn("value", decode_utf8("value"))
+    recs = canonical_records(raw, keep=("value", "timestamp")).withColumn("value", decode_utf8("value"))
     head = F.regexp_extract("value", PRODUCER_TIME, 1)
     produced = F.when(head != "", F.try_to_timestamp(head, F.lit(PRODUCER_TIME_FORMAT)))
     timed = recs.select("partition", "offset", "timestamp", produced.alias("produced_at")).where(
@@ -319,7 +320,7 @@ def start_position(
     """
     from tidemark.sources.records import start_filter
 
-    recs = _records(spark, tables_dir).select(*COORDINATE, "timestamp")
+    recs = _records(spark, tables_dir, keep=("timestamp",))
     read = start_filter(recs, start, timestamp_literal(launch) if start == "latest" else None)
     parts = recs.select("topic", "partition").distinct()
     got = read.groupBy("topic", "partition").agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("records_read"))
@@ -344,7 +345,7 @@ def write_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     from tidemark.functions.text import format_line
     from tidemark.sources.sinks import write_text
 
-    recs = decode(_records(spark, tables_dir).select(*COORDINATE, "key", "value"))
+    recs = decode(_records(spark, tables_dir, keep=("key", "value")))
     lines = recs.select(*COORDINATE, format_line(KEY_VALUE_LINE, "key", "value").alias("line"))
     out = out_dir or new_work_dir(spark, "write_lines")
     rows = materialize(lines, f"{out}/rows")

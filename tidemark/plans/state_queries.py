@@ -17,7 +17,7 @@ STATE_TOPIC = "account-state"
 
 def _state_records(spark: SparkSession, tables_dir: str, topic: str = STATE_TOPIC) -> DataFrame:
     raw = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == topic)
-    return canonical_records(raw)
+    return canonical_records(raw, keep=("key", "value", "timestamp"))
 
 
 def table_snapshot_as_of(

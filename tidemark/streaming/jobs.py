@@ -81,7 +81,7 @@ def land_records_outputs(out: str) -> Output:
     """Append each batch of records, one per coordinate, decoded, once."""
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        recs = decode_records(canonical_records(batch).select("topic", "partition", "offset", "key", "value", "timestamp"))
+        recs = decode_records(canonical_records(batch, keep=("key", "value", "timestamp")))
         write_epoch(recs, out, epoch_id)
 
     return run
@@ -91,7 +91,7 @@ def topic_tail_outputs(out: str, preview_rows: int = 10) -> Output:
     """Per batch: decoded key and value with the trace line; preview the pairs."""
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        recs = canonical_records(batch)
+        recs = canonical_records(batch, keep=("key", "value"))
         decoded = decode_records(recs.select("topic", "partition", "offset", "key", "value"))
         traced = decoded.join(record_trace(recs), ["topic", "partition", "offset"])
         rows = traced.select("topic", "partition", "offset", "key", "value", "trace")
@@ -106,7 +106,7 @@ def resume_counts_outputs(out: str, starts: DataFrame) -> Output:
     """Per batch and partition: records at or after the start offset, and the first one."""
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        recs = canonical_records(batch).select("topic", "partition", "offset")
+        recs = canonical_records(batch, keep=())
         joined = recs.join(F.broadcast(starts), ["topic", "partition"], "left")
         keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
         counts = joined.groupBy("topic", "partition").agg(
@@ -135,7 +135,7 @@ def compact_outputs(table: str, buckets: int = COMPACT_BUCKETS) -> Output:
     """
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        latest = latest_per_key(canonical_records(batch))
+        latest = latest_per_key(canonical_records(batch, keep=("key", "value", "timestamp")))
         latest = latest.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int"))
         if path_exists(spark, table):
             touched = latest.select("bucket").distinct()

@@ -88,7 +88,7 @@ class LedgerJob:
     def _new_records(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """The batch's records, canonical, minus re-deliveries of offsets this run
         already committed in earlier epochs."""
-        recs = canonical_records(batch)
+        recs = canonical_records(batch, keep=("value", "timestamp"))
         if epoch_id > 0:
             pos = self._positions(epoch_id)
             recs = recs.join(F.broadcast(pos), PARTITION_KEY, "left").where(
