@@ -216,3 +216,54 @@ def reassemble_complete_messages(spark: SparkSession, tables_dir: str, root: str
     )
     await_bounded(query)
     return spark.read.schema(jobs.REASSEMBLED).parquet(f"{root}/messages")
+
+
+def exactly_once_outputs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Check that the ledger job counts every record once across crashes.
+
+    The job is run on one checkpoint through a sequence of crashes -- inside
+    a batch after its word counts, then after its ledger write but before the
+    batch is marked done -- and restarted after each until the log is
+    consumed. The report has one row per 5-second batch: the tokens the job's
+    word counts hold, the tokens a fresh count of the same records gives, and
+    whether they agree; ``ledger_ok`` tells whether every log partition's
+    final ledger offset is its largest offset plus one.
+    """
+    from tidemark.operators.records import canonical_records, with_batch_id
+    from tidemark.operators.text import word_count
+
+    root = _root(spark, "exactly_once_outputs", root)
+    ledger = read_table(spark, tables_dir, "offset_ledger")
+    crashes = [
+        {"fail_before_ledger": lambda e: e == 0},
+        {"fail_after_ledger": lambda e: e == 0},
+    ]
+    for crash in crashes:
+        try:
+            LedgerJob(spark, root, ledger, **crash).run(_archive(spark, tables_dir))
+        except StreamFailed:
+            pass
+    job = LedgerJob(spark, root, ledger)
+    job.run(_archive(spark, tables_dir))
+    counted = job.word_counts().groupBy("batch_id").agg(F.sum("n").cast("bigint").alias("tokens_counted"))
+    raw = read_table(spark, tables_dir, "topic_records")
+    recs = with_batch_id(canonical_records(raw, keep=("value", "timestamp")))
+    from tidemark.functions.text import decode_utf8
+
+    expected = word_count(recs.withColumn("value", decode_utf8("value")), "value", by=["batch_id"]).groupBy(
+        "batch_id"
+    ).agg(F.sum("n").cast("bigint").alias("tokens_expected"))
+    ends = raw.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("_end"))
+    final = job.final_ledger()
+    mismatched = ends.join(final, PARTITION_KEY, "left").where(
+        F.col("offset").isNull() | (F.col("offset") != F.col("_end"))
+    )
+    ledger_ok = mismatched.agg(F.count(F.lit(1)) == 0).scalar()
+    report = expected.join(counted, "batch_id", "full_outer").select(
+        "batch_id",
+        F.coalesce("tokens_counted", F.lit(0)).cast("bigint").alias("tokens_counted"),
+        F.coalesce("tokens_expected", F.lit(0)).cast("bigint").alias("tokens_expected"),
+    )
+    return report.select(
+        "*", (F.col("tokens_counted") == F.col("tokens_expected")).alias("consistent"), ledger_ok.alias("ledger_ok")
+    )

@@ -121,6 +121,57 @@ class LedgerStore:
         return self.spark.read.parquet(f"{folder}/{done[-1]}") if done else None
 
 
+def jdbc_merge_batch(
+    ranges: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    batch_id: int,
+    staging_prefix: str | None = None,
+) -> None:
+    """Store one batch's until offsets in a database table with one merge.
+
+    The batch's rows (``topic, partition, offset``, one per key) are written
+    by Spark's JDBC writer to a staging table named for the batch; a single
+    ``MERGE`` statement then updates existing keys and inserts new ones inside
+    one transaction, reading the values from the staging table, so no value
+    is ever part of the SQL text. Offsets may go down: last write wins. The
+    statement runs on the driver through the JVM's ``DriverManager`` (a
+    classic session, not Spark Connect). Databases without ``MERGE`` need
+    their own upsert form (``INSERT ... ON DUPLICATE KEY UPDATE`` with a
+    unique key on ``(topic, partition)``).
+    """
+    staging = f"{staging_prefix or table + '_stage'}_{int(batch_id)}"
+    rows = ranges.groupBy("topic", "partition").agg(F.max("until_offset").alias("offset"))
+    props = dict(properties)
+    props.setdefault("createTableColumnTypes", "topic VARCHAR(512)")
+    rows.write.jdbc(url, staging, mode="overwrite", properties=props)
+    merge = (
+        f'MERGE INTO {table} t USING {staging} s '
+        f'ON (t.topic = s.topic AND t."partition" = s."partition") '
+        f'WHEN MATCHED THEN UPDATE SET "offset" = s."offset" '
+        f'WHEN NOT MATCHED THEN INSERT (topic, "partition", "offset") VALUES (s.topic, s."partition", s."offset")'
+    )
+    jvm = ranges.sparkSession.sparkContext._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in properties.items():
+        jprops.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.prepareStatement(merge)
+        try:
+            stmt.executeUpdate()
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            stmt.close()
+    finally:
+        conn.close()
+
+
 def next_run_id(commits: DataFrame) -> int:
     """One more than the largest run id in a commit history (1 for none)."""
     top = commits.agg(F.max("run_id")).first()[0]

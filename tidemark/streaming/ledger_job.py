@@ -45,7 +45,8 @@ class LedgerJob:
     ``root`` holds ``word_counts/``, the ledger store (``commits/``,
     ``snapshots/``), ``rejects/`` and ``checkpoint/``. ``fail_before_ledger``
     (epoch -> bool) makes a batch fail after its word counts and before its
-    ledger write, to exercise recovery.
+    ledger write, ``fail_after_ledger`` after the ledger write but before the
+    batch is marked done, to exercise recovery.
     """
 
     spark: SparkSession
@@ -56,6 +57,7 @@ class LedgerJob:
     interval: str = "5 seconds"
     batch_seconds: int = 5
     fail_before_ledger: Callable[[int], bool] | None = None
+    fail_after_ledger: Callable[[int], bool] | None = None
     checkpoint: str | None = None
     store: LedgerStore = field(init=False)
 
@@ -126,7 +128,11 @@ class LedgerJob:
                     df.unpersist()
                 state.clear()
 
-        return ordered_outputs(counts, gate, ledger)
+        def after(batch: DataFrame, epoch_id: int) -> None:
+            if self.fail_after_ledger is not None and self.fail_after_ledger(epoch_id):
+                raise InjectedFailure(f"batch {epoch_id} stopped after its ledger write")
+
+        return ordered_outputs(counts, gate, ledger, after)
 
     def run(self, stream: DataFrame, available_now: bool = True) -> None:
         """Run (or resume) the job on ``stream`` until it is consumed."""
