@@ -167,11 +167,17 @@ def test_compact_topic_matches_latest_state(spark, odd_dir):
 
 def test_compaction_rerun_leaves_table_unchanged(spark, tmp_dir, sf001):
     raw = rq._raw(spark, sf001).where(F.col("topic") == "account-state")
-    merge = jobs.compact_outputs(f"{tmp_dir}/table", buckets=8)
-    merge(raw, 0)
-    first = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/table").collect())
-    merge(raw, 0)
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/table").collect()) == first
+    early, late = raw.where(F.col("timestamp") < "2026-03-02 03:00:00"), raw.where(F.col("timestamp") >= "2026-03-02 03:00:00")
+    table = jobs.CompactedTable(spark, f"{tmp_dir}/table", compact_every=2)
+    merge = jobs.compact_outputs(table)
+    merge(late, 0)
+    merge(early, 1)
+    first = sorted(tuple(r) for r in table.live().collect())
+    merge(early, 1)
+    assert sorted(tuple(r) for r in table.live().collect()) == first
+    whole = jobs.CompactedTable(spark, f"{tmp_dir}/whole", compact_every=0)
+    jobs.compact_outputs(whole)(raw, 0)
+    assert sorted(tuple(r) for r in whole.live().collect()) == first
 
 
 def test_reassembly_stream_matches_batch(spark, odd_dir):

@@ -186,7 +186,7 @@ def apply_commits(ledger: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def batch_changes(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
+def offset_changes(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
     """For one batch of ranges, old offset, new offset and ``insert`` or ``update``."""
     one = ranges.groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("new_offset"))
     stored = stored_offsets(ledger)

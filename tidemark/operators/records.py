@@ -44,7 +44,10 @@ def canonical_records(raw: DataFrame, keep: Sequence[str] | None = None, with_de
     aggs = [F.min(F.struct(*order)).alias("_r")]
     if with_deliveries:
         aggs.append(F.count(F.lit(1)).alias("deliveries"))
-    out = raw.groupBy(*COORDINATE).agg(*aggs)
+    # Hash-partition on the coordinate first: the aggregate then runs whole
+    # after that one exchange, with no map-side partial step, which could not
+    # shrink rows whose coordinates are nearly all distinct.
+    out = raw.repartition(*COORDINATE).groupBy(*COORDINATE).agg(*aggs)
     cols = [F.col(c) for c in COORDINATE] + [F.col(f"_r.{c}").alias(c) for c in keep]
     if with_deliveries:
         cols.append(F.col("deliveries"))

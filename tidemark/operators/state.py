@@ -39,7 +39,12 @@ def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
     merging is order-independent and merging the same batch twice changes
     nothing.
     """
-    both = table.unionByName(batch)
+    return latest_rows(table.unionByName(batch))
+
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per key, the row greatest in (updated_at, partition, offset)."""
+    both = rows
     order = F.struct(F.col("updated_at"), F.col("partition"), F.col("offset"))
     winner = F.max_by(F.struct("value", "updated_at", "partition", "offset"), order)
     out = both.groupBy("key").agg(winner.alias("_w"))
@@ -52,7 +57,7 @@ def live_rows(table: DataFrame) -> DataFrame:
 
 
 def field_value(value: Column | str, field: str) -> Column:
-    """The text after ``field=`` up to the next space, null when absent."""
+    """The text after the first ``field=`` up to the next space, null when absent."""
     v = F.col(value) if isinstance(value, str) else value
-    pattern = f"(?:^| ){field}=([^ ]*)"
+    pattern = f"{field}=([^ ]*)"
     return F.when(v.rlike(pattern), F.regexp_extract(v, pattern, 1))

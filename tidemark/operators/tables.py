@@ -24,6 +24,20 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         df.unpersist()
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cores).
+
+    A table stored as one large file arrives as one scan task; a row-expanding
+    step after it (splitting files into lines, lines into words) would then
+    run single-threaded. Inputs already split finer are returned unchanged,
+    so at cluster scale this adds no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
     """Global row count as a one-row table; 0 on empty input."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -61,6 +75,18 @@ def ordered_concat(df: DataFrame, keys: Sequence[str], col: str, order_by: Seque
     return df.groupBy(*keys).agg(F.coalesce(joined, F.lit("")).alias(name))
 
 
+def head_per_batch(
+    df: DataFrame, order_by: Sequence[str], n: int = 10, batch: str = "batch_id", salt_buckets: int = 16
+) -> DataFrame:
+    """The first ``n`` rows of each batch in ``order_by`` order, ranked from 1.
+
+    ``order_by`` must identify a row within a batch. Ranked within hash
+    buckets first, so a batch of any size is never ordered whole in one task.
+    """
+    order = [F.col(c).asc() for c in order_by]
+    return top_k_per_group(df, [batch], order, n, salt_by=list(order_by), salt_buckets=salt_buckets)
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

@@ -164,7 +164,7 @@ def offset_changes(spark: SparkSession, tables_dir: str, run_id: int | None = No
     in_run = commits.where(F.col("run_id") == run)
     batch = F.lit(batch_id) if batch_id is not None else in_run.agg(F.max("batch_id")).scalar()
     ranges = in_run.where(F.col("batch_id") == batch)
-    return ops.batch_changes(ranges, _ledger(spark, tables_dir))
+    return ops.offset_changes(ranges, _ledger(spark, tables_dir))
 
 
 def commit_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:

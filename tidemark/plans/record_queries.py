@@ -26,7 +26,7 @@ from tidemark.operators.records import (
     value_bytes,
     with_batch_id,
 )
-from tidemark.operators.tables import last_per_key as last_value_per_key, top_k_per_group
+from tidemark.operators.tables import head_per_batch as head_rows, last_per_key as last_value_per_key
 from tidemark.operators.text import count_needles_by, explode_words as explode_tokens, needle_list, word_count
 from tidemark.sources.sinks import materialize
 from tidemark.sources.storage import new_work_dir
@@ -305,8 +305,7 @@ def head_per_batch(spark: SparkSession, tables_dir: str, n: int = 10, salt_bucke
     whole in one task.
     """
     recs = decode(with_batch_id(_records(spark, tables_dir)))
-    order = [F.col("topic").asc(), F.col("partition").asc(), F.col("offset").asc()]
-    top = top_k_per_group(recs, ["batch_id"], order, n, salt_by=COORDINATE, salt_buckets=salt_buckets)
+    top = head_rows(recs, COORDINATE, n, salt_buckets=salt_buckets)
     return top.select("batch_id", F.col("rank").cast("int"), *COORDINATE, "key", "value")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import timestamp_literal
 from tidemark.operators.offsets import PARTITION_KEY, stored_offsets
 from tidemark.sources.ledger import next_run_id
+from tidemark.sources.sinks import materialize
 from tidemark.sources.records import stream_archive
 from tidemark.sources.storage import new_work_dir
 from tidemark.sources.tables import MESSAGE_CHUNKS, read_table, stream_table, table_path
@@ -101,7 +102,7 @@ def resume_from_ledger(spark: SparkSession, tables_dir: str, root: str | None =
     job = LedgerJob(spark, root, ledger)
     job.report_rejects()
     starts = stored_offsets(ledger).select(*PARTITION_KEY, F.col("offset").alias("start_offset"))
-    starts = spark.createDataFrame(starts.collect(), starts.schema) if starts.count() <= 100_000 else starts
+    starts = materialize(starts, f"{root}/starts")
     stream = stream_archive(spark, table_path(tables_dir, "topic_records"))
     run_stream(stream, jobs.resume_counts_outputs(f"{root}/read", starts), f"{root}/checkpoint", available_now=True)
     got = spark.read.parquet(f"{root}/read").groupBy(*PARTITION_KEY).agg(
@@ -192,13 +193,14 @@ def offset_ledger_replay_job(spark: SparkSession, tables_dir: str, root: str | N
 def compact_topic(spark: SparkSession, tables_dir: str, topic: str = "account-state", root: str | None = None) -> DataFrame:
     """The keyed state topic as a table: latest value per key, tombstones deleting.
 
-    Merged batch by batch into a bucketed table; returns the live rows.
+    Each batch's latest rows are merged into a base-plus-deltas table;
+    returns the live rows.
     """
     root = _root(spark, "compact_topic", root)
     stream = stream_archive(spark, table_path(tables_dir, "topic_records"), [topic])
-    run_stream(stream, jobs.compact_outputs(f"{root}/table"), f"{root}/checkpoint", available_now=True)
-    table = spark.read.parquet(f"{root}/table")
-    return table.where(F.col("value").isNotNull()).select("key", "value", "updated_at", "partition", "offset")
+    table = jobs.CompactedTable(spark, f"{root}/table")
+    run_stream(stream, jobs.compact_outputs(table), f"{root}/checkpoint", available_now=True)
+    return table.live().select("key", "value", "updated_at", "partition", "offset")
 
 
 def reassemble_complete_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

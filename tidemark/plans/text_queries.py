@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import format_line, utf8_valid
+from tidemark.operators.tables import spread
 from tidemark.operators.text import count_needles_by, file_lines, filter_contains as keep_containing, needle_list, word_count as count_words
 from tidemark.sources.sinks import materialize, write_text
 from tidemark.sources.storage import new_work_dir
@@ -18,7 +19,8 @@ from tidemark.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str, first_line_no: int = 0, keep=("file_id",)) -> DataFrame:
-    return file_lines(read_table(spark, tables_dir, "text_files"), first_line_no=first_line_no, keep=keep)
+    files = spread(read_table(spark, tables_dir, "text_files"))
+    return file_lines(files, first_line_no=first_line_no, keep=keep)
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

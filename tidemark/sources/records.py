@@ -74,6 +74,11 @@ def end_offsets_before(records: DataFrame, launch: Column) -> DataFrame:
     )
 
 
+def start_position(records: DataFrame, start: str, launch: Column | None = None) -> DataFrame:
+    """Records a stream with no saved progress reads: ``earliest`` or ``latest``."""
+    return start_filter(records, start, launch)
+
+
 def start_filter(records: DataFrame, start: str, launch: Column | None = None, ends: DataFrame | None = None) -> DataFrame:
     """Apply a start position to records read without saved progress.
 

@@ -36,6 +36,14 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def write_lines(df: DataFrame, path: str, template: str, *cols: str, mode: str = "overwrite") -> None:
+    """Render every row with ``template`` (``%s`` placeholders, nulls as
+    ``null``) and write the lines as text files under ``path``."""
+    from tidemark.functions.text import format_line
+
+    write_text(df.select(format_line(template, *cols).alias("line")), path, "line", mode)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write a Parquet table, optionally partitioned."""
     w = df.write.mode(mode)

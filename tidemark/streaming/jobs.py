@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,11 +22,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.text import decode_utf8
 from tidemark.functions.time import batch_start
-from tidemark.operators.records import canonical_records, decode_records, record_trace
-from tidemark.operators.state import latest_per_key, merge_latest
+from tidemark.operators.records import canonical_records, decode_records, trace_line
+from tidemark.operators.state import latest_per_key, latest_rows
 from tidemark.operators.text import word_count
 from tidemark.sources.sinks import console_preview
-from tidemark.sources.storage import path_exists
+from tidemark.sources.storage import list_dirs, path_exists
 from tidemark.streaming.runner import Output, ordered_outputs, write_epoch
 
 SOCKET_BATCH = ["source", "batch_start"]
@@ -91,10 +92,8 @@ def topic_tail_outputs(out: str, preview_rows: int = 10) -> Output:
     """Per batch: decoded key and value with the trace line; preview the pairs."""
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        recs = canonical_records(batch, keep=("key", "value"))
-        decoded = decode_records(recs.select("topic", "partition", "offset", "key", "value"))
-        traced = decoded.join(record_trace(recs), ["topic", "partition", "offset"])
-        rows = traced.select("topic", "partition", "offset", "key", "value", "trace")
+        recs = decode_records(canonical_records(batch, keep=("key", "value")))
+        rows = recs.select("topic", "partition", "offset", "key", "value", trace_line().alias("trace"))
         if preview_rows:
             console_preview(rows.select("key", "value").limit(preview_rows), preview_rows, f"batch {epoch_id}")
         write_epoch(rows, out, epoch_id)
@@ -119,37 +118,75 @@ def resume_counts_outputs(out: str, starts: DataFrame) -> Output:
 
 # -- keyed compaction ----------------------------------------------------------------------
 
-COMPACT_BUCKETS = 64
 
+class CompactedTable:
+    """A keyed table kept as a base snapshot plus one delta per micro-batch.
 
-def compact_outputs(table: str, buckets: int = COMPACT_BUCKETS) -> Output:
-    """Merge each batch's latest row per key into a compacted table.
+    ``deltas/epoch=<id>`` holds a batch's latest row per key (tombstones
+    included), written with dynamic partition overwrite, so re-running a
+    batch replaces its own delta and nothing else. Every ``compact_every``
+    batches the state is folded into a new ``base/v=<epoch>-<tag>`` folder;
+    readers take the newest complete base and the deltas after it and keep,
+    per key, the row greatest in (updated_at, partition, offset). Writes cost
+    one batch, reads one pass over the state; no file is ever rewritten or
+    deleted in place.
+    """
 
-    The table is partitioned by a hash bucket of the key. A batch rewrites only
-    the buckets it touches: old rows of those buckets and the batch's rows are
-    merged by ``merge_latest`` (greatest timestamp, partition, offset wins;
-    tombstones are kept as rows so a late older record cannot resurrect a
-    deleted key). The merge is idempotent, so re-running a batch leaves the
-    table unchanged. The merged rows are checkpointed before the overwrite so
-    the write never reads the files it replaces.
+    def __init__(self, spark, root: str, compact_every: int = 100):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.compact_every = compact_every
+
+    @property
+    def deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    def _base(self, upto: int | None) -> tuple[int, DataFrame | None]:
+        folder = f"{self.root}/base"
+        best, path = -1, None
+        for d in list_dirs(self.spark, folder):
+            epoch = int(d.split("=", 1)[1].split("-", 1)[0])
+            if (upto is None or epoch <= upto) and epoch > best and path_exists(self.spark, f"{folder}/{d}/_SUCCESS"):
+                best, path = epoch, f"{folder}/{d}"
+        return best, (self.spark.read.parquet(path) if path else None)
+
+    def state(self, upto: int | None = None) -> DataFrame:
+        """Per key, its latest row (tombstones kept) after epoch ``upto`` (default: all)."""
+        since, base = self._base(upto)
+        parts = [] if base is None else [base]
+        if path_exists(self.spark, self.deltas):
+            d = self.spark.read.parquet(self.deltas).where(F.col("epoch") > since)
+            if upto is not None:
+                d = d.where(F.col("epoch") <= upto)
+            parts.append(d.drop("epoch"))
+        if not parts:
+            return self.spark.createDataFrame([], "key string, value string, updated_at timestamp, partition int, offset bigint")
+        both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_rows(both)
+
+    def live(self) -> DataFrame:
+        """Keys whose latest value is not a tombstone."""
+        return self.state().where(F.col("value").isNotNull())
+
+    def merge(self, batch_latest: DataFrame, epoch_id: int) -> None:
+        """Add one batch's latest rows per key; fold a new base every ``compact_every`` batches."""
+        write_epoch(batch_latest, self.deltas, epoch_id)
+        if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
+            path = f"{self.root}/base/v={epoch_id}-{uuid.uuid4().hex[:8]}"
+            self.state(upto=epoch_id).write.mode("errorifexists").parquet(path)
+
+
+def compact_outputs(table: CompactedTable) -> Output:
+    """Merge each batch's latest row per key into ``table``.
+
+    Tombstones are kept as rows, so a late older record cannot resurrect a
+    deleted key, and the merge is idempotent: re-running a batch leaves the
+    table unchanged.
     """
+
     def run(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         latest = latest_per_key(canonical_records(batch, keep=("key", "value", "timestamp")))
-        latest = latest.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int"))
-        if path_exists(spark, table):
-            touched = latest.select("bucket").distinct()
-            old = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
-            merged = merge_latest(old.drop("bucket"), latest.drop("bucket"))
-        else:
-            merged = latest.drop("bucket")
-        merged = merged.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")).checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+        table.merge(latest, epoch_id)
 
     return run
 
@@ -216,6 +253,7 @@ def reassemble_stream(chunks: DataFrame, keep_for: str = "24 hours") -> DataFram
 
 
 __all__ = [
+    "CompactedTable",
     "compact_outputs",
     "decode_utf8",
     "dedup_lines",

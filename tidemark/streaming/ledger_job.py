@@ -29,6 +29,7 @@ from tidemark.operators.offsets import PARTITION_KEY, offset_ranges, parsed_ledg
 from tidemark.operators.records import canonical_records, with_batch_id
 from tidemark.operators.text import word_count
 from tidemark.sources.ledger import LedgerStore
+from tidemark.sources.storage import shared_root
 from tidemark.streaming.runner import ordered_outputs, run_stream, write_epoch
 
 log = logging.getLogger(__name__)
@@ -60,8 +61,11 @@ class LedgerJob:
     fail_after_ledger: Callable[[int], bool] | None = None
     checkpoint: str | None = None
     store: LedgerStore = field(init=False)
+    _pos: DataFrame | None = field(init=False, default=None)
+    _pos_epoch: int = field(init=False, default=-1)
 
     def __post_init__(self) -> None:
+        shared_root(self.spark)
         self.root = self.root.rstrip("/")
         self.store = LedgerStore(self.spark, f"{self.root}/ledger", self.ledger, self.base_commits)
         self.checkpoint = self.checkpoint or f"{self.root}/checkpoint"
@@ -80,18 +84,32 @@ class LedgerJob:
         return n
 
     def _positions(self, epoch_id: int) -> DataFrame:
-        """This run's until offset per partition from epochs before ``epoch_id``
-        (one row per partition)."""
-        own = self.store.own_commits(with_epoch=True).where(
-            (F.col("run_id") == self.run_id) & (F.col("epoch") < epoch_id)
-        )
-        return own.groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("_position"))
+        """This run's until offset per partition from epochs before ``epoch_id``.
+
+        One row per partition. Rebuilt from the commit history only when the
+        job (re)starts; afterwards each ledger write folds its ranges into a
+        checkpointed copy, so a batch never re-reads the history.
+        """
+        if self._pos is None or self._pos_epoch != epoch_id:
+            own = self.store.own_commits(with_epoch=True).where(
+                (F.col("run_id") == self.run_id) & (F.col("epoch") < epoch_id)
+            )
+            pos = own.groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("_position"))
+            self._pos, self._pos_epoch = pos.checkpoint(), epoch_id
+        return self._pos
+
+    def _advance(self, ranges: DataFrame, epoch_id: int) -> None:
+        """Fold one committed epoch's ranges into the positions."""
+        prev = self._positions(epoch_id)
+        new = ranges.select(*PARTITION_KEY, F.col("until_offset").alias("_position"))
+        merged = prev.unionByName(new).groupBy(*PARTITION_KEY).agg(F.max("_position").alias("_position"))
+        self._pos, self._pos_epoch = merged.checkpoint(), epoch_id + 1
 
     def _new_records(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """The batch's records, canonical, minus re-deliveries of offsets this run
         already committed in earlier epochs."""
         recs = canonical_records(batch, keep=("value", "timestamp"))
-        if epoch_id > 0:
+        if epoch_id > 0 or self._pos is not None:
             pos = self._positions(epoch_id)
             recs = recs.join(F.broadcast(pos), PARTITION_KEY, "left").where(
                 F.col("_position").isNull() | (F.col("offset") >= F.col("_position"))
@@ -121,8 +139,9 @@ class LedgerJob:
         def ledger(batch: DataFrame, epoch_id: int) -> None:
             try:
                 recs = records_of(batch, epoch_id).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
-                ranges = offset_ranges(recs)
+                ranges = offset_ranges(recs).checkpoint()
                 self.store.commit(ranges.withColumn("epoch", F.col("batch_id")), self.run_id)
+                self._advance(ranges, epoch_id)
             finally:
                 for df in state.values():
                     df.unpersist()
