@@ -170,3 +170,16 @@ def test_keyed_and_ordered(spark):
         counts = {r.b: r["count"] for r in top.groupBy("b").count().collect()}
         assert counts == {1: 10, 2: 10, 3: 3}
         assert sorted(r.i for r in top.where("b = 2").collect()) == list(range(10))
+
+
+def test_needle_automaton_matches_expressions(spark, sf001):
+    from tidemark.operators.text import file_lines
+    from tidemark.sources.tables import read_table
+
+    lines = file_lines(read_table(spark, sf001, "text_files")).withColumn("g", F.col("file_id") % 3)
+    words = [r.word for r in word_count(lines, "line").orderBy(F.col("n").desc(), "word").limit(60).collect()]
+    needles = [(i, w) for i, w in enumerate(words)] + [(100, ""), (101, "é"), (102, "é"), (103, "no such needle"), (104, "a b")]
+    for by in ([], ["g"]):
+        fast = count_needles_by(lines, "line", needles, by=by, method="expressions")
+        auto = count_needles_by(lines, "line", needles, by=by, method="automaton")
+        assert sorted(tuple(r) for r in fast.collect()) == sorted(tuple(r) for r in auto.collect())

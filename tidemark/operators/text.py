@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.text import contains_literal, decode_utf8, split_lines, split_words, strip_bom
 
@@ -86,15 +89,24 @@ def count_needles_by(
     needles: Sequence[tuple[int, str]],
     by: Sequence[str] = (),
     name: str = "lines",
+    method: str = "auto",
 ) -> DataFrame:
     """Per group and needle, the rows whose ``col`` contains the needle.
 
-    Returns ``*by, needle_id, needle, <name>`` with zero counts kept. Each group of up
-    to ``NEEDLES_PER_SCAN`` needles is one aggregate over one scan: every
-    needle is a ``count_if(contains)`` in the same generated code, then the
-    wide row is unpivoted. A row counts once per needle, however often it
-    matches.
+    Returns ``*by, needle_id, needle, <name>`` with zero counts kept. A row
+    counts once per needle, however often it matches; the empty needle
+    matches every non-null row.
+
+    Up to ``NEEDLES_PER_SCAN`` needles (``method="expressions"``) are one
+    aggregate over one scan: every needle is a ``count_if(contains)`` in the
+    same generated code, then the wide row is unpivoted. Longer lists
+    (``method="automaton"``) are matched in one scan by an Aho-Corasick
+    automaton per task, which costs one pass over each row whatever the
+    number of needles.
     """
+    needles = list(needles)
+    if method == "automaton" or (method == "auto" and len(needles) > NEEDLES_PER_SCAN):
+        return _count_needles_automaton(df, col, needles, by, name)
     parts: list[DataFrame] = []
     for chunk in _needle_chunks(list(needles)):
         if not chunk:
@@ -129,3 +141,55 @@ def count_needles_by(
 def lines_containing(df: DataFrame, col: str, letters: Sequence[str]) -> list[Column]:
     """``count_if(contains)`` aggregate columns, one per letter or needle."""
     return [F.count_if(F.coalesce(contains_literal(col, x), F.lit(False))).alias(f"lines_with_{x}") for x in letters]
+
+
+def _needle_matches(needles: list[tuple[int, str]], col: str, by: list[str]):
+    """A ``mapInPandas`` function emitting ``*by, needle_id`` once per row and
+    matching needle."""
+
+    def run(frames):
+        import ahocorasick
+        import pandas as pd
+
+        automaton = ahocorasick.Automaton()
+        ids_of: dict[str, list[int]] = {}
+        for nid, needle in needles:
+            if needle:
+                ids_of.setdefault(needle, []).append(nid)
+        for needle, ids in ids_of.items():
+            automaton.add_word(needle, ids)
+        if ids_of:
+            automaton.make_automaton()
+        empty = [nid for nid, needle in needles if needle == ""]
+        for pdf in frames:
+            keys = {b: [] for b in by}
+            found: list[int] = []
+            for i, text in enumerate(pdf[col]):
+                if text is None or (isinstance(text, float) and pd.isna(text)):
+                    continue
+                hit = set(empty)
+                if ids_of:
+                    for _, ids in automaton.iter(text):
+                        hit.update(ids)
+                for nid in hit:
+                    found.append(nid)
+                    for b in by:
+                        keys[b].append(pdf[b].iat[i])
+            yield pd.DataFrame({**keys, "needle_id": pd.Series(found, dtype="int32")})
+
+    return run
+
+
+def _count_needles_automaton(df: DataFrame, col: str, needles: list[tuple[int, str]], by: Sequence[str], name: str) -> DataFrame:
+    by = list(by)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    schema = T.StructType([df.schema[b] for b in by] + [T.StructField("needle_id", T.IntegerType())])
+    matches = df.select(*by, col).mapInPandas(_needle_matches(needles, col, by), schema)
+    counts = matches.groupBy(*by, "needle_id").agg(F.count(F.lit(1)).alias("_n"))
+    listed = F.explode(
+        F.array(*[F.struct(F.lit(nid).cast("int").alias("needle_id"), F.lit(needle).cast("string").alias("needle")) for nid, needle in needles])
+    ).alias("_p")
+    groups = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
+    every = groups.select(*by, listed).select(*by, "_p.needle_id", "_p.needle")
+    out = every.join(counts, [*by, "needle_id"], "left")
+    return out.select(*by, "needle_id", "needle", F.coalesce("_n", F.lit(0)).cast("bigint").alias(name))
