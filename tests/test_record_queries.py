@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tidemark.plans import record_queries as rq
 from tidemark.plans import state_queries as sq
 

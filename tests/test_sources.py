@@ -5,9 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
-from tests import reference as ref
+from tests import brute_force as ref
 from tidemark.operators.tables import cached, count_rows
 from tidemark.sources.ledger import LedgerStore, next_run_id, read_offsets
 from tidemark.sources.records import log_options

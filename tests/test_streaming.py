@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tidemark.operators.messages import complete_messages
 from tidemark.plans import record_queries as rq
 from tidemark.plans import socket_queries, stream_queries

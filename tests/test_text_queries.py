@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tidemark.plans import text_queries as tq
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.offsets import parse_offset
-from tidemark.operators.offsets import COMMIT_KEY, apply_commits
+from tidemark.operators.offsets import apply_commits
 from tidemark.sources.storage import list_dirs, path_exists
 from tidemark.sources.tables import COMMIT_LOG
 
@@ -178,4 +178,4 @@ def next_run_id(commits: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-__all__ = ["COMMIT_KEY", "LedgerStore", "next_run_id", "read_offsets"]
+__all__ = ["LedgerStore", "jdbc_merge_batch", "next_run_id", "read_offsets"]

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.text import decode_utf8
 from tidemark.functions.time import batch_start
 from tidemark.operators.records import canonical_records, decode_records, trace_line
 from tidemark.operators.state import latest_per_key, latest_rows
@@ -255,7 +254,6 @@ def reassemble_stream(chunks: DataFrame, keep_for: str = "24 hours") -> DataFram
 __all__ = [
     "CompactedTable",
     "compact_outputs",
-    "decode_utf8",
     "dedup_lines",
     "land_lines_outputs",
     "land_records_outputs",
