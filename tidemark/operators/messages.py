@@ -62,3 +62,23 @@ def complete_messages(chunks: DataFrame) -> DataFrame:
     text = ordered_concat(in_range, ["message_id"], "chunk", ["chunk_no"], name="text")
     done = in_range.groupBy("message_id").agg(F.max("sent_at").alias("completed_at"))
     return text.join(done, "message_id").select("message_id", "text", "completed_at")
+
+
+def arrival_delays(chunks: DataFrame) -> DataFrame:
+    """Per message: when its first chunk was sent, when it became complete and
+    the delay between in whole milliseconds, rounded down (null while
+    incomplete)."""
+    firsts = first_chunks(chunks)
+    status = completeness(chunks).select("message_id", "expected", (F.size("missing_chunks") == 0).alias("complete"))
+    in_range = firsts.join(status, "message_id").where(F.col("chunk_no") < F.col("expected"))
+    done = in_range.groupBy("message_id").agg(F.max("sent_at").alias("_last"))
+    first = chunks.groupBy("message_id").agg(F.min("sent_at").alias("first_sent_at"))
+    out = status.join(first, "message_id").join(done, "message_id", "left")
+    completed = F.when(F.col("complete"), F.col("_last"))
+    return out.select(
+        "message_id",
+        "expected",
+        "first_sent_at",
+        completed.alias("completed_at"),
+        F.floor((F.unix_micros(completed) - F.unix_micros("first_sent_at")) / F.lit(1000)).cast("bigint").alias("delay_ms"),
+    )

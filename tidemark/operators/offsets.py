@@ -285,3 +285,46 @@ def lag_against(coordinates: DataFrame, positions: DataFrame, position: str, pen
         (F.col("end_offset") - F.col(position)).alias("lag"),
         pending,
     )
+
+
+def log_end_as_of(records: DataFrame, probes: DataFrame, at: str, name: str = "log_end_offset") -> DataFrame:
+    """For each probe row, the log's end offset in its partition as of time ``at``.
+
+    ``records`` has ``topic, partition, offset, timestamp``; ``probes`` has
+    ``topic, partition`` and the time column ``at``. The result adds ``name``:
+    the largest offset appended at or before ``at``, plus one (null when none).
+
+    An as-of join without a range join: records are reduced to the largest
+    offset per partition and minute, forward-filled over a dense minute grid
+    (its size follows the time span, not the data), and each probe takes the
+    filled value of the minute before its own by equi-join; only records of
+    the probe's own minute are compared with the probe time.
+    """
+    minute = F.date_trunc("minute", F.col("timestamp"))
+    per_min = records.groupBy(*PARTITION_KEY, minute.alias("_m")).agg(F.max("offset").alias("_max"))
+    span = per_min.groupBy(*PARTITION_KEY).agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
+    grid = span.select(
+        *PARTITION_KEY, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("_m")
+    )
+    w = Window.partitionBy(*PARTITION_KEY).orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = grid.join(per_min, [*PARTITION_KEY, "_m"], "left").select(
+        *PARTITION_KEY, (F.col("_m") + F.expr("INTERVAL 1 MINUTE")).alias("_pm"), F.max("_max").over(w).alias("_before")
+    )
+    hi = span.select(*PARTITION_KEY, "_hi", F.col("_hi").alias("_hi_m"))
+    last = filled.join(hi, PARTITION_KEY).where(F.col("_pm") == F.col("_hi_m") + F.expr("INTERVAL 1 MINUTE"))
+    last = last.select(*PARTITION_KEY, F.col("_before").alias("_after_all"), "_pm")
+    p = probes.withColumn("_pm", F.date_trunc("minute", F.col(at)))
+    same = records.select(*PARTITION_KEY, "offset", "timestamp", minute.alias("_pm"))
+    inside = (
+        p.select(*PARTITION_KEY, "_pm", at)
+        .distinct()
+        .join(same, [*PARTITION_KEY, "_pm"])
+        .where(F.col("timestamp") <= F.col(at))
+        .groupBy(*PARTITION_KEY, "_pm", at)
+        .agg(F.max("offset").alias("_inside"))
+    )
+    out = p.join(filled, [*PARTITION_KEY, "_pm"], "left").join(inside, [*PARTITION_KEY, "_pm", at], "left")
+    out = out.join(last.select(*PARTITION_KEY, F.col("_pm").alias("_end_m"), "_after_all"), PARTITION_KEY, "left")
+    beyond = F.when(F.col("_pm") > F.col("_end_m"), F.col("_after_all"))
+    best = F.greatest(F.col("_before"), F.col("_inside"), beyond)
+    return out.withColumn(name, best + 1).drop("_pm", "_before", "_inside", "_end_m", "_after_all")

@@ -218,3 +218,27 @@ def stale_partitions(spark: SparkSession, tables_dir: str, limit: dt.timedelta =
     stale = joined.where(F.col("last_commit_ts").isNull() | (behind_us > limit_us))
     seconds = F.floor(behind_us / F.lit(1_000_000)).cast("bigint")
     return stale.select(*KEY, "last_record_ts", "last_commit_ts", seconds.alias("behind_seconds"))
+
+
+def ledger_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commit: how far its offset trailed the log's end when it was written.
+
+    ``log_end_offset`` is the largest offset appended at or before
+    ``committed_at`` plus one; ``lag`` is that minus the committed offset,
+    so lag building up across batches or runs shows a consumer falling
+    behind.
+    """
+    recs = canonical_records(_raw(spark, tables_dir), keep=("timestamp",))
+    commits = ops.distinct_commits(_commits(spark, tables_dir)).select(
+        "run_id", "batch_id", *KEY, "until_offset", "committed_at"
+    )
+    joined = ops.log_end_as_of(recs, commits, "committed_at")
+    return joined.select(
+        "run_id",
+        "batch_id",
+        *KEY,
+        "committed_at",
+        F.col("until_offset").alias("committed_offset"),
+        "log_end_offset",
+        (F.col("log_end_offset") - F.col("until_offset")).alias("lag"),
+    )

@@ -21,3 +21,8 @@ def incomplete_messages(spark: SparkSession, tables_dir: str, out_dir: str | Non
     status = messages.completeness(read_table(spark, tables_dir, "message_chunks"))
     missing = status.where(F.size("missing_chunks") > 0)
     return materialize(missing, out_dir or new_work_dir(spark, "incomplete_messages"))
+
+
+def chunk_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: first chunk time, completion time and the delay between."""
+    return messages.arrival_delays(read_table(spark, tables_dir, "message_chunks"))
