@@ -27,3 +27,27 @@ def table_snapshot_as_of(
     recs = _state_records(spark, tables_dir).where(F.col("timestamp") <= timestamp_literal(at))
     live = live_rows(latest_per_key(recs))
     return live.select("key", "value", field_value("value", "status").alias("status"), "updated_at")
+
+
+def key_churn_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 5-second batch of the keyed state topic: keys inserted, updated, deleted.
+
+    The change feed of the compacted table: an insert makes an absent or
+    deleted key live, an update replaces a live value, a delete is a
+    tombstone for a live key. Batches with state records but no change show
+    zeros.
+    """
+    from tidemark.functions.text import decode_utf8
+    from tidemark.functions.time import batch_id
+    from tidemark.operators.state import change_events
+
+    recs = _state_records(spark, tables_dir).where(F.col("key").isNotNull())
+    decoded = recs.select(
+        decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "timestamp", "partition", "offset"
+    )
+    changes = change_events(decoded).withColumn("batch_id", batch_id("timestamp"))
+    return changes.groupBy("batch_id").agg(
+        F.count_if(F.col("change") == "insert").alias("inserted"),
+        F.count_if(F.col("change") == "update").alias("updated"),
+        F.count_if(F.col("change") == "delete").alias("deleted"),
+    )
