@@ -52,7 +52,7 @@ def invalid_utf8(raw: DataFrame) -> DataFrame:
     """
     bad_key = F.col("key").isNotNull() & ~utf8_valid("key")
     bad_value = F.col("value").isNotNull() & ~utf8_valid("value")
-    agg = raw.groupBy(*COORDINATE).agg(
+    agg = raw.repartition(*COORDINATE).groupBy(*COORDINATE).agg(
         F.bool_or(bad_key).alias("bad_key"),
         F.bool_or(bad_value).alias("bad_value"),
         F.min(F.struct(F.col("value").isNull().alias("n"), F.col("value").alias("v"))).alias("_least"),
@@ -120,7 +120,7 @@ def hot_keys(raw: DataFrame, share: float = 0.01) -> DataFrame:
     keys form one group. Counts are reduced per task before the shuffle, so a
     key holding a third of the log costs one row per task.
     """
-    least = raw.groupBy(*COORDINATE).agg(
+    least = raw.repartition(*COORDINATE).groupBy(*COORDINATE).agg(
         F.min(F.struct(F.col("key").isNull().alias("n"), F.col("key").alias("k"))).alias("_k")
     )
     keyed = least.select("topic", "partition", decode_utf8("_k.k").alias("key"))
