@@ -8,6 +8,7 @@ import os
 import time
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -70,9 +71,11 @@ def test_socket_counts_reset_per_batch_and_resume(spark, tmp_dir):
     assert _counts(spark, replay_out) == _counts(spark, out)
 
 
-def test_socket_word_count_job_matches_batch_counts(spark, sf001):
-    streamed = stream_queries.socket_word_count_job(spark, sf001)
-    batch = socket_queries.batch_word_counts(spark, sf001)
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_socket_word_count_job_matches_batch_counts(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    streamed = stream_queries.socket_word_count_job(spark, tables)
+    batch = socket_queries.batch_word_counts(spark, tables)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
@@ -119,14 +122,17 @@ def test_ledger_job_failure_inside_a_batch_then_resume(spark, tmp_dir):
     assert epochs == [0, 0, 1]
 
 
-def test_ledger_jobs_on_tables(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_ledger_jobs_on_tables(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     ranges = rq.canonical_records(rq._raw(spark, sf001))
     ends = {(r.topic, r.partition): r.end for r in ranges.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).collect()}
     job = {(r.topic, r.partition): r.offset for r in stream_queries.offset_ledger_job(spark, sf001).collect()}
     for k, v in ends.items():
         assert job[k] == v
     replay = stream_queries.offset_ledger_replay_job(spark, sf001).collect()
-    assert {r.run_id for r in replay} == {4}
+    top_run = max(r["run_id"] for r in ref.table(sf001, "commit_log"))
+    assert {r.run_id for r in replay} == {top_run + 1}
     assert {(r.topic, r.partition): r.offset for r in replay} == ends
     streamed = stream_queries.ledger_batch_word_counts(spark, sf001)
     batch = rq.batch_word_counts(spark, sf001)
