@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import contains_literal, decode_utf8, split_lines, split_words, strip_bom
+from tidemark.operators.tables import sum_by_key
 
-# Needles folded into one aggregate; longer lists are processed in groups of
-# this size, one scan per group.
+# Needles folded into one aggregate of generated code; longer lists are
+# matched by an automaton instead.
 NEEDLES_PER_SCAN = 256
 
 
@@ -58,8 +59,8 @@ def word_count(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     micro-batch, with no carry-over. Spark aggregates partially before the
     shuffle, so a frequent word costs one row per task, not one per token.
     """
-    words = explode_words(df, col, keep=by)
-    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
+    words = with_unit_weight(explode_words(df, col, keep=by))
+    return sum_by_key(words, [*by, "word"], "n", name="n")
 
 
 def filter_contains(df: DataFrame, col: str, needle: str) -> DataFrame:
@@ -138,8 +139,9 @@ def count_needles_by(
     return out
 
 
-def lines_containing(df: DataFrame, col: str, letters: Sequence[str]) -> list[Column]:
-    """``count_if(contains)`` aggregate columns, one per letter or needle."""
+def lines_containing(col: str, letters: Sequence[str]) -> list[Column]:
+    """``count_if(contains)`` aggregates ``lines_with_<letter>``, one per letter,
+    to put in a single ``agg`` so one scan counts them all."""
     return [F.count_if(F.coalesce(contains_literal(col, x), F.lit(False))).alias(f"lines_with_{x}") for x in letters]
 
 

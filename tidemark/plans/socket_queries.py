@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import split_words as tokens_of
 from tidemark.functions.time import batch_start
 from tidemark.operators.tables import top_k_per_group
-from tidemark.operators.text import word_count
+from tidemark.operators.text import lines_containing, word_count
 from tidemark.sources.tables import read_table
 
 BATCH = ["source", "batch_start"]
@@ -37,9 +37,7 @@ def split_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def socket_needle_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The line-count job per one-second batch: lines, lines with ``a``, with ``b``."""
     return _batched(spark, tables_dir).groupBy(*BATCH).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("line").contains("a")).alias("lines_with_a"),
-        F.count_if(F.col("line").contains("b")).alias("lines_with_b"),
+        F.count(F.lit(1)).alias("lines"), *lines_containing("line", ["a", "b"])
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import format_line, utf8_valid
 from tidemark.operators.tables import spread
-from tidemark.operators.text import count_needles_by, file_lines, filter_contains as keep_containing, needle_list, word_count as count_words
+from tidemark.operators.text import count_needles_by, lines_containing, file_lines, filter_contains as keep_containing, needle_list, word_count as count_words
 from tidemark.sources.sinks import materialize, write_text
 from tidemark.sources.storage import new_work_dir
 from tidemark.sources.tables import read_table
@@ -71,10 +71,7 @@ def line_count(lines: DataFrame, col: str = "line") -> DataFrame:
 
     One scan counts both letters; an empty input gives one row of zeros.
     """
-    counts = lines.agg(
-        F.count_if(F.col(col).contains("a")).alias("lines_with_a"),
-        F.count_if(F.col(col).contains("b")).alias("lines_with_b"),
-    )
+    counts = lines.agg(*lines_containing(col, ["a", "b"]))
     return counts.select(
         "lines_with_a",
         "lines_with_b",

@@ -91,6 +91,10 @@ class LedgerJob:
         checkpointed copy, so a batch never re-reads the history.
         """
         if self._pos is None or self._pos_epoch != epoch_id:
+            if epoch_id == 0:
+                self._pos = self.spark.createDataFrame([], "topic string, partition int, _position bigint")
+                self._pos_epoch = 0
+                return self._pos
             own = self.store.own_commits(with_epoch=True).where(
                 (F.col("run_id") == self.run_id) & (F.col("epoch") < epoch_id)
             )
@@ -139,9 +143,12 @@ class LedgerJob:
         def ledger(batch: DataFrame, epoch_id: int) -> None:
             try:
                 recs = records_of(batch, epoch_id).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
-                ranges = offset_ranges(recs).checkpoint()
-                self.store.commit(ranges.withColumn("epoch", F.col("batch_id")), self.run_id)
-                self._advance(ranges, epoch_id)
+                ranges = offset_ranges(recs).persist()
+                try:
+                    self.store.commit(ranges.withColumn("epoch", F.col("batch_id")), self.run_id)
+                    self._advance(ranges, epoch_id)
+                finally:
+                    ranges.unpersist()
             finally:
                 for df in state.values():
                     df.unpersist()
