@@ -66,3 +66,17 @@ def test_ledger_store_snapshots_and_run_ids(spark, tmp_dir):
     rows = read_offsets(ledger, topic="t", partition=0).collect()
     assert [(r.raw, r.offset, r.valid) for r in rows] == [("5", 5, True), ("x", None, False)]
     assert read_offsets(ledger, topic="T").count() == 0
+
+
+def test_stream_archive_reads_a_file_or_a_folder_named_like_one(spark, tmp_dir, sf001):
+    from tidemark.sources.records import stream_archive
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming.runner import run_stream, write_epoch
+
+    raw = read_table(spark, sf001, "topic_records")
+    folder = f"{tmp_dir}/topic_records.parquet"
+    raw.repartition(3).write.parquet(folder)
+    for source in (folder, f"{sf001}/topic_records.parquet"):
+        out = f"{tmp_dir}/out-{abs(hash(source))}"
+        run_stream(stream_archive(spark, source), lambda b, e: write_epoch(b, out, e), f"{out}-ckpt", available_now=True)
+        assert spark.read.parquet(out).count() == raw.count()

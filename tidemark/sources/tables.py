@@ -115,13 +115,13 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
     ``path`` is a folder of files or a single ``.parquet`` file; new files
     dropped into the folder are picked up by later micro-batches.
     """
-    import os
+    from tidemark.sources.storage import is_dir
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if not is_dir(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.parquet(path)
