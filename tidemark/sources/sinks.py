@@ -21,7 +21,7 @@ def console_sink(stream: DataFrame, n: int = 10):
     return stream.writeStream.format("console").option("numRows", n).option("truncate", "false")
 
 
-def write_text(df: DataFrame, path: str, col: str, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, col: str, mode: str = "errorifexists") -> None:
     """Write one string column as text files, one line per row, under ``path``."""
     df.select(col).write.mode(mode).text(path)
 
@@ -36,7 +36,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def write_lines(df: DataFrame, path: str, template: str, *cols: str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, template: str, *cols: str, mode: str = "errorifexists") -> None:
     """Render every row with ``template`` (``%s`` placeholders, nulls as
     ``null``) and write the lines as text files under ``path``."""
     from tidemark.functions.text import format_line
@@ -44,8 +44,9 @@ def write_lines(df: DataFrame, path: str, template: str, *cols: str, mode: str =
     write_text(df.select(format_line(template, *cols).alias("line")), path, "line", mode)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, optionally partitioned."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write a Parquet table, optionally partitioned; an existing folder is an
+    error unless another ``mode`` is asked for."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -18,6 +18,7 @@ outputs replace their earlier attempt, so each record is counted once.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -75,10 +76,12 @@ class LedgerJob:
         return f"{self.root}/word_counts"
 
     def report_rejects(self) -> int:
-        """Write stored offsets that fail to parse to ``rejects/``; return how many."""
+        """Write stored offsets that fail to parse to a new folder under
+        ``rejects/``; return how many."""
         bad = parsed_ledger(self.ledger).where(F.col("error").isNotNull())
-        bad.write.mode("overwrite").parquet(f"{self.root}/rejects")
-        n = self.spark.read.parquet(f"{self.root}/rejects").count()
+        path = f"{self.root}/rejects/at={uuid.uuid4().hex}"
+        bad.write.mode("errorifexists").parquet(path)
+        n = self.spark.read.parquet(path).count()
         if n:
             log.warning("%d stored offsets do not parse and are ignored", n)
         return n
