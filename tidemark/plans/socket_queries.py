@@ -7,7 +7,7 @@ micro-batch a one-second socket stream would have produced. Rows repeating a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import split_words as tokens_of
@@ -67,6 +67,7 @@ def socket_word_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "feed_silences",
     "batch_word_counts",
     "distinct_lines",
     "socket_needle_counts_per_batch",
@@ -74,3 +75,30 @@ __all__ = [
     "split_words",
     "top_words_per_batch",
 ]
+
+
+def feed_silences(spark: SparkSession, tables_dir: str, limit_seconds: int = 60) -> DataFrame:
+    """Per feed, the stretches longer than ``limit_seconds`` with no line received.
+
+    One row per pair of consecutive arrival times of a source further apart
+    than the limit: ``silent_from`` (the last line before), ``silent_until``
+    (the next line) and ``seconds`` between them, rounded down. Arrivals are
+    ordered within hourly buckets, and one summary row per source and hour
+    links the buckets, so the busiest feed is never ordered whole in one task.
+    """
+    times = distinct_lines(read_table(spark, tables_dir, "socket_lines")).select("source", "received_at").distinct()
+    times = times.withColumn("_h", F.date_trunc("hour", "received_at"))
+    w_in = Window.partitionBy("source", "_h").orderBy("received_at")
+    inner = times.select(
+        "source", F.lag("received_at").over(w_in).alias("silent_from"), F.col("received_at").alias("silent_until")
+    ).where(F.col("silent_from").isNotNull())
+    hours = times.groupBy("source", "_h").agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
+    w_h = Window.partitionBy("source").orderBy("_h")
+    border = hours.select(
+        "source", F.lag("_last").over(w_h).alias("silent_from"), F.col("_first").alias("silent_until")
+    ).where(F.col("silent_from").isNotNull())
+    gaps = inner.unionByName(border)
+    micros = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return gaps.where(micros > limit_seconds * 1_000_000).select(
+        "source", "silent_from", "silent_until", F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("seconds")
+    )
