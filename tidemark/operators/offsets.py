@@ -120,7 +120,7 @@ def batch_updates(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
         F.lag("batch_id").over(w).alias("_prev_batch"),
     )
     stored = stored_offsets(ledger)
-    joined = prior.join(F.broadcast(stored), PARTITION_KEY, "left")
+    joined = prior.join(stored, PARTITION_KEY, "left")
     has_prev = F.col("_prev_batch").isNotNull()
     old = F.when(has_prev, F.col("_prev")).otherwise(F.col("offset"))
     action = F.when(has_prev | F.col("stored_rows").isNotNull(), F.lit("update")).otherwise(F.lit("insert"))
@@ -190,7 +190,7 @@ def offset_changes(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
     """For one batch of ranges, old offset, new offset and ``insert`` or ``update``."""
     one = ranges.groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("new_offset"))
     stored = stored_offsets(ledger)
-    joined = one.join(F.broadcast(stored), PARTITION_KEY, "left")
+    joined = one.join(stored, PARTITION_KEY, "left")
     action = F.when(F.col("stored_rows").isNotNull(), F.lit("update")).otherwise(F.lit("insert"))
     return joined.select(*PARTITION_KEY, F.col("offset").alias("old_offset"), "new_offset", action.alias("action"))
 
@@ -266,7 +266,7 @@ def offsets_at_or_after(coordinates: DataFrame, starts: DataFrame, start: str, n
     All offsets count where the start is null. ``starts`` has one row per
     partition.
     """
-    joined = coordinates.join(F.broadcast(starts.select(*PARTITION_KEY, start)), PARTITION_KEY, "left")
+    joined = coordinates.join(starts.select(*PARTITION_KEY, start), PARTITION_KEY, "left")
     keep = F.col(start).isNull() | (F.col("offset") >= F.col(start))
     return joined.groupBy(*PARTITION_KEY).agg(
         F.count_if(keep).alias(name), F.min(F.when(keep, F.col("offset"))).alias(f"_first_{name}")

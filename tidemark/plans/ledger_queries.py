@@ -63,7 +63,7 @@ def ledger_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
     parsed = ops.parsed_ledger(_ledger(spark, tables_dir))
     counts = parsed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows"))
     ends = ops.log_ends(_raw(spark, tables_dir).select("topic", "partition", "offset"))
-    joined = parsed.join(counts, KEY).join(F.broadcast(ends), KEY, "left")
+    joined = parsed.join(counts, KEY).join(ends, KEY, "left")
     reason = (
         F.when(F.col("offset").isNull(), F.lit("unparseable"))
         .when(F.col("_rows") > 1, F.lit("duplicate_key"))
@@ -126,7 +126,7 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = coords.select(*KEY).distinct()
     counts = ops.offsets_at_or_after(coords, stored, "start_offset", "records_read")
     return (
-        parts.join(F.broadcast(stored), KEY, "left")
+        parts.join(stored, KEY, "left")
         .join(counts, KEY)
         .select(*KEY, "start_offset", "records_read", F.col("_first_records_read").alias("first_offset_read"))
     )
@@ -212,7 +212,7 @@ def stale_partitions(spark: SparkSession, tables_dir: str, limit: dt.timedelta =
     recs = canonical_records(_raw(spark, tables_dir), keep=("timestamp",))
     last_rec = recs.groupBy(*KEY).agg(F.max("timestamp").alias("last_record_ts"))
     last_commit = _commits(spark, tables_dir).groupBy(*KEY).agg(F.max("committed_at").alias("last_commit_ts"))
-    joined = last_rec.join(F.broadcast(last_commit), KEY, "left")
+    joined = last_rec.join(last_commit, KEY, "left")
     behind_us = F.unix_micros("last_record_ts") - F.unix_micros("last_commit_ts")
     limit_us = int(limit.total_seconds() * 1_000_000)
     stale = joined.where(F.col("last_commit_ts").isNull() | (behind_us > limit_us))

@@ -108,7 +108,7 @@ def resume_from_ledger(spark: SparkSession, tables_dir: str, root: str | None =
     got = spark.read.parquet(f"{root}/read").groupBy(*PARTITION_KEY).agg(
         F.sum("records_read").cast("bigint").alias("records_read"), F.min("first_offset_read").alias("first_offset_read")
     )
-    return got.join(F.broadcast(starts), PARTITION_KEY, "left").select(
+    return got.join(starts, PARTITION_KEY, "left").select(
         *PARTITION_KEY, "start_offset", "records_read", "first_offset_read"
     )
 

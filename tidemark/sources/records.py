@@ -95,6 +95,6 @@ def start_filter(records: DataFrame, start: str, launch: Column | None = None, e
         if launch is None:
             raise ValueError("latest needs a launch time")
         ends = end_offsets_before(records, launch)
-    joined = records.join(F.broadcast(ends), ["topic", "partition"], "left")
+    joined = records.join(ends, ["topic", "partition"], "left")
     keep = F.col("_start_after").isNull() | (F.col("offset") > F.col("_start_after"))
     return joined.where(keep).drop("_start_after")

@@ -105,7 +105,7 @@ def resume_counts_outputs(out: str, starts: DataFrame) -> Output:
 
     def run(batch: DataFrame, epoch_id: int) -> None:
         recs = canonical_records(batch, keep=())
-        joined = recs.join(F.broadcast(starts), ["topic", "partition"], "left")
+        joined = recs.join(starts, ["topic", "partition"], "left")
         keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
         counts = joined.groupBy("topic", "partition").agg(
             F.count_if(keep).alias("records_read"), F.min(F.when(keep, F.col("offset"))).alias("first_offset_read")

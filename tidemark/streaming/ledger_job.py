@@ -118,7 +118,7 @@ class LedgerJob:
         recs = canonical_records(batch, keep=("value", "timestamp"))
         if epoch_id > 0 or self._pos is not None:
             pos = self._positions(epoch_id)
-            recs = recs.join(F.broadcast(pos), PARTITION_KEY, "left").where(
+            recs = recs.join(pos, PARTITION_KEY, "left").where(
                 F.col("_position").isNull() | (F.col("offset") >= F.col("_position"))
             ).drop("_position")
         return with_batch_id(recs, self.batch_seconds)
