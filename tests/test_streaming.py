@@ -139,7 +139,9 @@ def test_ledger_jobs_on_tables(spark, request, tables):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_stream_records_and_tail(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_stream_records_and_tail(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     want = sorted(
         (r["topic"], r["partition"], r["offset"], ref.decode(r["key"]), ref.decode(r["value"]), ref.naive(r["timestamp"]))
         for r in ref.canonical(sf001)
