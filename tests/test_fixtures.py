@@ -183,3 +183,24 @@ def test_needle_automaton_matches_expressions(spark, sf001):
         fast = count_needles_by(lines, "line", needles, by=by, method="expressions")
         auto = count_needles_by(lines, "line", needles, by=by, method="automaton")
         assert sorted(tuple(r) for r in fast.collect()) == sorted(tuple(r) for r in auto.collect())
+
+
+def test_heavy_hitter_summary_bounds(spark):
+    import random
+    from collections import Counter
+
+    from tidemark.operators.sketches import heavy_hitters
+
+    # Made-up tokens: one hot value, a few warm ones and a long tail.
+    rnd = random.Random(7)
+    words = ["hot"] * 3000 + [f"warm{i}" for i in range(5) for _ in range(400)] + [f"t{rnd.randrange(4000)}" for _ in range(6000)]
+    rnd.shuffle(words)
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
+    exact = Counter(words)
+    total = len(words)
+    k = 50
+    got = {r.word: r.est_n for r in heavy_hitters(df, "word", share=0.1, counters=k).collect()}
+    assert {w for w, n in exact.items() if n >= 0.1 * total} <= got.keys()
+    for w, est in got.items():
+        assert exact[w] - total / k <= est <= exact[w]
+        assert exact[w] >= 0.05 * total
