@@ -197,3 +197,37 @@ def test_reassembly_stream_matches_batch(spark, odd_dir):
 
 def test_socket_schema_is_explicit():
     assert [f.name for f in SOCKET_LINES.fields] == ["line_id", "source", "received_at", "line"]
+
+
+def _stage_chunks(folder, name, rows, age):
+    os.makedirs(folder, exist_ok=True)
+    schema = pa.schema([("message_id", pa.int64()), ("chunk_no", pa.int32()), ("chunk_count", pa.int32()), ("sent_at", pa.timestamp("us", tz="UTC")), ("chunk", pa.string())])
+    cols = list(zip(*rows))
+    data = {
+        "message_id": list(cols[0]), "chunk_no": list(cols[1]), "chunk_count": list(cols[2]),
+        "sent_at": [T0 + dt.timedelta(seconds=s) for s in cols[3]], "chunk": list(cols[4]),
+    }
+    path = os.path.join(folder, name)
+    pq.write_table(pa.table(data, schema=schema), path)
+    stamp = time.time() - age
+    os.utime(path, (stamp, stamp))
+
+
+def test_reassembly_keeps_partial_messages_across_batches(spark, tmp_dir):
+    from tidemark.sources.tables import MESSAGE_CHUNKS, stream_table
+
+    inbox = f"{tmp_dir}/chunks"
+    # Made-up messages: 1 completes in the second batch, 2 never completes,
+    # 3 completes in the first batch and is re-sent in the third.
+    _stage_chunks(inbox, "a.parquet", [(1, 0, 3, 0, "he"), (1, 2, 3, 1, "lo"), (2, 0, 2, 1, "x"), (3, 0, 1, 2, "solo")], 30)
+    _stage_chunks(inbox, "b.parquet", [(1, 1, 3, 5, "l"), (1, 1, 3, 6, "L")], 20)
+    _stage_chunks(inbox, "c.parquet", [(3, 0, 1, 9, "solo")], 10)
+    chunks = stream_table(spark, inbox, MESSAGE_CHUNKS, max_files_per_trigger=1)
+    out, ckpt = f"{tmp_dir}/done", f"{tmp_dir}/ckpt"
+    query = (
+        jobs.reassemble_stream(chunks).writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = sorted((r.message_id, r.text, r.completed_at) for r in spark.read.schema(jobs.REASSEMBLED).parquet(out).collect())
+    assert got == [(1, "hello", T0.replace(tzinfo=None) + dt.timedelta(seconds=5)), (3, "solo", T0.replace(tzinfo=None) + dt.timedelta(seconds=2))]
