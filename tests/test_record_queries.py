@@ -274,3 +274,20 @@ def test_table_snapshot_as_of(spark, tables):
         m = re.search(r"status=([^ ]*)", v)
         want.append((k, v, m.group(1) if m else None, ref.naive(ts)))
     assert _rows(sq.table_snapshot_as_of(spark, tables)) == sorted(want, key=repr)
+
+
+def test_chunk_delay_percentiles(spark, tables):
+    from tidemark.plans import message_queries as mq
+
+    delays = [r for r in mq.chunk_arrival_delays(spark, tables).collect() if r.delay_ms is not None]
+    per = defaultdict(list)
+    for r in delays:
+        per[r.first_sent_at.replace(minute=0, second=0, microsecond=0)].append(r.delay_ms)
+    got = {r.hour: r for r in mq.chunk_delay_percentiles(spark, tables).collect()}
+    assert got.keys() == per.keys()
+    for h, xs in per.items():
+        xs.sort()
+        r, n = got[h], len(xs)
+        assert (r.messages, r.max_delay_ms) == (n, xs[-1])
+        for q, v in [(0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)]:
+            assert sum(x < v for x in xs) - 0.01 * n <= q * n <= sum(x <= v for x in xs) + 0.01 * n

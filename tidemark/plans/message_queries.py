@@ -26,3 +26,22 @@ def incomplete_messages(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def chunk_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message: first chunk time, completion time and the delay between."""
     return messages.arrival_delays(read_table(spark, tables_dir, "message_chunks"))
+
+
+def chunk_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of first arrival: completed messages, and approximate median,
+    90th and 99th percentile and exact maximum of their completion delay."""
+    from tidemark.operators.sketches import quantiles
+
+    delays = messages.arrival_delays(read_table(spark, tables_dir, "message_chunks")).where(F.col("delay_ms").isNotNull())
+    hourly = delays.groupBy(F.date_trunc("hour", "first_sent_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        quantiles("delay_ms", [0.5, 0.9, 0.99]).alias("_q"),
+        F.max("delay_ms").alias("max_delay_ms"),
+    )
+    return hourly.select(
+        "hour",
+        "messages",
+        *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50_ms", "p90_ms", "p99_ms"])],
+        "max_delay_ms",
+    )
