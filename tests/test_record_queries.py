@@ -291,3 +291,17 @@ def test_chunk_delay_percentiles(spark, tables):
         assert (r.messages, r.max_delay_ms) == (n, xs[-1])
         for q, v in [(0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)]:
             assert sum(x < v for x in xs) - 0.01 * n <= q * n <= sum(x <= v for x in xs) + 0.01 * n
+
+
+def test_record_size_outliers(spark, tables):
+    got = rq.record_size_outliers(spark, tables).collect()
+    thresholds = {r.topic: r.threshold for r in got}
+    sizes = defaultdict(list)
+    for r in ref.canonical(tables):
+        if r["value"] is not None:
+            sizes[r["topic"]].append((r["partition"], r["offset"], len(r["value"])))
+    for t, th in thresholds.items():
+        want = sorted((p, o, b) for p, o, b in sizes[t] if b > th)
+        assert sorted((r.partition, r.offset, r.bytes) for r in got if r.topic == t) == want
+        xs = sorted(b for _, _, b in sizes[t])
+        assert sum(x < th for x in xs) - 0.01 * len(xs) <= 0.99 * len(xs) <= sum(x <= th for x in xs) + 0.01 * len(xs)
