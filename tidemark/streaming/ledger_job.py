@@ -62,7 +62,7 @@ class LedgerJob:
     fail_after_ledger: Callable[[int], bool] | None = None
     checkpoint: str | None = None
     store: LedgerStore = field(init=False)
-    _pos: DataFrame | None = field(init=False, default=None)
+    _pos: dict[tuple[str, int], int] | None = field(init=False, default=None)
     _pos_epoch: int = field(init=False, default=-1)
 
     def __post_init__(self) -> None:
@@ -86,38 +86,40 @@ class LedgerJob:
             log.warning("%d stored offsets do not parse and are ignored", n)
         return n
 
-    def _positions(self, epoch_id: int) -> DataFrame:
+    def _positions(self, epoch_id: int) -> dict[tuple[str, int], int]:
         """This run's until offset per partition from epochs before ``epoch_id``.
 
-        One row per partition. Rebuilt from the commit history only when the
-        job (re)starts; afterwards each ledger write folds its ranges into a
-        checkpointed copy, so a batch never re-reads the history.
+        One entry per partition, kept on the driver the way a log source keeps
+        its offsets: rebuilt from the commit history only when the job
+        (re)starts, then advanced by each ledger write.
         """
         if self._pos is None or self._pos_epoch != epoch_id:
-            if epoch_id == 0:
-                self._pos = self.spark.createDataFrame([], "topic string, partition int, _position bigint")
-                self._pos_epoch = 0
-                return self._pos
-            own = self.store.own_commits(with_epoch=True).where(
-                (F.col("run_id") == self.run_id) & (F.col("epoch") < epoch_id)
-            )
-            pos = own.groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("_position"))
-            self._pos, self._pos_epoch = pos.checkpoint(), epoch_id
+            pos: dict[tuple[str, int], int] = {}
+            if epoch_id > 0:
+                own = self.store.own_commits(with_epoch=True).where(
+                    (F.col("run_id") == self.run_id) & (F.col("epoch") < epoch_id)
+                )
+                rows = own.groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("u")).collect()
+                pos = {(r.topic, r.partition): r.u for r in rows}
+            self._pos, self._pos_epoch = pos, epoch_id
         return self._pos
 
     def _advance(self, ranges: DataFrame, epoch_id: int) -> None:
-        """Fold one committed epoch's ranges into the positions."""
-        prev = self._positions(epoch_id)
-        new = ranges.select(*PARTITION_KEY, F.col("until_offset").alias("_position"))
-        merged = prev.unionByName(new).groupBy(*PARTITION_KEY).agg(F.max("_position").alias("_position"))
-        self._pos, self._pos_epoch = merged.checkpoint(), epoch_id + 1
+        """Fold one committed epoch's ranges (one row per partition) into the positions."""
+        pos = dict(self._positions(epoch_id))
+        for r in ranges.select(*PARTITION_KEY, "until_offset").collect():
+            key = (r.topic, r.partition)
+            pos[key] = max(pos.get(key, r.until_offset), r.until_offset)
+        self._pos, self._pos_epoch = pos, epoch_id + 1
 
     def _new_records(self, batch: DataFrame, epoch_id: int) -> DataFrame:
         """The batch's records, canonical, minus re-deliveries of offsets this run
         already committed in earlier epochs."""
         recs = canonical_records(batch, keep=("value", "timestamp"))
-        if epoch_id > 0 or self._pos is not None:
-            pos = self._positions(epoch_id)
+        known = self._positions(epoch_id)
+        if known:
+            rows = [(t, p, u) for (t, p), u in known.items()]
+            pos = self.spark.createDataFrame(rows, "topic string, partition int, _position bigint")
             recs = recs.join(pos, PARTITION_KEY, "left").where(
                 F.col("_position").isNull() | (F.col("offset") >= F.col("_position"))
             ).drop("_position")
