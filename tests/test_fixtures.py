@@ -47,6 +47,7 @@ def test_tokens_rejoin_to_the_trimmed_line(spark):
 
 
 def test_file_lines_of_mixed_endings(spark):
+    # Made up for the test: mixed line ends, a byte order mark, invalid UTF-8.
     content = b"\xef\xbb\xbfab\r\na\rb\n\nAB\nbanana\nlast"
     files = spark.createDataFrame([(1, bytearray(content)), (2, bytearray(b"")), (3, bytearray(b"\n")), (4, bytearray(b"x\xffy\r\n"))], "file_id long, content binary")
     got = sorted((r.file_id, r.line_no, r.line) for r in file_lines(files).collect())
@@ -112,6 +113,7 @@ def test_records_decode_ranges_and_repeats(spark):
 
 
 def test_format_line_prints_null(spark):
+    # Made-up key and value.
     df = spark.createDataFrame([("k", None)], "k string, v string")
     assert df.select(format_line("Key = %s, Value = %s", "k", "v").alias("l")).first().l == "Key = k, Value = null"
 

@@ -19,7 +19,8 @@ SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[Healt
 
 # Lines built from the characters that matter to the tokenizer.
 lines = st.lists(st.text(alphabet=st.sampled_from(list("ab ,\t\r é")), max_size=12), min_size=1, max_size=30)
-# Byte strings mixing line ends, a byte order mark and invalid sequences.
+# Byte strings made up for the test, mixing line ends, a byte order mark and
+# deliberately invalid sequences.
 blobs = st.lists(
     st.lists(st.sampled_from([b"a", b" ", b"\n", b"\r", b"\r\n", b"\xef\xbb\xbf", b"\xff", b"\xc3", b"\xc3\xa9", b"\xe2\x82", b"\xed\xa0\x80"]), max_size=20).map(b"".join),
     min_size=1,

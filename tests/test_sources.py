@@ -15,6 +15,7 @@ from tidemark.sources.text import read_lines
 
 
 def test_read_lines_from_a_folder(spark, tmp_dir):
+    # Made up for the test, including a deliberately invalid byte.
     files = {
         "a.txt": b"\xef\xbb\xbfab\r\na\rb\n\nAB\nbanana\nlast",
         "sub/b.txt": b"x\xffy\n",
