@@ -81,3 +81,31 @@ def test_stream_archive_reads_a_file_or_a_folder_named_like_one(spark, tmp_dir,
         out = f"{tmp_dir}/out-{abs(hash(source))}"
         run_stream(stream_archive(spark, source), lambda b, e: write_epoch(b, out, e), f"{out}-ckpt", available_now=True)
         assert spark.read.parquet(out).count() == raw.count()
+
+
+def test_split_reader_matches_whole_file_reader(spark, tmp_dir):
+    import random
+
+    from tidemark.sources.text import read_lines_split
+
+    # Made-up files, one large enough to span many splits, with every line
+    # end, blank lines, a byte order mark and a deliberately invalid byte.
+    rnd = random.Random(3)
+    ends = [b"\n", b"\r\n", b"\r"]
+    big = b"\xef\xbb\xbf" + b"".join(
+        (b"w" * rnd.randrange(0, 60)) + (b"\xff" if i % 97 == 0 else b"") + ends[i % 3] for i in range(3000)
+    )
+    files = {"big.txt": big, "small.txt": b"a\r\nb", "blank.txt": b"\n\n", "empty.txt": b""}
+    for name, data in files.items():
+        with open(os.path.join(tmp_dir, name), "wb") as fh:
+            fh.write(data)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(os.path.join(tmp_dir, "big.txt")).rdd.getNumPartitions() > 10
+        split = read_lines_split(spark, tmp_dir)
+        got = sorted((os.path.basename(r.path), r.line_no, r.line) for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted((n, i, line) for n, d in files.items() for i, line in enumerate(ref.lines_of(d)))
+    assert got == want

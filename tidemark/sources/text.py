@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import decode_utf8, strip_bom
+
 from tidemark.operators.text import file_lines
 
 
@@ -57,3 +59,36 @@ def stream_lines_files(spark: SparkSession, path: str, max_files_per_trigger: in
     from tidemark.sources.tables import SOCKET_LINES, stream_table
 
     return stream_table(spark, path, SOCKET_LINES, max_files_per_trigger)
+
+
+def read_lines_split(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """One row per line of the files under ``path`` (``path, line_no, line``),
+    reading large files in byte-range splits.
+
+    Same rules as ``read_lines`` (LF, CRLF or lone CR; one leading byte
+    order mark dropped; invalid UTF-8 as U+FFFD; line_no from 0), without
+    holding a whole file in one row. Each split's lines arrive in file order
+    with consecutive row ids; one summary row per split (first id and line
+    count) gives, by a running sum over the file's splits, the number of
+    lines before it. Only that small table is joined back: the lines are
+    never shuffled.
+    """
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    raw = reader.load(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_blk"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("_raw"),
+    )
+    blocks = raw.groupBy("path", "_blk").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "_blk", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    lines = raw.join(blocks, ["path", "_blk"])
+    line_no = (F.col("_before") + F.col("_seq") - F.col("_first")).cast("bigint")
+    text = decode_utf8("_raw")
+    first = (F.col("_blk") == 0) & (F.col("_seq") == F.col("_first"))
+    return lines.select(
+        "path", line_no.alias("line_no"), F.when(first, strip_bom(text)).otherwise(text).alias("line")
+    )
