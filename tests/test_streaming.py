@@ -231,3 +231,16 @@ def test_reassembly_keeps_partial_messages_across_batches(spark, tmp_dir):
     query.awaitTermination()
     got = sorted((r.message_id, r.text, r.completed_at) for r in spark.read.schema(jobs.REASSEMBLED).parquet(out).collect())
     assert got == [(1, "hello", T0.replace(tzinfo=None) + dt.timedelta(seconds=5)), (3, "solo", T0.replace(tzinfo=None) + dt.timedelta(seconds=2))]
+
+
+def test_head_preview_prints_each_batch(spark, tmp_dir, capsys):
+    inbox = f"{tmp_dir}/log"
+    # Made-up records: batch 0 has 12 records, batch 1 has 2.
+    rows = [("t", 0, i, b"k", f"v{i}".encode(), 0) for i in range(12)] + [("t", 1, 50, None, b"late", 6), ("t", 1, 51, b"k", None, 7)]
+    _stage_records(inbox, "a.parquet", rows)
+    out = f"{tmp_dir}/head"
+    run_stream(stream_archive(spark, inbox), jobs.head_preview_outputs(10, out), f"{tmp_dir}/ckpt", available_now=True)
+    printed = capsys.readouterr().out
+    assert "batch 0" in printed and "batch 1" in printed and "late" in printed
+    heads = spark.read.parquet(out)
+    assert {r.batch_id: r["count"] for r in heads.groupBy("batch_id").count().collect()} == {0: 10, 1: 2}

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.time import batch_start
-from tidemark.operators.records import canonical_records, decode_records, trace_line
+from tidemark.operators.records import canonical_records, decode_records, trace_line, with_batch_id
 from tidemark.operators.state import latest_per_key, latest_rows
+from tidemark.operators.tables import head_per_batch
 from tidemark.operators.text import word_count
 from tidemark.sources.sinks import console_preview
 from tidemark.sources.storage import list_dirs, path_exists
@@ -100,6 +101,33 @@ def topic_tail_outputs(out: str, preview_rows: int = 10) -> Output:
     return ordered_outputs(run)
 
 
+def head_preview_outputs(n: int = 10, out: str | None = None, batch_seconds: int = 5) -> Output:
+    """Console preview: print the first ``n`` records of each 5-second batch.
+
+    Records of a micro-batch are ranked per event-time batch in topic,
+    partition and offset order and printed untruncated, one block per batch.
+    Under a 5-second trigger a micro-batch holds about one batch, so each
+    trigger prints about ``n`` rows. With ``out`` the ranked rows are also
+    written per epoch.
+    """
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        recs = decode_records(with_batch_id(canonical_records(batch, keep=("key", "value", "timestamp")), batch_seconds))
+        top = head_per_batch(recs, ["topic", "partition", "offset"], n).select(
+            "batch_id", F.col("rank").cast("int"), "topic", "partition", "offset", "key", "value"
+        ).persist()
+        try:
+            for (b,) in top.select("batch_id").distinct().orderBy("batch_id").collect():
+                rows = top.where(F.col("batch_id") == b).orderBy("rank")
+                console_preview(rows.drop("batch_id"), n, f"batch {b}")
+            if out:
+                write_epoch(top, out, epoch_id)
+        finally:
+            top.unpersist()
+
+    return run
+
+
 def resume_counts_outputs(out: str, starts: DataFrame) -> Output:
     """Per batch and partition: records at or after the start offset, and the first one."""
 
@@ -255,6 +283,7 @@ __all__ = [
     "CompactedTable",
     "compact_outputs",
     "dedup_lines",
+    "head_preview_outputs",
     "land_lines_outputs",
     "land_records_outputs",
     "read_socket_word_counts",
