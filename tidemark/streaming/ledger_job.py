@@ -130,6 +130,8 @@ class LedgerJob:
 
         def records_of(batch: DataFrame, epoch_id: int) -> DataFrame:
             if epoch_id not in state:
+                for df in state.values():
+                    df.unpersist()
                 state.clear()
                 state[epoch_id] = self._new_records(batch, epoch_id).persist()
             return state[epoch_id]
