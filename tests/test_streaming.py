@@ -244,3 +244,18 @@ def test_head_preview_prints_each_batch(spark, tmp_dir, capsys):
     assert "batch 0" in printed and "batch 1" in printed and "late" in printed
     heads = spark.read.parquet(out)
     assert {r.batch_id: r["count"] for r in heads.groupBy("batch_id").count().collect()} == {0: 10, 1: 2}
+
+
+def test_ledger_job_with_compaction_every_batch(spark, tmp_dir):
+    inbox = f"{tmp_dir}/log"
+    # Made-up records in three files, one micro-batch each.
+    _stage_records(inbox, "a.parquet", [("t", 0, 0, b"k", b"a", 0), ("t", 1, 3, b"k", b"b", 1)])
+    os.utime(f"{inbox}/a.parquet", (time.time() - 30, time.time() - 30))
+    _stage_records(inbox, "b.parquet", [("t", 0, 1, b"k", b"c", 6)])
+    os.utime(f"{inbox}/b.parquet", (time.time() - 20, time.time() - 20))
+    _stage_records(inbox, "c.parquet", [("t", 1, 4, b"k", b"d", 12)])
+    ledger = spark.createDataFrame([("t", 7, "3")], OFFSET_LEDGER)
+    job = LedgerJob(spark, f"{tmp_dir}/job", ledger, compact_every=1)
+    job.run(stream_archive(spark, inbox, max_files_per_trigger=1))
+    assert len(job.store._compactions()) == 3
+    assert sorted(tuple(r) for r in job.final_ledger().collect()) == [("t", 0, 2), ("t", 1, 5), ("t", 7, 3)]

@@ -104,8 +104,59 @@ class LedgerStore:
         return own if self.base_commits is None else self.base_commits.select(*own.columns).unionByName(own)
 
     def current(self) -> DataFrame:
-        """The ledger with all commits applied: ``topic, partition, offset, action``."""
-        return apply_commits(self.base_ledger, self.history())
+        """The ledger with all commits applied: ``topic, partition, offset, action``.
+
+        After a ``compact()``, reading starts from the newest compaction and
+        opens only the commit folders written after it; ``action`` is then
+        relative to that compaction.
+        """
+        done = self._compactions()
+        if not done:
+            return apply_commits(self.base_ledger, self.history())
+        (run, epoch), path = done[-1]
+        base = self.spark.read.parquet(path).select("topic", "partition", F.col("offset").cast("string").alias("offset"))
+        return apply_commits(base, self._commits_after(run, epoch))
+
+    def _commit_folders(self) -> list[tuple[int, int]]:
+        out = []
+        for r in list_dirs(self.spark, self.commits_path):
+            if r.startswith("run_id="):
+                for e in list_dirs(self.spark, f"{self.commits_path}/{r}"):
+                    if e.startswith("epoch="):
+                        out.append((int(r.split("=", 1)[1]), int(e.split("=", 1)[1])))
+        return sorted(out)
+
+    def _commits_after(self, run: int, epoch: int) -> DataFrame:
+        newer = [(r, e) for r, e in self._commit_folders() if (r, e) > (run, epoch)]
+        if not newer:
+            return self.spark.createDataFrame([], COMMIT_LOG)
+        paths = [f"{self.commits_path}/run_id={r}/epoch={e}" for r, e in newer]
+        rows = self.spark.read.option("basePath", self.commits_path).parquet(*paths)
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in COMMIT_LOG.fields])
+
+    def _compactions(self) -> list[tuple[tuple[int, int], str]]:
+        folder = f"{self.root}/compactions"
+        out = []
+        for d in list_dirs(self.spark, folder):
+            if path_exists(self.spark, f"{folder}/{d}/_SUCCESS"):
+                run, epoch = d.split("-")[0:2]
+                out.append(((int(run[len("run="):]), int(epoch[len("epoch="):])), f"{folder}/{d}"))
+        return sorted(out)
+
+    def compact(self) -> str | None:
+        """Fold every commit so far into a compaction of the current ledger.
+
+        Written to a new folder named for the last commit it covers; later
+        reads of ``current()`` start there. Nothing is deleted.
+        """
+        folders = self._commit_folders()
+        if not folders:
+            return None
+        run, epoch = folders[-1]
+        ledger = self.current().select("topic", "partition", "offset")
+        path = f"{self.root}/compactions/run={run}-epoch={epoch}-{uuid.uuid4().hex[:8]}"
+        ledger.write.mode("errorifexists").parquet(path)
+        return path
 
     def publish(self, ledger: DataFrame) -> str:
         """Write ``ledger`` as a new snapshot folder and return its path."""

@@ -48,7 +48,9 @@ class LedgerJob:
     ``snapshots/``), ``rejects/`` and ``checkpoint/``. ``fail_before_ledger``
     (epoch -> bool) makes a batch fail after its word counts and before its
     ledger write, ``fail_after_ledger`` after the ledger write but before the
-    batch is marked done, to exercise recovery.
+    batch is marked done, to exercise recovery. Every ``compact_every``
+    micro-batches the commit history is folded into a compaction, so reading
+    the ledger never opens more than that many commit folders.
     """
 
     spark: SparkSession
@@ -60,6 +62,7 @@ class LedgerJob:
     batch_seconds: int = 5
     fail_before_ledger: Callable[[int], bool] | None = None
     fail_after_ledger: Callable[[int], bool] | None = None
+    compact_every: int = 1000
     checkpoint: str | None = None
     store: LedgerStore = field(init=False)
     _pos: dict[tuple[str, int], int] | None = field(init=False, default=None)
@@ -154,6 +157,8 @@ class LedgerJob:
                 try:
                     self.store.commit(ranges.withColumn("epoch", F.col("batch_id")), self.run_id)
                     self._advance(ranges, epoch_id)
+                    if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
+                        self.store.compact()
                 finally:
                     ranges.unpersist()
             finally:
