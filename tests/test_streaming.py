@@ -259,3 +259,12 @@ def test_ledger_job_with_compaction_every_batch(spark, tmp_dir):
     job.run(stream_archive(spark, inbox, max_files_per_trigger=1))
     assert len(job.store._compactions()) == 3
     assert sorted(tuple(r) for r in job.final_ledger().collect()) == [("t", 0, 2), ("t", 1, 5), ("t", 7, 3)]
+
+
+def test_landing_streams_survive_restarts(spark, sf001, tmp_dir):
+    first = sorted(tuple(r) for r in stream_queries.stream_lines(spark, sf001, root=f"{tmp_dir}/lines").collect())
+    again = sorted(tuple(r) for r in stream_queries.stream_lines(spark, sf001, root=f"{tmp_dir}/lines").collect())
+    assert first == again
+    assert len(first) == len({r[0] for r in first})
+    counts = sorted(tuple(r) for r in stream_queries.socket_word_count_job(spark, sf001, root=f"{tmp_dir}/wc").collect())
+    assert sorted(tuple(r) for r in stream_queries.socket_word_count_job(spark, sf001, root=f"{tmp_dir}/wc").collect()) == counts
