@@ -91,6 +91,7 @@ def count_needles_by(
     by: Sequence[str] = (),
     name: str = "lines",
     method: str = "auto",
+    keep_zeros: bool = True,
 ) -> DataFrame:
     """Per group and needle, the rows whose ``col`` contains the needle.
 
@@ -103,11 +104,13 @@ def count_needles_by(
     same generated code, then the wide row is unpivoted. Longer lists
     (``method="automaton"``) are matched in one scan by an Aho-Corasick
     automaton per task, which costs one pass over each row whatever the
-    number of needles.
+    number of needles. With ``keep_zeros=False`` pairs that match nothing are
+    dropped before they are ever expanded into rows.
     """
     needles = list(needles)
     if method == "automaton" or (method == "auto" and len(needles) > NEEDLES_PER_SCAN):
-        return _count_needles_automaton(df, col, needles, by, name)
+        out = _count_needles_automaton(df, col, needles, by, name)
+        return out if keep_zeros else out.where(F.col(name) > 0)
     parts: list[DataFrame] = []
     for chunk in _needle_chunks(list(needles)):
         if not chunk:
@@ -117,18 +120,19 @@ def count_needles_by(
             for i, (_, needle) in enumerate(chunk)
         ]
         wide = df.groupBy(*by).agg(*aggs)
-        pairs = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(nid).cast("int").alias("needle_id"),
-                        F.lit(needle).cast("string").alias("needle"),
-                        F.col(f"n{i}").alias(name),
-                    )
-                    for i, (nid, needle) in enumerate(chunk)
-                ]
-            )
-        ).alias("_p")
+        listed = F.array(
+            *[
+                F.struct(
+                    F.lit(nid).cast("int").alias("needle_id"),
+                    F.lit(needle).cast("string").alias("needle"),
+                    F.col(f"n{i}").alias(name),
+                )
+                for i, (nid, needle) in enumerate(chunk)
+            ]
+        )
+        if not keep_zeros:
+            listed = F.filter(listed, lambda s: s[name] > 0)
+        pairs = F.explode(listed).alias("_p")
         parts.append(wide.select(*by, pairs).select(*by, "_p.needle_id", "_p.needle", f"_p.{name}"))
     if not parts:
         schema = ", ".join([f"`{b}` string" for b in by] + ["needle_id int", "needle string", f"{name} bigint"])

@@ -59,8 +59,8 @@ def count_needles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def needle_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and needle with a match, the number of lines containing it."""
     needles = needle_list(read_table(spark, tables_dir, "needles"))
-    counts = count_needles_by(_lines(spark, tables_dir), "line", needles, by=["file_id"])
-    return counts.where(F.col("lines") > 0).select("file_id", "needle_id", "lines")
+    counts = count_needles_by(_lines(spark, tables_dir), "line", needles, by=["file_id"], keep_zeros=False)
+    return counts.select("file_id", "needle_id", "lines")
 
 
 LINE_COUNT_REPORT = "Lines with a: %s, Lines with b: %s"
