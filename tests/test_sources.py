@@ -124,3 +124,14 @@ def test_ledger_compaction_reads_only_newer_commits(spark, tmp_dir):
     after = {(r.topic, r.partition): r.offset for r in store.current().collect()}
     assert after == {("t", 0): 12, ("t", 1): 3, ("t", 3): 2}
     assert [e for _, e in store._commit_folders()] == [0, 1, 2]
+
+
+def test_merge_statement_carries_no_values():
+    import re
+
+    from tidemark.sources.ledger import merge_statement
+
+    sql = merge_statement("kafka_offsets", "kafka_offsets_stage_7")
+    assert sql.startswith("MERGE INTO kafka_offsets t USING kafka_offsets_stage_7 s")
+    assert '"partition"' in sql and '"offset"' in sql
+    assert not re.search(r"'|\b\d+\b", sql.replace("_7", ""))

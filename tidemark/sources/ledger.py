@@ -172,6 +172,20 @@ class LedgerStore:
         return self.spark.read.parquet(f"{folder}/{done[-1]}") if done else None
 
 
+def merge_statement(table: str, staging: str) -> str:
+    """The one ``MERGE`` that applies a staged batch to the offsets table.
+
+    Every value comes from the staging table; ``partition`` and ``offset``
+    are quoted because they are reserved words in SQL.
+    """
+    return (
+        f'MERGE INTO {table} t USING {staging} s '
+        f'ON (t.topic = s.topic AND t."partition" = s."partition") '
+        f'WHEN MATCHED THEN UPDATE SET "offset" = s."offset" '
+        f'WHEN NOT MATCHED THEN INSERT (topic, "partition", "offset") VALUES (s.topic, s."partition", s."offset")'
+    )
+
+
 def jdbc_merge_batch(
     ranges: DataFrame,
     url: str,
@@ -197,12 +211,7 @@ def jdbc_merge_batch(
     props = dict(properties)
     props.setdefault("createTableColumnTypes", "topic VARCHAR(512)")
     rows.write.jdbc(url, staging, mode="overwrite", properties=props)
-    merge = (
-        f'MERGE INTO {table} t USING {staging} s '
-        f'ON (t.topic = s.topic AND t."partition" = s."partition") '
-        f'WHEN MATCHED THEN UPDATE SET "offset" = s."offset" '
-        f'WHEN NOT MATCHED THEN INSERT (topic, "partition", "offset") VALUES (s.topic, s."partition", s."offset")'
-    )
+    merge = merge_statement(table, staging)
     jvm = ranges.sparkSession.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -229,4 +238,4 @@ def next_run_id(commits: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-__all__ = ["LedgerStore", "jdbc_merge_batch", "next_run_id", "read_offsets"]
+__all__ = ["LedgerStore", "jdbc_merge_batch", "merge_statement", "next_run_id", "read_offsets"]
