@@ -305,3 +305,24 @@ def test_record_size_outliers(spark, tables):
         assert sorted((r.partition, r.offset, r.bytes) for r in got if r.topic == t) == want
         xs = sorted(b for _, _, b in sizes[t])
         assert sum(x < th for x in xs) - 0.01 * len(xs) <= 0.99 * len(xs) <= sum(x <= th for x in xs) + 0.01 * len(xs)
+
+
+def test_offset_ranges_with_known_partitions(spark, tables):
+    from tidemark.plans import ledger_queries as lq
+
+    ranges = defaultdict(lambda: [None, None])
+    for r in ref.canonical(tables):
+        k = (ref.batch_of(r["timestamp"]), r["topic"], r["partition"])
+        lo, hi = ranges[k]
+        ranges[k] = [r["offset"] if lo is None else min(lo, r["offset"]), r["offset"] + 1 if hi is None else max(hi, r["offset"] + 1)]
+    want = {(b, t, p, lo, hi) for (b, t, p), (lo, hi) in ranges.items()}
+    known = {(r["topic"], r["partition"]) for r in ref.table(tables, "offset_ledger")}
+    batches = sorted({b for b, _, _ in ranges})
+    for t, p in known:
+        active = sorted((b, hi) for (b, tt, pp), (_, hi) in ranges.items() if (tt, pp) == (t, p))
+        for b in batches:
+            earlier = [hi for ab, hi in active if ab < b]
+            if earlier and (b, t, p) not in ranges:
+                want.add((b, t, p, earlier[-1], earlier[-1]))
+    got = {tuple(r) for r in lq.offset_ranges(spark, tables, known=True).collect()}
+    assert got == want
