@@ -2,7 +2,9 @@
 
 Each query replays a table as a file stream (the replayable stand-in for a
 socket feed or a log subscription), runs the job with ``availableNow`` until
-the input is consumed, and returns what the job wrote. Checkpoints and
+the input is consumed, and returns what the job wrote. Jobs run in their own
+session (``stream_session``) so micro-batches and state stores are sized for
+streaming, whatever the caller's shuffle settings. Checkpoints and
 outputs go to a fresh folder under the session's checkpoint root, or under
 ``root`` when given.
 """
@@ -24,7 +26,7 @@ from tidemark.sources.tables import MESSAGE_CHUNKS, read_table, stream_table, ta
 from tidemark.sources.text import stream_lines_files
 from tidemark.streaming import jobs
 from tidemark.streaming.ledger_job import LedgerJob
-from tidemark.streaming.runner import StreamFailed, await_bounded, replay_checkpoint, run_stream
+from tidemark.streaming.runner import StreamFailed, await_bounded, replay_checkpoint, run_stream, stream_session
 
 
 def _root(spark: SparkSession, job: str, root: str | None) -> str:
@@ -42,6 +44,7 @@ def socket_word_count_job(
     Prints the first 10 rows of each micro-batch and writes each batch's
     counts once.
     """
+    spark = stream_session(spark)
     root = _root(spark, "socket_word_count_job", root)
     lines = jobs.dedup_lines(stream_lines_files(spark, table_path(tables_dir, "socket_lines")))
     run_stream(lines, jobs.socket_word_count_outputs(f"{root}/counts"), f"{root}/checkpoint", interval=interval, available_now=bounded)
@@ -50,6 +53,7 @@ def socket_word_count_job(
 
 def stream_lines(spark: SparkSession, tables_dir: str, root: str | None = None, interval: str = "1 second", bounded: bool = True) -> DataFrame:
     """Land every received line once with the one-second batch that carried it."""
+    spark = stream_session(spark)
     root = _root(spark, "stream_lines", root)
     lines = jobs.dedup_lines(stream_lines_files(spark, table_path(tables_dir, "socket_lines")))
     run_stream(lines, jobs.land_lines_outputs(f"{root}/lines"), f"{root}/checkpoint", interval=interval, available_now=bounded)
@@ -62,6 +66,7 @@ def stream_lines(spark: SparkSession, tables_dir: str, root: str | None = None,
 
 def stream_records(spark: SparkSession, tables_dir: str, topics: list[str] | None = None, root: str | None = None) -> DataFrame:
     """Every record of ``topics`` (default all) once, decoded, from the earliest offset."""
+    spark = stream_session(spark)
     root = _root(spark, "stream_records", root)
     stream = stream_archive(spark, table_path(tables_dir, "topic_records"), topics)
     run_stream(stream, jobs.land_records_outputs(f"{root}/records"), f"{root}/checkpoint", available_now=True)
@@ -83,6 +88,7 @@ def topic_tail_job(
     ``start`` stands for the launch time of a subscription at ``latest``.
     Prints the first 10 key/value pairs of each micro-batch.
     """
+    spark = stream_session(spark)
     root = _root(spark, "topic_tail_job", root)
     stream = stream_archive(spark, table_path(tables_dir, "topic_records"), topics)
     stream = stream.where(F.col("timestamp") >= timestamp_literal(start))
@@ -97,6 +103,7 @@ def resume_from_ledger(spark: SparkSession, tables_dir: str, root: str | None =
     stream starts; its start offsets join every micro-batch as a broadcast
     table of one row per partition.
     """
+    spark = stream_session(spark)
     root = _root(spark, "resume_from_ledger", root)
     ledger = read_table(spark, tables_dir, "offset_ledger")
     job = LedgerJob(spark, root, ledger)
@@ -131,6 +138,7 @@ def offset_ledger_job(spark: SparkSession, tables_dir: str, root: str | None = N
     Returns the final ledger: one row per partition of the log or the stored
     ledger.
     """
+    spark = stream_session(spark)
     job = _ledger_job(spark, tables_dir, root, "offset_ledger_job")
     job.report_rejects()
     job.run(_archive(spark, tables_dir))
@@ -139,6 +147,7 @@ def offset_ledger_job(spark: SparkSession, tables_dir: str, root: str | None = N
 
 def ledger_batch_word_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The ledger job's per-batch word counts, as written before each ledger update."""
+    spark = stream_session(spark)
     job = _ledger_job(spark, tables_dir, root, "ledger_batch_word_counts")
     job.run(_archive(spark, tables_dir))
     return job.word_counts()
@@ -151,6 +160,7 @@ def offset_ledger_resume_job(spark: SparkSession, tables_dir: str, root: str | N
     write; the restarted query re-runs it with the same epoch id and records.
     The final ledger equals that of an uninterrupted run.
     """
+    spark = stream_session(spark)
     root = _root(spark, "offset_ledger_resume_job", root)
     ledger = read_table(spark, tables_dir, "offset_ledger")
     failing = LedgerJob(spark, root, ledger, fail_before_ledger=lambda e: e == fail_epoch)
@@ -172,6 +182,7 @@ def offset_ledger_replay_job(spark: SparkSession, tables_dir: str, root: str | N
     deleting it, and earlier runs' commits stay readable beside the new ones.
     Returns the new run's offset per log partition.
     """
+    spark = stream_session(spark)
     root = _root(spark, "offset_ledger_replay_job", root)
     commits = read_table(spark, tables_dir, "commit_log")
     run_id = next_run_id(commits)
@@ -196,6 +207,7 @@ def compact_topic(spark: SparkSession, tables_dir: str, topic: str = "account-st
     Each batch's latest rows are merged into a base-plus-deltas table;
     returns the live rows.
     """
+    spark = stream_session(spark)
     root = _root(spark, "compact_topic", root)
     stream = stream_archive(spark, table_path(tables_dir, "topic_records"), [topic])
     table = jobs.CompactedTable(spark, f"{root}/table")
@@ -205,6 +217,7 @@ def compact_topic(spark: SparkSession, tables_dir: str, topic: str = "account-st
 
 def reassemble_complete_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Emit each message once, when its last missing chunk arrives."""
+    spark = stream_session(spark)
     root = _root(spark, "reassemble_complete_messages", root)
     chunks = stream_table(spark, table_path(tables_dir, "message_chunks"), MESSAGE_CHUNKS)
     done = jobs.reassemble_stream(chunks)
@@ -231,6 +244,7 @@ def exactly_once_outputs(spark: SparkSession, tables_dir: str, root: str | None
     whether they agree; ``ledger_ok`` tells whether every log partition's
     final ledger offset is its largest offset plus one.
     """
+    spark = stream_session(spark)
     from tidemark.operators.records import canonical_records, with_batch_id
     from tidemark.operators.text import word_count
 

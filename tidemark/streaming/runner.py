@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,26 @@ class StreamFailed(RuntimeError):
     """A bounded stream stopped with an error; its checkpoint is kept for a resume."""
 
 
+def stream_session(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """A session for one streaming job, sharing the caller's SparkContext.
+
+    It carries the caller's settings but its own shuffle partition count
+    (default: twice the default parallelism). Micro-batches run without
+    adaptive coalescing and a new checkpoint fixes its number of state-store
+    partitions from this setting, so a stream is sized here rather than by a
+    count chosen for large batch shuffles.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        try:
+            session.conf.set(key, value)
+        except Exception:
+            continue
+    parts = shuffle_partitions or 2 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    return session
+
+
 def ordered_outputs(*outputs: Output) -> Output:
     """One batch function calling ``outputs`` in order on a persisted batch."""
 
