@@ -268,3 +268,14 @@ def test_landing_streams_survive_restarts(spark, sf001, tmp_dir):
     assert len(first) == len({r[0] for r in first})
     counts = sorted(tuple(r) for r in stream_queries.socket_word_count_job(spark, sf001, root=f"{tmp_dir}/wc").collect())
     assert sorted(tuple(r) for r in stream_queries.socket_word_count_job(spark, sf001, root=f"{tmp_dir}/wc").collect()) == counts
+
+
+def test_stream_session_keeps_the_callers_settings(spark):
+    from tidemark.streaming.runner import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    s = stream_session(spark, shuffle_partitions=3)
+    assert s.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert s.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert s.sparkContext is spark.sparkContext
