@@ -10,7 +10,8 @@ The package is organised by layer:
   offset ledger, console previews and text sinks.
 * ``tidemark.streaming`` -- Structured Streaming runners and the long-running
   jobs (socket word count, topic tail, offset ledger, message reassembly).
-* ``tidemark.plans`` -- named, ready-to-run queries over a folder of tables.
+* ``tidemark.plans`` -- named, ready-to-run queries over a folder of tables,
+  also runnable from the shell: ``python -m tidemark QUERY TABLES_DIR``.
 """
 
 __version__ = "0.1.0"
