@@ -279,3 +279,15 @@ def test_stream_session_keeps_the_callers_settings(spark):
     assert s.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert s.sparkContext is spark.sparkContext
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_snapshot_after_the_end_equals_the_compacted_topic(spark, request, tables):
+    from tidemark.plans import state_queries
+
+    tables = request.getfixturevalue(tables)
+    late = state_queries.table_snapshot_as_of(spark, tables, at="2030-01-01T00:00:00Z")
+    compacted = stream_queries.compact_topic(spark, tables)
+    assert sorted(r.key for r in late.collect()) == sorted(r.key for r in compacted.collect())
+    joined = late.join(compacted, "key").where((late.value != compacted.value) | (late.updated_at != compacted.updated_at))
+    assert joined.count() == 0
