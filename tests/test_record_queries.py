@@ -7,6 +7,7 @@ import pathlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as ref
 from tidemark.plans import record_queries as rq
@@ -326,3 +327,9 @@ def test_offset_ranges_with_known_partitions(spark, tables):
                 want.add((b, t, p, earlier[-1], earlier[-1]))
     got = {tuple(r) for r in lq.offset_ranges(spark, tables, known=True).collect()}
     assert got == want
+
+
+def test_batch_counts_sum_to_whole_log_counts(spark, tables):
+    per_batch = rq.batch_word_counts(spark, tables).groupBy("word").agg(F.sum("n").alias("n"))
+    per_topic = rq.word_count_per_topic(spark, tables).groupBy("word").agg(F.sum("n").alias("n"))
+    assert per_batch.exceptAll(per_topic).count() == 0 and per_topic.exceptAll(per_batch).count() == 0
