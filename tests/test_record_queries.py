@@ -333,3 +333,16 @@ def test_batch_counts_sum_to_whole_log_counts(spark, tables):
     per_batch = rq.batch_word_counts(spark, tables).groupBy("word").agg(F.sum("n").alias("n"))
     per_topic = rq.word_count_per_topic(spark, tables).groupBy("word").agg(F.sum("n").alias("n"))
     assert per_batch.exceptAll(per_topic).count() == 0 and per_topic.exceptAll(per_batch).count() == 0
+
+
+def test_deliveries_sum_to_input_rows(spark, tables, tmp_dir):
+    dedup = rq.dedup_records(spark, tables, out_dir=f"{tmp_dir}/dedup")
+    assert dedup.agg(F.sum("deliveries")).first()[0] == len(ref.table(tables, "topic_records"))
+
+
+def test_socket_counts_sum_to_the_token_count(spark, tables):
+    from tidemark.plans import stream_queries
+
+    lines = {r["line_id"]: r["line"] for r in ref.table(tables, "socket_lines")}
+    tokens = sum(len(ref.tokens(x)) for x in lines.values())
+    assert stream_queries.socket_word_count_job(spark, tables).agg(F.sum("n")).first()[0] == tokens
