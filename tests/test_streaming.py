@@ -291,3 +291,15 @@ def test_snapshot_after_the_end_equals_the_compacted_topic(spark, request, table
     assert sorted(r.key for r in late.collect()) == sorted(r.key for r in compacted.collect())
     joined = late.join(compacted, "key").where((late.value != compacted.value) | (late.updated_at != compacted.updated_at))
     assert joined.count() == 0
+
+
+def test_replay_keeps_earlier_runs_readable(spark, sf001, tmp_dir):
+    from tidemark.sources.ledger import LedgerStore
+    from tidemark.sources.tables import read_table
+
+    stream_queries.offset_ledger_replay_job(spark, sf001, root=f"{tmp_dir}/replay")
+    commits = read_table(spark, sf001, "commit_log")
+    store = LedgerStore(spark, f"{tmp_dir}/replay/ledger", read_table(spark, sf001, "offset_ledger"), commits)
+    runs = {r.run_id for r in store.history().select("run_id").distinct().collect()}
+    old = {r.run_id for r in commits.select("run_id").distinct().collect()}
+    assert runs == old | {max(old) + 1}
