@@ -173,21 +173,6 @@ def test_compact_topic_matches_latest_state(spark, odd_dir):
     assert got == want
 
 
-def test_compaction_rerun_leaves_table_unchanged(spark, tmp_dir, sf001):
-    raw = rq._raw(spark, sf001).where(F.col("topic") == "account-state")
-    early, late = raw.where(F.col("timestamp") < "2026-03-02 03:00:00"), raw.where(F.col("timestamp") >= "2026-03-02 03:00:00")
-    table = jobs.CompactedTable(spark, f"{tmp_dir}/table", compact_every=2)
-    merge = jobs.compact_outputs(table)
-    merge(late, 0)
-    merge(early, 1)
-    first = sorted(tuple(r) for r in table.live().collect())
-    merge(early, 1)
-    assert sorted(tuple(r) for r in table.live().collect()) == first
-    whole = jobs.CompactedTable(spark, f"{tmp_dir}/whole", compact_every=0)
-    jobs.compact_outputs(whole)(raw, 0)
-    assert sorted(tuple(r) for r in whole.live().collect()) == first
-
-
 def test_reassembly_stream_matches_batch(spark, odd_dir):
     streamed = stream_queries.reassemble_complete_messages(spark, odd_dir)
     batch = complete_messages(spark.read.parquet(f"{odd_dir}/message_chunks.parquet"))
@@ -214,23 +199,21 @@ def _stage_chunks(folder, name, rows, age):
 
 
 def test_reassembly_keeps_partial_messages_across_batches(spark, tmp_dir):
-    from tidemark.sources.tables import MESSAGE_CHUNKS, stream_table
-
-    inbox = f"{tmp_dir}/chunks"
+    inbox = f"{tmp_dir}/message_chunks.parquet"
     # Made-up messages: 1 completes in the second batch, 2 never completes,
-    # 3 completes in the first batch and is re-sent in the third.
-    _stage_chunks(inbox, "a.parquet", [(1, 0, 3, 0, "he"), (1, 2, 3, 1, "lo"), (2, 0, 2, 1, "x"), (3, 0, 1, 2, "solo")], 30)
+    # 3 completes in the first batch and is re-sent in the third, 4 completes
+    # 31 hours after its first chunk, following a restart.
+    _stage_chunks(inbox, "a.parquet", [(1, 0, 3, 0, "he"), (1, 2, 3, 1, "lo"), (2, 0, 2, 1, "x"), (3, 0, 1, 2, "solo"), (4, 0, 2, 3, "so ")], 30)
     _stage_chunks(inbox, "b.parquet", [(1, 1, 3, 5, "l"), (1, 1, 3, 6, "L")], 20)
     _stage_chunks(inbox, "c.parquet", [(3, 0, 1, 9, "solo")], 10)
-    chunks = stream_table(spark, inbox, MESSAGE_CHUNKS, max_files_per_trigger=1)
-    out, ckpt = f"{tmp_dir}/done", f"{tmp_dir}/ckpt"
-    query = (
-        jobs.reassemble_stream(chunks).writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", ckpt).outputMode("append").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    got = sorted((r.message_id, r.text, r.completed_at) for r in spark.read.schema(jobs.REASSEMBLED).parquet(out).collect())
-    assert got == [(1, "hello", T0.replace(tzinfo=None) + dt.timedelta(seconds=5)), (3, "solo", T0.replace(tzinfo=None) + dt.timedelta(seconds=2))]
+
+    def run():
+        done = stream_queries.reassemble_complete_messages(spark, tmp_dir, root=f"{tmp_dir}/job", batch_files=1)
+        return sorted((r.message_id, r.text, (r.completed_at - T0.replace(tzinfo=None)).total_seconds()) for r in done.collect())
+
+    assert run() == [(1, "hello", 5), (3, "solo", 2)]
+    _stage_chunks(inbox, "d.parquet", [(4, 1, 2, 31 * 3600, "late")], 0)
+    assert run() == [(1, "hello", 5), (3, "solo", 2), (4, "so late", 31 * 3600)]
 
 
 def test_head_preview_prints_each_batch(spark, tmp_dir, capsys):
@@ -246,21 +229,6 @@ def test_head_preview_prints_each_batch(spark, tmp_dir, capsys):
     assert {r.batch_id: r["count"] for r in heads.groupBy("batch_id").count().collect()} == {0: 10, 1: 2}
 
 
-def test_ledger_job_with_compaction_every_batch(spark, tmp_dir):
-    inbox = f"{tmp_dir}/log"
-    # Made-up records in three files, one micro-batch each.
-    _stage_records(inbox, "a.parquet", [("t", 0, 0, b"k", b"a", 0), ("t", 1, 3, b"k", b"b", 1)])
-    os.utime(f"{inbox}/a.parquet", (time.time() - 30, time.time() - 30))
-    _stage_records(inbox, "b.parquet", [("t", 0, 1, b"k", b"c", 6)])
-    os.utime(f"{inbox}/b.parquet", (time.time() - 20, time.time() - 20))
-    _stage_records(inbox, "c.parquet", [("t", 1, 4, b"k", b"d", 12)])
-    ledger = spark.createDataFrame([("t", 7, "3")], OFFSET_LEDGER)
-    job = LedgerJob(spark, f"{tmp_dir}/job", ledger, compact_every=1)
-    job.run(stream_archive(spark, inbox, max_files_per_trigger=1))
-    assert len(job.store._compactions()) == 3
-    assert sorted(tuple(r) for r in job.final_ledger().collect()) == [("t", 0, 2), ("t", 1, 5), ("t", 7, 3)]
-
-
 def test_landing_streams_survive_restarts(spark, sf001, tmp_dir):
     first = sorted(tuple(r) for r in stream_queries.stream_lines(spark, sf001, root=f"{tmp_dir}/lines").collect())
     again = sorted(tuple(r) for r in stream_queries.stream_lines(spark, sf001, root=f"{tmp_dir}/lines").collect())
@@ -270,17 +238,6 @@ def test_landing_streams_survive_restarts(spark, sf001, tmp_dir):
     assert sorted(tuple(r) for r in stream_queries.socket_word_count_job(spark, sf001, root=f"{tmp_dir}/wc").collect()) == counts
 
 
-def test_stream_session_keeps_the_callers_settings(spark):
-    from tidemark.streaming.runner import stream_session
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    s = stream_session(spark, shuffle_partitions=3)
-    assert s.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert s.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert s.sparkContext is spark.sparkContext
-
-
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
 def test_snapshot_after_the_end_equals_the_compacted_topic(spark, request, tables):
     from tidemark.plans import state_queries
@@ -303,3 +260,75 @@ def test_replay_keeps_earlier_runs_readable(spark, sf001, tmp_dir):
     runs = {r.run_id for r in store.history().select("run_id").distinct().collect()}
     old = {r.run_id for r in commits.select("run_id").distinct().collect()}
     assert runs == old | {max(old) + 1}
+
+
+def _cut(spark, tables_dir, table, out, files, key):
+    """The rows of a table in several files in no order, some of them in two files."""
+    rows = spark.read.parquet(f"{tables_dir}/{table}.parquet")
+    rows = rows.withColumn("_file", F.pmod(F.xxhash64(*key), F.lit(files)))
+    again = rows.where(F.pmod(F.xxhash64(*key, F.lit(1)), F.lit(5)) == 0).withColumn("_file", (F.col("_file") + 1) % files)
+    both = rows.unionByName(again)
+    os.makedirs(f"{out}/{table}.parquet")
+    for i in range(files):
+        part = both.where(F.col("_file") == i).drop("_file").toArrow()
+        path = f"{out}/{table}.parquet/{i}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
+
+
+@pytest.mark.parametrize(
+    "query, table, key",
+    [
+        ("stream_lines", "socket_lines", ["line_id"]),
+        ("socket_word_count_job", "socket_lines", ["line_id"]),
+        ("stream_records", "topic_records", ["offset", "partition"]),
+        ("topic_tail_job", "topic_records", ["offset", "partition"]),
+        ("resume_from_ledger", "topic_records", ["offset", "partition"]),
+        ("ledger_batch_word_counts", "topic_records", ["offset", "partition"]),
+        ("offset_ledger_job", "topic_records", ["offset", "partition"]),
+        ("offset_ledger_resume_job", "topic_records", ["offset", "partition"]),
+        ("compact_topic", "topic_records", ["offset", "partition"]),
+        ("reassemble_complete_messages", "message_chunks", ["message_id", "chunk_no"]),
+    ],
+)
+def test_rows_do_not_depend_on_the_cut_into_batches(spark, sf0001, tmp_dir, query, table, key):
+    run = getattr(stream_queries, query)
+    whole = sorted(map(repr, run(spark, sf0001).collect()))
+    cut = f"{tmp_dir}/cut"
+    _cut(spark, sf0001, table, cut, 3, key)
+    for other in ("offset_ledger",):
+        os.symlink(f"{sf0001}/{other}.parquet", f"{cut}/{other}.parquet")
+    last = f"{cut}/{table}.parquet/2.parquet"
+    os.rename(last, f"{tmp_dir}/later")
+    root = f"{tmp_dir}/job"
+    run(spark, cut, root=root, batch_files=1).collect()
+    os.rename(f"{tmp_dir}/later", last)
+    assert sorted(map(repr, run(spark, cut, root=root, batch_files=1).collect())) == whole
+    assert len(os.listdir(f"{root}/checkpoint/commits")) >= 6  # three batches and their checksums
+
+
+def test_conflicting_repeat_in_a_later_batch_gives_one_record(spark, tmp_dir):
+    inbox = f"{tmp_dir}/topic_records.parquet"
+    # Made-up records: offset 10 comes again with a smaller value, offsets 5 and 6 come late.
+    _stage_records(inbox, "a.parquet", [("t", 0, 10, b"k", b"b", 1), ("t", 0, 12, b"k", b"c", 2)])
+    os.utime(f"{inbox}/a.parquet", (time.time() - 10, time.time() - 10))
+    _stage_records(inbox, "b.parquet", [("t", 0, 10, b"k", b"a", 1), ("t", 0, 5, b"k", b"d", 0), ("t", 0, 6, b"k", b"e", 0)])
+    spark.createDataFrame([("t", 3, "12\n")], OFFSET_LEDGER).write.parquet(f"{tmp_dir}/offset_ledger.parquet")
+    got = stream_queries.stream_records(spark, tmp_dir, batch_files=1)
+    assert sorted((r.offset, r.value) for r in got.collect()) == [(5, "d"), (6, "e"), (10, "a"), (12, "c")]
+    words = stream_queries.ledger_batch_word_counts(spark, tmp_dir, batch_files=1)
+    assert sorted((r.word, r.n) for r in words.collect()) == [("a", 1), ("c", 1), ("d", 1), ("e", 1)]
+    ledger = stream_queries.offset_ledger_job(spark, tmp_dir, batch_files=1)
+    assert sorted((r.partition, r.offset) for r in ledger.collect()) == [(0, 13), (3, None)]
+
+
+def test_records_are_counted_once_across_crashes(spark, sf0001, tmp_dir):
+    cut, root = f"{tmp_dir}/cut", f"{tmp_dir}/job"
+    _cut(spark, sf0001, "topic_records", cut, 3, ["offset", "partition"])
+    os.symlink(f"{sf0001}/offset_ledger.parquet", f"{cut}/offset_ledger.parquet")
+    ledger = spark.read.parquet(f"{cut}/offset_ledger.parquet")
+    for crash in ({"fail_before_ledger": lambda e: e == 0}, {"fail_after_ledger": lambda e: e == 1}, {"fail_before_ledger": lambda e: e == 2}):
+        with pytest.raises(StreamFailed):
+            LedgerJob(spark, root, ledger, **crash).run(stream_archive(spark, f"{cut}/topic_records.parquet", max_files_per_trigger=1))
+    report = stream_queries.exactly_once_outputs(spark, cut, root=root, batch_files=1).collect()
+    assert report and all(r.consistent and r.ledger_ok for r in report)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One optional minus sign and decimal digits, nothing else.
-OFFSET_PATTERN = r"^-?[0-9]+$"
+# One optional minus sign and decimal digits, nothing else, not even a final line end.
+OFFSET_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

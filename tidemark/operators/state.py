@@ -32,25 +32,6 @@ def latest_per_key(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch's latest rows into a compacted table, tombstones kept.
-
-    For each key the row greatest in (updated_at, partition, offset) wins, so
-    merging is order-independent and merging the same batch twice changes
-    nothing.
-    """
-    return latest_rows(table.unionByName(batch))
-
-
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """Per key, the row greatest in (updated_at, partition, offset)."""
-    both = rows
-    order = F.struct(F.col("updated_at"), F.col("partition"), F.col("offset"))
-    winner = F.max_by(F.struct("value", "updated_at", "partition", "offset"), order)
-    out = both.groupBy("key").agg(winner.alias("_w"))
-    return out.select("key", "_w.value", "_w.updated_at", "_w.partition", "_w.offset")
-
-
 def live_rows(table: DataFrame) -> DataFrame:
     """Rows of a compacted table whose latest value is not a tombstone."""
     return table.where(F.col("value").isNotNull())

@@ -2,11 +2,10 @@
 
 Each query replays a table as a file stream (the replayable stand-in for a
 socket feed or a log subscription), runs the job with ``availableNow`` until
-the input is consumed, and returns what the job wrote. Jobs run in their own
-session (``stream_session``) so micro-batches and state stores are sized for
-streaming, whatever the caller's shuffle settings. Checkpoints and
-outputs go to a fresh folder under the session's checkpoint root, or under
-``root`` when given.
+the input is consumed, and returns what the job landed. A table of several
+files is read in micro-batches of ``batch_files`` files at most. Checkpoints
+and outputs go to a fresh folder under the session's checkpoint root, or under
+``root`` when given; a second run on the same ``root`` goes on from there.
 """
 
 from __future__ import annotations
@@ -16,17 +15,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import timestamp_literal
+from tidemark.functions.text import decode_utf8
+from tidemark.functions.time import batch_start, timestamp_literal
+from tidemark.operators.messages import complete_messages
 from tidemark.operators.offsets import PARTITION_KEY, stored_offsets
+from tidemark.operators.records import canonical_records, decode_records, trace_line, with_batch_id
+from tidemark.operators.state import latest_per_key, live_rows
+from tidemark.operators.text import word_count
 from tidemark.sources.ledger import next_run_id
 from tidemark.sources.sinks import materialize
 from tidemark.sources.records import stream_archive
-from tidemark.sources.storage import new_work_dir
+from tidemark.sources.storage import new_work_dir, path_exists
 from tidemark.sources.tables import MESSAGE_CHUNKS, read_table, stream_table, table_path
 from tidemark.sources.text import stream_lines_files
 from tidemark.streaming import jobs
 from tidemark.streaming.ledger_job import LedgerJob
-from tidemark.streaming.runner import StreamFailed, await_bounded, replay_checkpoint, run_stream, stream_session
+from tidemark.streaming.runner import StreamFailed, replay_checkpoint, run_stream
+
+
+#: Files of a table that one micro-batch reads, at most.
+BATCH_FILES = 1000
 
 
 def _root(spark: SparkSession, job: str, root: str | None) -> str:
@@ -37,41 +45,54 @@ def _root(spark: SparkSession, job: str, root: str | None) -> str:
 
 
 def socket_word_count_job(
-    spark: SparkSession, tables_dir: str, root: str | None = None, interval: str = "1 second", bounded: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    interval: str = "1 second",
+    bounded: bool = True,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """Word counts per source and one-second batch of a line stream, no carry-over.
 
-    Prints the first 10 rows of each micro-batch and writes each batch's
-    counts once.
+    Prints the first 10 rows of each micro-batch. Every line is counted once,
+    also if it is sent again later.
     """
-    spark = stream_session(spark)
     root = _root(spark, "socket_word_count_job", root)
-    lines = jobs.dedup_lines(stream_lines_files(spark, table_path(tables_dir, "socket_lines")))
-    run_stream(lines, jobs.socket_word_count_outputs(f"{root}/counts"), f"{root}/checkpoint", interval=interval, available_now=bounded)
-    return jobs.read_socket_word_counts(spark, f"{root}/counts")
+    lines = stream_lines_files(spark, table_path(tables_dir, "socket_lines"), batch_files)
+    run_stream(lines, jobs.socket_word_count_outputs(f"{root}/lines"), f"{root}/checkpoint", interval=interval, available_now=bounded)
+    return jobs.read_socket_word_counts(spark, f"{root}/lines")
 
 
-def stream_lines(spark: SparkSession, tables_dir: str, root: str | None = None, interval: str = "1 second", bounded: bool = True) -> DataFrame:
+def stream_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    interval: str = "1 second",
+    bounded: bool = True,
+    batch_files: int = BATCH_FILES,
+) -> DataFrame:
     """Land every received line once with the one-second batch that carried it."""
-    spark = stream_session(spark)
     root = _root(spark, "stream_lines", root)
-    lines = jobs.dedup_lines(stream_lines_files(spark, table_path(tables_dir, "socket_lines")))
-    run_stream(lines, jobs.land_lines_outputs(f"{root}/lines"), f"{root}/checkpoint", interval=interval, available_now=bounded)
-    landed = spark.read.parquet(f"{root}/lines")
-    return landed.select("line_id", "source", "received_at", "batch_start", "line").distinct()
+    lines = stream_lines_files(spark, table_path(tables_dir, "socket_lines"), batch_files)
+    run_stream(lines, jobs.land_outputs(f"{root}/lines"), f"{root}/checkpoint", interval=interval, available_now=bounded)
+    landed = jobs.landed_lines(spark, f"{root}/lines")
+    return landed.select("line_id", "source", "received_at", batch_start("received_at").alias("batch_start"), "line")
 
 
 # -- record log ------------------------------------------------------------------------
 
 
-def stream_records(spark: SparkSession, tables_dir: str, topics: list[str] | None = None, root: str | None = None) -> DataFrame:
+def _archive(spark: SparkSession, tables_dir: str, topics: list[str] | None = None, batch_files: int = BATCH_FILES) -> DataFrame:
+    return stream_archive(spark, table_path(tables_dir, "topic_records"), topics, batch_files)
+
+
+def stream_records(
+    spark: SparkSession, tables_dir: str, topics: list[str] | None = None, root: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Every record of ``topics`` (default all) once, decoded, from the earliest offset."""
-    spark = stream_session(spark)
     root = _root(spark, "stream_records", root)
-    stream = stream_archive(spark, table_path(tables_dir, "topic_records"), topics)
-    run_stream(stream, jobs.land_records_outputs(f"{root}/records"), f"{root}/checkpoint", available_now=True)
-    landed = spark.read.parquet(f"{root}/records")
-    return landed.select("topic", "partition", "offset", "key", "value", "timestamp")
+    run_stream(_archive(spark, tables_dir, topics, batch_files), jobs.land_outputs(f"{root}/records"), f"{root}/checkpoint", available_now=True)
+    return decode_records(canonical_records(jobs.landed(spark, f"{root}/records"), keep=("key", "value", "timestamp")))
 
 
 def topic_tail_job(
@@ -82,41 +103,44 @@ def topic_tail_job(
     root: str | None = None,
     interval: str = "1 second",
     bounded: bool = True,
+    batch_files: int = BATCH_FILES,
 ) -> DataFrame:
     """A live tail from ``start``: decoded key and value plus the trace line.
 
     ``start`` stands for the launch time of a subscription at ``latest``.
     Prints the first 10 key/value pairs of each micro-batch.
     """
-    spark = stream_session(spark)
     root = _root(spark, "topic_tail_job", root)
-    stream = stream_archive(spark, table_path(tables_dir, "topic_records"), topics)
-    stream = stream.where(F.col("timestamp") >= timestamp_literal(start))
+    stream = _archive(spark, tables_dir, topics, batch_files).where(F.col("timestamp") >= timestamp_literal(start))
     run_stream(stream, jobs.topic_tail_outputs(f"{root}/tail"), f"{root}/checkpoint", interval=interval, available_now=bounded)
-    return spark.read.parquet(f"{root}/tail").select("topic", "partition", "offset", "key", "value", "trace")
+    records = decode_records(canonical_records(jobs.landed(spark, f"{root}/tail"), keep=("key", "value")))
+    return records.select("topic", "partition", "offset", "key", "value", trace_line().alias("trace"))
 
 
-def resume_from_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def resume_from_ledger(spark: SparkSession, tables_dir: str, root: str | None = None, batch_files: int = BATCH_FILES) -> DataFrame:
     """Stream the log from the offsets stored in the ledger, per partition.
 
     The ledger is read (and its unparseable offsets reported) before the
-    stream starts; its start offsets join every micro-batch as a broadcast
-    table of one row per partition.
+    stream starts. A restart on the same ``root`` keeps the start offsets of the
+    first run. Only coordinates are landed, so a record counts once however
+    often it is delivered.
     """
-    spark = stream_session(spark)
     root = _root(spark, "resume_from_ledger", root)
-    ledger = read_table(spark, tables_dir, "offset_ledger")
-    job = LedgerJob(spark, root, ledger)
-    job.report_rejects()
-    starts = stored_offsets(ledger).select(*PARTITION_KEY, F.col("offset").alias("start_offset"))
-    starts = materialize(starts, f"{root}/starts")
-    stream = stream_archive(spark, table_path(tables_dir, "topic_records"))
-    run_stream(stream, jobs.resume_counts_outputs(f"{root}/read", starts), f"{root}/checkpoint", available_now=True)
-    got = spark.read.parquet(f"{root}/read").groupBy(*PARTITION_KEY).agg(
-        F.sum("records_read").cast("bigint").alias("records_read"), F.min("first_offset_read").alias("first_offset_read")
-    )
-    return got.join(starts, PARTITION_KEY, "left").select(
-        *PARTITION_KEY, "start_offset", "records_read", "first_offset_read"
+    if path_exists(spark, f"{root}/starts/_SUCCESS"):
+        starts = spark.read.parquet(f"{root}/starts")
+    else:
+        ledger = read_table(spark, tables_dir, "offset_ledger")
+        LedgerJob(spark, root, ledger).report_rejects()
+        starts = stored_offsets(ledger).select(*PARTITION_KEY, F.col("offset").alias("start_offset"))
+        starts = materialize(starts, f"{root}/starts")
+    stream = _archive(spark, tables_dir, batch_files=batch_files).select(*PARTITION_KEY, "offset")
+    run_stream(stream, jobs.land_outputs(f"{root}/read"), f"{root}/checkpoint", available_now=True)
+    wanted = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+    return (
+        jobs.landed(spark, f"{root}/read")
+        .join(starts, PARTITION_KEY, "left")
+        .groupBy(*PARTITION_KEY, "start_offset")
+        .agg(F.count_if(wanted).alias("records_read"), F.min(F.when(wanted, F.col("offset"))).alias("first_offset_read"))
     )
 
 
@@ -128,53 +152,54 @@ def _ledger_job(spark: SparkSession, tables_dir: str, root: str | None, job: str
     return LedgerJob(spark, _root(spark, job, root), ledger, **kwargs)
 
 
-def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_archive(spark, table_path(tables_dir, "topic_records"))
-
-
-def offset_ledger_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def offset_ledger_job(
+    spark: SparkSession, tables_dir: str, root: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Consume the log from the earliest offset, count words per batch, store offsets.
 
     Returns the final ledger: one row per partition of the log or the stored
     ledger.
     """
-    spark = stream_session(spark)
     job = _ledger_job(spark, tables_dir, root, "offset_ledger_job")
     job.report_rejects()
-    job.run(_archive(spark, tables_dir))
+    job.run(_archive(spark, tables_dir, batch_files=batch_files))
     return job.final_ledger()
 
 
-def ledger_batch_word_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The ledger job's per-batch word counts, as written before each ledger update."""
-    spark = stream_session(spark)
+def ledger_batch_word_counts(
+    spark: SparkSession, tables_dir: str, root: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
+    """The ledger job's word counts per 5-second batch; their records are landed before each ledger update."""
     job = _ledger_job(spark, tables_dir, root, "ledger_batch_word_counts")
-    job.run(_archive(spark, tables_dir))
+    job.run(_archive(spark, tables_dir, batch_files=batch_files))
     return job.word_counts()
 
 
-def offset_ledger_resume_job(spark: SparkSession, tables_dir: str, root: str | None = None, fail_epoch: int = 0) -> DataFrame:
+def offset_ledger_resume_job(
+    spark: SparkSession, tables_dir: str, root: str | None = None, fail_epoch: int = 0, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Fail the ledger job inside a batch, restart it from its checkpoint, finish.
 
-    The failing batch stops after its word counts and before its ledger
+    The failing batch stops after its records and before its ledger
     write; the restarted query re-runs it with the same epoch id and records.
     The final ledger equals that of an uninterrupted run.
     """
-    spark = stream_session(spark)
     root = _root(spark, "offset_ledger_resume_job", root)
     ledger = read_table(spark, tables_dir, "offset_ledger")
     failing = LedgerJob(spark, root, ledger, fail_before_ledger=lambda e: e == fail_epoch)
     failing.report_rejects()
     try:
-        failing.run(_archive(spark, tables_dir))
+        failing.run(_archive(spark, tables_dir, batch_files=batch_files))
     except StreamFailed:
         pass
     resumed = LedgerJob(spark, root, ledger)
-    resumed.run(_archive(spark, tables_dir))
+    resumed.run(_archive(spark, tables_dir, batch_files=batch_files))
     return resumed.final_ledger()
 
 
-def offset_ledger_replay_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def offset_ledger_replay_job(
+    spark: SparkSession, tables_dir: str, root: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Rerun the ledger job from the earliest offset under a new run id.
 
     The run id is one more than the largest in the commit history; the run
@@ -182,7 +207,6 @@ def offset_ledger_replay_job(spark: SparkSession, tables_dir: str, root: str | N
     deleting it, and earlier runs' commits stay readable beside the new ones.
     Returns the new run's offset per log partition.
     """
-    spark = stream_session(spark)
     root = _root(spark, "offset_ledger_replay_job", root)
     commits = read_table(spark, tables_dir, "commit_log")
     run_id = next_run_id(commits)
@@ -190,7 +214,7 @@ def offset_ledger_replay_job(spark: SparkSession, tables_dir: str, root: str | N
     job = LedgerJob(
         spark, root, ledger, run_id=run_id, base_commits=commits, checkpoint=replay_checkpoint(f"{root}/checkpoints", run_id)
     )
-    job.run(_archive(spark, tables_dir))
+    job.run(_archive(spark, tables_dir, batch_files=batch_files))
     mine = job.run_commits()
     latest = mine.groupBy(*PARTITION_KEY).agg(
         F.max_by("until_offset", F.struct("batch_id", "until_offset")).alias("offset")
@@ -201,85 +225,55 @@ def offset_ledger_replay_job(spark: SparkSession, tables_dir: str, root: str | N
 # -- keyed state and messages -------------------------------------------------------------
 
 
-def compact_topic(spark: SparkSession, tables_dir: str, topic: str = "account-state", root: str | None = None) -> DataFrame:
-    """The keyed state topic as a table: latest value per key, tombstones deleting.
-
-    Each batch's latest rows are merged into a base-plus-deltas table;
-    returns the live rows.
-    """
-    spark = stream_session(spark)
+def compact_topic(
+    spark: SparkSession, tables_dir: str, topic: str = "account-state", root: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
+    """The keyed state topic as a table: latest value per key, tombstones deleting."""
     root = _root(spark, "compact_topic", root)
-    stream = stream_archive(spark, table_path(tables_dir, "topic_records"), [topic])
-    table = jobs.CompactedTable(spark, f"{root}/table")
-    run_stream(stream, jobs.compact_outputs(table), f"{root}/checkpoint", available_now=True)
-    return table.live().select("key", "value", "updated_at", "partition", "offset")
+    stream = _archive(spark, tables_dir, [topic], batch_files)
+    run_stream(stream, jobs.land_outputs(f"{root}/records"), f"{root}/checkpoint", available_now=True)
+    records = canonical_records(jobs.landed(spark, f"{root}/records"), keep=("key", "value", "timestamp"))
+    return live_rows(latest_per_key(records)).select("key", "value", "updated_at", "partition", "offset")
 
 
-def reassemble_complete_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Emit each message once, when its last missing chunk arrives."""
-    spark = stream_session(spark)
+def reassemble_complete_messages(
+    spark: SparkSession, tables_dir: str, root: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
+    """Each message once, when all its chunks have arrived, however late the last one is."""
     root = _root(spark, "reassemble_complete_messages", root)
-    chunks = stream_table(spark, table_path(tables_dir, "message_chunks"), MESSAGE_CHUNKS)
-    done = jobs.reassemble_stream(chunks)
-    query = (
-        done.writeStream.format("parquet")
-        .option("path", f"{root}/messages")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_bounded(query)
-    return spark.read.schema(jobs.REASSEMBLED).parquet(f"{root}/messages")
+    chunks = stream_table(spark, table_path(tables_dir, "message_chunks"), MESSAGE_CHUNKS, batch_files)
+    run_stream(chunks, jobs.land_outputs(f"{root}/chunks"), f"{root}/checkpoint", available_now=True)
+    return complete_messages(jobs.landed(spark, f"{root}/chunks"))
 
 
-def exactly_once_outputs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Check that the ledger job counts every record once across crashes.
+def exactly_once_outputs(
+    spark: SparkSession, tables_dir: str, root: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
+    """Audit of the ledger job: does it count every record of the log once?
 
-    The job is run on one checkpoint through a sequence of crashes -- inside
-    a batch after its word counts, then after its ledger write but before the
-    batch is marked done -- and restarted after each until the log is
-    consumed. The report has one row per 5-second batch: the tokens the job's
-    word counts hold, the tokens a fresh count of the same records gives, and
-    whether they agree; ``ledger_ok`` tells whether every log partition's
-    final ledger offset is its largest offset plus one.
+    One row per 5-second batch: the tokens the job counted, the tokens in the
+    log itself, and whether they agree; ``ledger_ok`` tells whether every log
+    partition's stored offset is its largest offset plus one. Run it on the
+    ``root`` of an earlier run to audit that run, crashes included.
     """
-    spark = stream_session(spark)
-    from tidemark.operators.records import canonical_records, with_batch_id
-    from tidemark.operators.text import word_count
-
     root = _root(spark, "exactly_once_outputs", root)
-    ledger = read_table(spark, tables_dir, "offset_ledger")
-    crashes = [
-        {"fail_before_ledger": lambda e: e == 0},
-        {"fail_after_ledger": lambda e: e == 0},
-    ]
-    for crash in crashes:
-        try:
-            LedgerJob(spark, root, ledger, **crash).run(_archive(spark, tables_dir))
-        except StreamFailed:
-            pass
-    job = LedgerJob(spark, root, ledger)
-    job.run(_archive(spark, tables_dir))
-    counted = job.word_counts().groupBy("batch_id").agg(F.sum("n").cast("bigint").alias("tokens_counted"))
+    job = LedgerJob(spark, root, read_table(spark, tables_dir, "offset_ledger"))
+    job.run(_archive(spark, tables_dir, batch_files=batch_files))
     raw = read_table(spark, tables_dir, "topic_records")
-    recs = with_batch_id(canonical_records(raw, keep=("value", "timestamp")))
-    from tidemark.functions.text import decode_utf8
+    recs = with_batch_id(canonical_records(raw, keep=("value", "timestamp"))).withColumn("value", decode_utf8("value"))
 
-    expected = word_count(recs.withColumn("value", decode_utf8("value")), "value", by=["batch_id"]).groupBy(
-        "batch_id"
-    ).agg(F.sum("n").cast("bigint").alias("tokens_expected"))
-    ends = raw.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("_end"))
-    final = job.final_ledger()
-    mismatched = ends.join(final, PARTITION_KEY, "left").where(
-        F.col("offset").isNull() | (F.col("offset") != F.col("_end"))
+    def tokens(counts: DataFrame, name: str) -> DataFrame:
+        return counts.groupBy("batch_id").agg(F.sum("n").cast("bigint").alias(name))
+
+    both = tokens(job.word_counts(), "tokens_counted").join(
+        tokens(word_count(recs, "value", by=["batch_id"]), "tokens_expected"), "batch_id", "full_outer"
     )
-    ledger_ok = mismatched.agg(F.count(F.lit(1)) == 0).scalar()
-    report = expected.join(counted, "batch_id", "full_outer").select(
+    ends = raw.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("_end"))
+    behind = ends.join(job.final_ledger(), PARTITION_KEY, "left").where(~F.col("offset").eqNullSafe(F.col("_end")))
+    return both.na.fill(0, ["tokens_counted", "tokens_expected"]).select(
         "batch_id",
-        F.coalesce("tokens_counted", F.lit(0)).cast("bigint").alias("tokens_counted"),
-        F.coalesce("tokens_expected", F.lit(0)).cast("bigint").alias("tokens_expected"),
-    )
-    return report.select(
-        "*", (F.col("tokens_counted") == F.col("tokens_expected")).alias("consistent"), ledger_ok.alias("ledger_ok")
+        "tokens_counted",
+        "tokens_expected",
+        (F.col("tokens_counted") == F.col("tokens_expected")).alias("consistent"),
+        behind.agg(F.count(F.lit(1)) == 0).scalar().alias("ledger_ok"),
     )

@@ -33,7 +33,7 @@ def log_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if group_prefix:
         opts["groupIdPrefix"] = group_prefix

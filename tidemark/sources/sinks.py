@@ -16,11 +16,6 @@ def console_preview(df: DataFrame, n: int = 10, header: str | None = None) -> No
     df.show(n, truncate=False)
 
 
-def console_sink(stream: DataFrame, n: int = 10):
-    """A streaming console sink printing ``n`` untruncated rows per batch."""
-    return stream.writeStream.format("console").option("numRows", n).option("truncate", "false")
-
-
 def write_text(df: DataFrame, path: str, col: str, mode: str = "errorifexists") -> None:
     """Write one string column as text files, one line per row, under ``path``."""
     df.select(col).write.mode(mode).text(path)
@@ -30,10 +25,11 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` once as Parquet under ``path`` and return the stored copy.
 
     Later actions read the stored rows instead of recomputing the plan, and
-    the copy lives in a shared folder, so it survives executor loss.
+    the copy lives in a shared folder, so it survives executor loss. Columns
+    keep their types, also those that name folders.
     """
     write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_lines(df: DataFrame, path: str, template: str, *cols: str, mode: str = "errorifexists") -> None:

@@ -1,104 +1,83 @@
 """Streaming jobs over lines, records and chunked messages.
 
-Each job is a ``foreachBatch`` pipeline (or a stateful operator) plus the
-folder it writes to. Outputs are written per epoch id with dynamic partition
-overwrite, so a batch re-run after a failure replaces its own earlier attempt;
-readers merge epochs, which also makes results independent of how the input
-was cut into micro-batches.
+Every job lands its input as it arrives: each micro-batch is written under its
+epoch id, replacing its own earlier attempt. Nothing is dropped on the way in,
+however late it comes. Results are read from all landed rows with the same
+operators that serve whole tables, so repeats are resolved across batches and
+the rows don't depend on how the input was cut into micro-batches.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.time import batch_start
-from tidemark.operators.records import canonical_records, decode_records, trace_line, with_batch_id
-from tidemark.operators.state import latest_per_key, latest_rows
+from tidemark.operators.records import canonical_records, decode_records, with_batch_id
 from tidemark.operators.tables import head_per_batch
 from tidemark.operators.text import word_count
 from tidemark.sources.sinks import console_preview
-from tidemark.sources.storage import list_dirs, path_exists
 from tidemark.streaming.runner import Output, ordered_outputs, write_epoch
 
 SOCKET_BATCH = ["source", "batch_start"]
 
 
-def dedup_lines(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop re-sent copies of a line (same ``line_id``) across micro-batches.
-
-    Copies carry the same arrival time, so keeping ids for ``delay`` after the
-    watermark passes them bounds the state without missing a copy.
-    """
-    return lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+def land_outputs(out: str) -> Output:
+    """Write each micro-batch as it came; exact repeats inside a batch are dropped."""
 
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch.distinct(), out, epoch_id)
 
-# -- socket word count ------------------------------------------------------------
+    return run
 
 
-def socket_word_count_outputs(out: str, preview_rows: int = 10) -> Output:
-    """Per batch: word counts per source and second, a preview, then the write."""
+def landed(spark: SparkSession, out: str) -> DataFrame:
+    """All landed rows, with exact repeats across micro-batches dropped."""
+    return spark.read.parquet(out).drop("epoch").distinct()
 
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        lines = batch.distinct().withColumn("batch_start", batch_start("received_at"))
-        counts = word_count(lines, "line", by=SOCKET_BATCH)
-        if preview_rows:
-            console_preview(counts.orderBy(*SOCKET_BATCH, F.col("n").desc(), "word"), preview_rows, f"batch {epoch_id}")
-        write_epoch(counts, out, epoch_id)
 
-    return ordered_outputs(run)
+def landed_lines(spark: SparkSession, out: str) -> DataFrame:
+    """All landed lines, one for each ``line_id``; where repeats differ, the least row."""
+    rest = ["received_at", "source", "line"]
+    lines = spark.read.parquet(out).groupBy("line_id").agg(F.min(F.struct(*rest)).alias("_line"))
+    return lines.select("line_id", *(f"_line.{c}" for c in rest))
 
 
-def read_socket_word_counts(spark, out: str) -> DataFrame:
-    """Per source, second and word: ``n`` (a second split over epochs is summed)."""
-    wc = spark.read.parquet(out)
-    return wc.groupBy(*SOCKET_BATCH, "word").agg(F.sum("n").cast("bigint").alias("n"))
+# -- socket word count ------------------------------------------------------------
 
 
-# -- landing lines and records ------------------------------------------------------------
+def socket_word_counts(lines: DataFrame) -> DataFrame:
+    """Word counts of lines per source and one-second batch."""
+    return word_count(lines.withColumn("batch_start", batch_start("received_at")), "line", by=SOCKET_BATCH)
 
 
-def land_lines_outputs(out: str) -> Output:
-    """Append each batch of lines, with its one-second ``batch_start``, once."""
+def socket_word_count_outputs(out: str, preview_rows: int = 10) -> Output:
+    """Per micro-batch: a preview of its own word counts, then its lines are landed."""
 
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.distinct().select(
-            "line_id", "source", "received_at", batch_start("received_at").alias("batch_start"), "line"
-        )
-        write_epoch(rows, out, epoch_id)
+    def preview(batch: DataFrame, epoch_id: int) -> None:
+        if preview_rows:
+            counts = socket_word_counts(batch.distinct())
+            console_preview(counts.orderBy(*SOCKET_BATCH, F.col("n").desc(), "word"), preview_rows, f"batch {epoch_id}")
 
-    return run
+    return ordered_outputs(preview, land_outputs(out))
 
 
-def land_records_outputs(out: str) -> Output:
-    """Append each batch of records, one per coordinate, decoded, once."""
+def read_socket_word_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per source, second and word: ``n`` over all landed lines, each counted once."""
+    return socket_word_counts(landed_lines(spark, out))
 
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        recs = decode_records(canonical_records(batch, keep=("key", "value", "timestamp")))
-        write_epoch(recs, out, epoch_id)
 
-    return run
+# -- records ------------------------------------------------------------
 
 
 def topic_tail_outputs(out: str, preview_rows: int = 10) -> Output:
-    """Per batch: decoded key and value with the trace line; preview the pairs."""
+    """Per micro-batch: a preview of its keys and values, then its records are landed."""
 
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        recs = decode_records(canonical_records(batch, keep=("key", "value")))
-        rows = recs.select("topic", "partition", "offset", "key", "value", trace_line().alias("trace"))
+    def preview(batch: DataFrame, epoch_id: int) -> None:
         if preview_rows:
-            console_preview(rows.select("key", "value").limit(preview_rows), preview_rows, f"batch {epoch_id}")
-        write_epoch(rows, out, epoch_id)
+            console_preview(decode_records(batch.select("key", "value").limit(preview_rows)), preview_rows, f"batch {epoch_id}")
 
-    return ordered_outputs(run)
+    return ordered_outputs(preview, land_outputs(out))
 
 
 def head_preview_outputs(n: int = 10, out: str | None = None, batch_seconds: int = 5) -> Output:
@@ -126,169 +105,3 @@ def head_preview_outputs(n: int = 10, out: str | None = None, batch_seconds: int
             top.unpersist()
 
     return run
-
-
-def resume_counts_outputs(out: str, starts: DataFrame) -> Output:
-    """Per batch and partition: records at or after the start offset, and the first one."""
-
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        recs = canonical_records(batch, keep=())
-        joined = recs.join(starts, ["topic", "partition"], "left")
-        keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
-        counts = joined.groupBy("topic", "partition").agg(
-            F.count_if(keep).alias("records_read"), F.min(F.when(keep, F.col("offset"))).alias("first_offset_read")
-        )
-        write_epoch(counts, out, epoch_id)
-
-    return run
-
-
-# -- keyed compaction ----------------------------------------------------------------------
-
-
-class CompactedTable:
-    """A keyed table kept as a base snapshot plus one delta per micro-batch.
-
-    ``deltas/epoch=<id>`` holds a batch's latest row per key (tombstones
-    included), written with dynamic partition overwrite, so re-running a
-    batch replaces its own delta and nothing else. Every ``compact_every``
-    batches the state is folded into a new ``base/v=<epoch>-<tag>`` folder;
-    readers take the newest complete base and the deltas after it and keep,
-    per key, the row greatest in (updated_at, partition, offset). Writes cost
-    one batch, reads one pass over the state; no file is ever rewritten or
-    deleted in place.
-    """
-
-    def __init__(self, spark, root: str, compact_every: int = 100):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    @property
-    def deltas(self) -> str:
-        return f"{self.root}/deltas"
-
-    def _base(self, upto: int | None) -> tuple[int, DataFrame | None]:
-        folder = f"{self.root}/base"
-        best, path = -1, None
-        for d in list_dirs(self.spark, folder):
-            epoch = int(d.split("=", 1)[1].split("-", 1)[0])
-            if (upto is None or epoch <= upto) and epoch > best and path_exists(self.spark, f"{folder}/{d}/_SUCCESS"):
-                best, path = epoch, f"{folder}/{d}"
-        return best, (self.spark.read.parquet(path) if path else None)
-
-    def state(self, upto: int | None = None) -> DataFrame:
-        """Per key, its latest row (tombstones kept) after epoch ``upto`` (default: all)."""
-        since, base = self._base(upto)
-        parts = [] if base is None else [base]
-        if path_exists(self.spark, self.deltas):
-            d = self.spark.read.parquet(self.deltas).where(F.col("epoch") > since)
-            if upto is not None:
-                d = d.where(F.col("epoch") <= upto)
-            parts.append(d.drop("epoch"))
-        if not parts:
-            return self.spark.createDataFrame([], "key string, value string, updated_at timestamp, partition int, offset bigint")
-        both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_rows(both)
-
-    def live(self) -> DataFrame:
-        """Keys whose latest value is not a tombstone."""
-        return self.state().where(F.col("value").isNotNull())
-
-    def merge(self, batch_latest: DataFrame, epoch_id: int) -> None:
-        """Add one batch's latest rows per key; fold a new base every ``compact_every`` batches."""
-        write_epoch(batch_latest, self.deltas, epoch_id)
-        if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
-            path = f"{self.root}/base/v={epoch_id}-{uuid.uuid4().hex[:8]}"
-            self.state(upto=epoch_id).write.mode("errorifexists").parquet(path)
-
-
-def compact_outputs(table: CompactedTable) -> Output:
-    """Merge each batch's latest row per key into ``table``.
-
-    Tombstones are kept as rows, so a late older record cannot resurrect a
-    deleted key, and the merge is idempotent: re-running a batch leaves the
-    table unchanged.
-    """
-
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        latest = latest_per_key(canonical_records(batch, keep=("key", "value", "timestamp")))
-        table.merge(latest, epoch_id)
-
-    return run
-
-
-# -- message reassembly ------------------------------------------------------------------
-
-REASSEMBLED = "message_id long, text string, completed_at timestamp"
-REASSEMBLY_STATE = "chunks string, expected int, emitted boolean, last_at long"
-
-
-def _reassemble_group(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a message's first chunk arrivals until every number is present.
-
-    State holds, per chunk number, the first arrival by ``(sent_at, text)``;
-    once all of ``0 .. expected - 1`` are there the message is emitted once
-    and only a marker stays until the state times out.
-    """
-    (message_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    chunks: dict[str, list] = {}
-    expected, emitted, last_at = 0, False, 0
-    if state.exists:
-        saved, expected, emitted, last_at = state.get
-        chunks = json.loads(saved)
-    for pdf in frames:
-        for no, count, sent, text in zip(pdf["chunk_no"], pdf["chunk_count"], pdf["sent_at"], pdf["chunk"]):
-            expected = max(expected, int(count))
-            at = int(pd.Timestamp(sent).value // 1000)
-            txt = None if text is None or (isinstance(text, float) and pd.isna(text)) else str(text)
-            k = str(int(no))
-            rank = (at, txt is None, txt or "")
-            if k not in chunks or rank < (chunks[k][0], chunks[k][1] is None, chunks[k][1] or ""):
-                chunks[k] = [at, txt]
-            last_at = max(last_at, at)
-    out = []
-    if not emitted and expected > 0 and all(str(i) in chunks for i in range(expected)):
-        parts = [chunks[str(i)] for i in range(expected)]
-        text = "".join(p[1] for p in parts if p[1] is not None)
-        done_at = max(p[0] for p in parts)
-        out.append((message_id, text, pd.Timestamp(done_at * 1000, unit="ns", tz="UTC")))
-        emitted = True
-        chunks = {}
-    state.update((json.dumps(chunks), expected, emitted, last_at))
-    state.setTimeoutTimestamp(max(last_at // 1000, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=["message_id", "text", "completed_at"])
-
-
-def reassemble_stream(chunks: DataFrame, keep_for: str = "24 hours") -> DataFrame:
-    """Complete messages as they complete: ``message_id, text, completed_at``.
-
-    Partial messages wait in state (one group per message, never larger than
-    the message) for ``keep_for`` of event time beyond the watermark.
-    """
-    # Ship the state function by value, so executors need no installed copy
-    # of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    watermarked = chunks.withWatermark("sent_at", keep_for)
-    return watermarked.groupBy("message_id").applyInPandasWithState(
-        _reassemble_group, REASSEMBLED, REASSEMBLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-__all__ = [
-    "CompactedTable",
-    "compact_outputs",
-    "dedup_lines",
-    "head_preview_outputs",
-    "land_lines_outputs",
-    "land_records_outputs",
-    "read_socket_word_counts",
-    "reassemble_stream",
-    "resume_counts_outputs",
-    "socket_word_count_outputs",
-    "topic_tail_outputs",
-]

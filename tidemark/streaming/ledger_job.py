@@ -2,15 +2,17 @@
 
 Consumes a record log in micro-batches. For each batch, in this order:
 
-1. word frequencies of the record values, labelled with the 5-second
-   event-time batch of each record, written idempotently on the epoch id;
+1. its records, landed idempotently on the epoch id; word frequencies per
+   5-second event-time batch are counted over all landed records, each once,
+   whatever was delivered again in a later micro-batch;
 2. the micro-batch's offset range per partition (``batch_id`` is the epoch
    id), committed to the ledger store under ``(run_id, epoch)`` -- one merge
    per micro-batch, written last, so a stored offset never runs ahead of the
-   outputs it covers.
+   records it covers. A batch of older offsets is landed like any other and
+   doesn't move a stored offset back.
 
 The query's checkpoint decides where a restart resumes; the ledger only
-reports progress. A batch that fails after its word counts and before its
+reports progress. A batch that fails after its records and before its
 ledger write is re-run with the same epoch id and the same records, and both
 outputs replace their earlier attempt, so each record is counted once.
 """
@@ -31,7 +33,7 @@ from tidemark.operators.records import canonical_records, with_batch_id
 from tidemark.operators.text import word_count
 from tidemark.sources.ledger import LedgerStore
 from tidemark.sources.storage import shared_root
-from tidemark.streaming.runner import ordered_outputs, run_stream, write_epoch
+from tidemark.streaming.runner import run_stream, write_epoch
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +46,11 @@ class InjectedFailure(RuntimeError):
 class LedgerJob:
     """Configuration and outputs of one run of the ledger job under ``root``.
 
-    ``root`` holds ``word_counts/``, the ledger store (``commits/``,
+    ``root`` holds ``records/``, the ledger store (``commits/``,
     ``snapshots/``), ``rejects/`` and ``checkpoint/``. ``fail_before_ledger``
-    (epoch -> bool) makes a batch fail after its word counts and before its
+    (epoch -> bool) makes a batch fail after its records and before its
     ledger write, ``fail_after_ledger`` after the ledger write but before the
-    batch is marked done, to exercise recovery. Every ``compact_every``
-    micro-batches the commit history is folded into a compaction, so reading
-    the ledger never opens more than that many commit folders.
+    batch is marked done, to exercise recovery.
     """
 
     spark: SparkSession
@@ -62,7 +62,6 @@ class LedgerJob:
     batch_seconds: int = 5
     fail_before_ledger: Callable[[int], bool] | None = None
     fail_after_ledger: Callable[[int], bool] | None = None
-    compact_every: int = 1000
     checkpoint: str | None = None
     store: LedgerStore = field(init=False)
     _pos: dict[tuple[str, int], int] | None = field(init=False, default=None)
@@ -75,8 +74,8 @@ class LedgerJob:
         self.checkpoint = self.checkpoint or f"{self.root}/checkpoint"
 
     @property
-    def word_counts_path(self) -> str:
-        return f"{self.root}/word_counts"
+    def records_path(self) -> str:
+        return f"{self.root}/records"
 
     def report_rejects(self) -> int:
         """Write stored offsets that fail to parse to a new folder under
@@ -107,79 +106,46 @@ class LedgerJob:
             self._pos, self._pos_epoch = pos, epoch_id
         return self._pos
 
-    def _advance(self, ranges: DataFrame, epoch_id: int) -> None:
-        """Fold one committed epoch's ranges (one row per partition) into the positions."""
+    def _commit(self, recs: DataFrame, epoch_id: int) -> None:
+        """Store the epoch's range per partition; an until offset never falls below an earlier epoch's."""
         pos = dict(self._positions(epoch_id))
-        for r in ranges.select(*PARTITION_KEY, "until_offset").collect():
-            key = (r.topic, r.partition)
-            pos[key] = max(pos.get(key, r.until_offset), r.until_offset)
+        ranges = offset_ranges(recs.withColumn("batch_id", F.lit(epoch_id).cast("bigint")))
+        if pos:
+            known = self.spark.createDataFrame([(*k, u) for k, u in pos.items()], "topic string, partition int, _before bigint")
+            ranges = ranges.join(known, PARTITION_KEY, "left")
+            ranges = ranges.withColumn("until_offset", F.greatest("until_offset", "_before")).drop("_before")
+        ranges.persist()
+        try:
+            self.store.commit(ranges, self.run_id)
+            pos |= {(r.topic, r.partition): r.until_offset for r in ranges.collect()}
+        finally:
+            ranges.unpersist()
         self._pos, self._pos_epoch = pos, epoch_id + 1
 
-    def _new_records(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        """The batch's records, canonical, minus re-deliveries of offsets this run
-        already committed in earlier epochs."""
-        recs = canonical_records(batch, keep=("value", "timestamp"))
-        known = self._positions(epoch_id)
-        if known:
-            rows = [(t, p, u) for (t, p), u in known.items()]
-            pos = self.spark.createDataFrame(rows, "topic string, partition int, _position bigint")
-            recs = recs.join(pos, PARTITION_KEY, "left").where(
-                F.col("_position").isNull() | (F.col("offset") >= F.col("_position"))
-            ).drop("_position")
-        return with_batch_id(recs, self.batch_seconds)
-
     def process(self) -> Callable[[DataFrame, int], None]:
-        state: dict[int, DataFrame] = {}
-
-        def records_of(batch: DataFrame, epoch_id: int) -> DataFrame:
-            if epoch_id not in state:
-                for df in state.values():
-                    df.unpersist()
-                state.clear()
-                state[epoch_id] = self._new_records(batch, epoch_id).persist()
-            return state[epoch_id]
-
-        def counts(batch: DataFrame, epoch_id: int) -> None:
-            recs = records_of(batch, epoch_id).withColumn("value", decode_utf8("value"))
-            write_epoch(word_count(recs, "value", by=["batch_id"]), self.word_counts_path, epoch_id)
-
-        def gate(batch: DataFrame, epoch_id: int) -> None:
-            if self.fail_before_ledger is not None and self.fail_before_ledger(epoch_id):
-                for df in state.values():
-                    df.unpersist()
-                state.clear()
-                raise InjectedFailure(f"batch {epoch_id} stopped before its ledger write")
-
-        def ledger(batch: DataFrame, epoch_id: int) -> None:
+        def run(batch: DataFrame, epoch_id: int) -> None:
+            recs = canonical_records(batch, keep=("key", "value", "timestamp")).persist()
             try:
-                recs = records_of(batch, epoch_id).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
-                ranges = offset_ranges(recs).persist()
-                try:
-                    self.store.commit(ranges.withColumn("epoch", F.col("batch_id")), self.run_id)
-                    self._advance(ranges, epoch_id)
-                    if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
-                        self.store.compact()
-                finally:
-                    ranges.unpersist()
+                write_epoch(recs, self.records_path, epoch_id)
+                if self.fail_before_ledger is not None and self.fail_before_ledger(epoch_id):
+                    raise InjectedFailure(f"batch {epoch_id} stopped before its ledger write")
+                self._commit(recs, epoch_id)
+                if self.fail_after_ledger is not None and self.fail_after_ledger(epoch_id):
+                    raise InjectedFailure(f"batch {epoch_id} stopped after its ledger write")
             finally:
-                for df in state.values():
-                    df.unpersist()
-                state.clear()
-
-        def after(batch: DataFrame, epoch_id: int) -> None:
-            if self.fail_after_ledger is not None and self.fail_after_ledger(epoch_id):
-                raise InjectedFailure(f"batch {epoch_id} stopped after its ledger write")
+                recs.unpersist()
 
-        return ordered_outputs(counts, gate, ledger, after)
+        return run
 
     def run(self, stream: DataFrame, available_now: bool = True) -> None:
         """Run (or resume) the job on ``stream`` until it is consumed."""
         run_stream(stream, self.process(), self.checkpoint, interval=self.interval, available_now=available_now)
 
     def word_counts(self) -> DataFrame:
-        """``batch_id, word, n`` over all finished epochs."""
-        wc = self.spark.read.parquet(self.word_counts_path)
-        return wc.groupBy("batch_id", "word").agg(F.sum("n").cast("bigint").alias("n"))
+        """``batch_id, word, n`` over all landed records, each counted once."""
+        recs = canonical_records(self.spark.read.parquet(self.records_path).drop("epoch"), keep=("value", "timestamp"))
+        values = with_batch_id(recs, self.batch_seconds).withColumn("value", decode_utf8("value"))
+        return word_count(values, "value", by=["batch_id"])
 
     def final_ledger(self) -> DataFrame:
         """The ledger after this run's commits, published as a new snapshot."""
