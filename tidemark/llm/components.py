@@ -24,7 +24,9 @@ def _through_smaller(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node reachable, for each node of ``links`` (``a``, ``b``).
+    """``node`` and ``component``, the least node reachable through ``links`` (``a``, ``b``).
+
+    A component's least node itself and nodes without links have no row.
 
     Both steps only ever point nodes at smaller ones of the same component, and
     every round is written out, so a lost executor costs one round at most. The
