@@ -22,6 +22,8 @@ from tidemark.sources.tables import read_table
 SPACE = b" \t\n\x0b\x0c\r"
 #: Filter bits for each line; two bits are set for a line.
 BITS_PER_LINE = 16
+#: Tasks over which the documents with one line are spread.
+PARTS = 32
 
 
 def _digests(text: bytes) -> list[bytes | None]:
@@ -87,8 +89,12 @@ def repeated_lines(docs: DataFrame, min_docs: int) -> DataFrame:
         .where(F.col("n") >= min_docs)
     )
     first = F.col("at").eqNullSafe(F.struct("doc_id", "text_key"))
+    # A line that very many documents share is joined in parts.
+    repeated = repeated.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
     return (
-        suspected.join(repeated, "line")
+        suspected.withColumn("part", part)
+        .join(repeated, ["line", "part"])
         .groupBy(F.xxhash64("doc_id").alias("id_key"), "text_key")
         .agg(F.collect_set(F.struct("line", first.alias("first"))).alias("lines"))
     )
