@@ -167,7 +167,9 @@ def _suspects(window: int, bits: int, twice):
         r, s = row[known][again], start[known][again]
         begin = np.flatnonzero(np.append(True, (r[1:] != r[:-1]) | (s[1:] != s[:-1] + 1))) if len(r) else np.zeros(0, int)
         runs = np.diff(np.append(begin, len(r)))
-        yield from _window_rows(ids, keys, full[~known], check[~known], row[~known], start[~known], 0)
+        # In order of documents, equal ids stand together and the shuffle compresses them.
+        left = np.flatnonzero(~known)[np.argsort(when[~known])]
+        yield from _window_rows(ids, keys, full[left], check[left], row[left], start[left], 0)
         yield from _window_rows(ids, keys, _mix(when[known][again][begin].astype(np.uint64)), r[begin] * 0, r[begin], s[begin], runs)
 
     return run
