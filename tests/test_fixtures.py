@@ -167,27 +167,24 @@ def test_keyed_and_ordered(spark):
     assert {r.g: r.t for r in ordered_concat(frags, ["g"], "t", ["pos"]).collect()} == {1: "xy z", 2: ""}
     assert count_rows(spark.createDataFrame([], "x int")).first().n == 0
     sizes = spark.createDataFrame([(b, i) for b, n in [(1, 10), (2, 11), (3, 3)] for i in range(n)], "b int, i int")
-    for buckets in (0, 4):
-        top = top_k_per_group(sizes, ["b"], [F.col("i").asc()], 10, salt_by=["i"], salt_buckets=buckets)
-        counts = {r.b: r["count"] for r in top.groupBy("b").count().collect()}
-        assert counts == {1: 10, 2: 10, 3: 3}
-        assert sorted(r.i for r in top.where("b = 2").collect()) == list(range(10))
+    top = top_k_per_group(sizes, ["b"], [F.col("i").asc()], 10)
+    assert {r.b: r["count"] for r in top.groupBy("b").count().collect()} == {1: 10, 2: 10, 3: 3}
+    assert sorted(r.i for r in top.where("b = 2").collect()) == list(range(10))
 
 
-def test_needle_automaton_matches_expressions(spark, sf001):
+def test_many_needles_count_like_plain_python(spark, sf0001):
     from tidemark.operators.text import file_lines
     from tidemark.sources.tables import read_table
 
-    lines = file_lines(read_table(spark, sf001, "text_files")).withColumn("g", F.col("file_id") % 3)
-    words = [r.word for r in word_count(lines, "line").orderBy(F.col("n").desc(), "word").limit(60).collect()]
-    needles = [(i, w) for i, w in enumerate(words)] + [(100, ""), (101, "é"), (102, "é"), (103, "no such needle"), (104, "a b")]
-    for by in ([], ["g"]):
-        fast = count_needles_by(lines, "line", needles, by=by, method="expressions")
-        auto = count_needles_by(lines, "line", needles, by=by, method="automaton")
-        assert sorted(tuple(r) for r in fast.collect()) == sorted(tuple(r) for r in auto.collect())
+    lines = file_lines(read_table(spark, sf0001, "text_files")).withColumn("g", (F.col("file_id") % 3).cast("string"))
+    rows = [(r.g, r.line) for r in lines.select("g", "line").collect()]
+    words = sorted({w for _, line in rows for w in line.split()})[:300]
+    needles = list(enumerate([*words, "", "no such needle", "a b"]))
+    want = {(g, i): sum(needle in line for h, line in rows if h == g) for g in {g for g, _ in rows} for i, needle in needles}
+    assert {(r.g, r.needle_id): r.lines for r in count_needles_by(lines, "line", needles, by=["g"]).collect()} == want
 
 
-def test_heavy_hitter_summary_bounds(spark):
+def test_heavy_hitters(spark):
     import random
     from collections import Counter
 
@@ -200,9 +197,5 @@ def test_heavy_hitter_summary_bounds(spark):
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
     exact = Counter(words)
     total = len(words)
-    k = 50
-    got = {r.word: r.est_n for r in heavy_hitters(df, "word", share=0.1, counters=k).collect()}
-    assert {w for w, n in exact.items() if n >= 0.1 * total} <= got.keys()
-    for w, est in got.items():
-        assert exact[w] - total / k <= est <= exact[w]
-        assert exact[w] >= 0.05 * total
+    got = {r.word: (r.est_n, r.share) for r in heavy_hitters(df, "word", share=0.03).collect()}
+    assert got == {w: (n, n / total) for w, n in exact.items() if n >= 0.03 * total}

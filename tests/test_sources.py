@@ -135,3 +135,12 @@ def test_merge_statement_carries_no_values():
     assert sql.startswith("MERGE INTO kafka_offsets t USING kafka_offsets_stage_7 s")
     assert '"partition"' in sql and '"offset"' in sql
     assert not re.search(r"'|\b\d+\b", sql.replace("_7", ""))
+
+
+def test_stored_copy_keeps_text_that_looks_like_numbers(spark, tmp_dir):
+    from tidemark.sources.sinks import materialize
+
+    df = spark.createDataFrame([("007", 1), ("12", 2)], "topic string, n int")
+    back = materialize(df, f"{tmp_dir}/copy", partition_by=["topic"])
+    assert back.schema == df.schema
+    assert sorted(tuple(r) for r in back.collect()) == [("007", 1), ("12", 2)]

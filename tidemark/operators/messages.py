@@ -25,10 +25,9 @@ def first_chunks(chunks: DataFrame) -> DataFrame:
 
 def reassemble(chunks: DataFrame) -> DataFrame:
     """Per message: distinct chunk numbers present and their texts joined in order."""
-    firsts = first_chunks(chunks)
-    joined = ordered_concat(firsts, ["message_id"], "chunk", ["chunk_no"], name="text")
-    counts = firsts.groupBy("message_id").agg(F.count(F.lit(1)).alias("chunks"))
-    return counts.join(joined, "message_id").select("message_id", "chunks", "text")
+    ordered = F.array_sort(F.collect_list(F.struct("chunk_no", "chunk")))
+    per = first_chunks(chunks).groupBy("message_id").agg(F.count(F.lit(1)).alias("chunks"), ordered.alias("_parts"))
+    return per.select("message_id", "chunks", F.array_join("_parts.chunk", "").alias("text"))
 
 
 def completeness(chunks: DataFrame) -> DataFrame:

@@ -297,8 +297,9 @@ def log_end_as_of(records: DataFrame, probes: DataFrame, at: str, name: str = "l
     An as-of join without a range join: records are reduced to the largest
     offset per partition and minute, forward-filled over a dense minute grid
     (its size follows the time span, not the data), and each probe takes the
-    filled value of the minute before its own by equi-join; only records of
-    the probe's own minute are compared with the probe time.
+    filled value of the minute before its own by equi-join. Within a minute,
+    records and probes are put in order together and a running maximum gives
+    each probe its value.
     """
     minute = F.date_trunc("minute", F.col("timestamp"))
     per_min = records.groupBy(*PARTITION_KEY, minute.alias("_m")).agg(F.max("offset").alias("_max"))
@@ -314,15 +315,10 @@ def log_end_as_of(records: DataFrame, probes: DataFrame, at: str, name: str = "l
     last = filled.join(hi, PARTITION_KEY).where(F.col("_pm") == F.col("_hi_m") + F.expr("INTERVAL 1 MINUTE"))
     last = last.select(*PARTITION_KEY, F.col("_before").alias("_after_all"), "_pm")
     p = probes.withColumn("_pm", F.date_trunc("minute", F.col(at)))
-    same = records.select(*PARTITION_KEY, "offset", "timestamp", minute.alias("_pm"))
-    inside = (
-        p.select(*PARTITION_KEY, "_pm", at)
-        .distinct()
-        .join(same, [*PARTITION_KEY, "_pm"])
-        .where(F.col("timestamp") <= F.col(at))
-        .groupBy(*PARTITION_KEY, "_pm", at)
-        .agg(F.max("offset").alias("_inside"))
-    )
+    same = records.select(*PARTITION_KEY, minute.alias("_pm"), F.col("timestamp").alias(at), "offset", F.lit(False).alias("_probe"))
+    asked = p.select(*PARTITION_KEY, "_pm", at).distinct().select("*", F.lit(None).cast("bigint").alias("offset"), F.lit(True).alias("_probe"))
+    so_far = Window.partitionBy(*PARTITION_KEY, "_pm").orderBy(at, "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = same.unionByName(asked).withColumn("_inside", F.max("offset").over(so_far)).where("_probe").drop("offset", "_probe")
     out = p.join(filled, [*PARTITION_KEY, "_pm"], "left").join(inside, [*PARTITION_KEY, "_pm", at], "left")
     out = out.join(last.select(*PARTITION_KEY, F.col("_pm").alias("_end_m"), "_after_all"), PARTITION_KEY, "left")
     beyond = F.when(F.col("_pm") > F.col("_end_m"), F.col("_after_all"))

@@ -6,13 +6,10 @@ task, ships only that, and merges after the shuffle.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Theta sketches with 2^14 nominal entries: exact below 16,384 distinct
 # values, about 0.8% relative standard error above.
@@ -39,67 +36,15 @@ def quantiles(col: str | Column, probs: Sequence[float], accuracy: int = QUANTIL
     return F.percentile_approx(col, list(probs), accuracy)
 
 
-# Counters kept per task by the heavy-hitter summary; the count of any value
-# is under-estimated by at most total / HEAVY_COUNTERS.
-HEAVY_COUNTERS = 2000
-
-
-def _reduce_counters(counts, k: int):
-    """Misra-Gries reduction: subtract the (k+1)-th largest count from all
-    counters and keep the positive ones (at most ``k``)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summarize(col: str, k: int):
-    """A ``mapInPandas`` function: one Misra-Gries summary per task.
-
-    Counts are exact per Arrow batch (vectorised ``value_counts``), folded
-    into at most ``4 k`` counters between batches and ``k`` at the end; one
-    extra row with a null value carries the task's number of rows.
-    """
-
-    def run(frames):
-        import pandas as pd
-
-        counts = None
-        total = 0
-        for pdf in frames:
-            total += len(pdf)
-            vc = pdf[col].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _reduce_counters(counts, k)
-        out = pd.DataFrame({col: pd.Series([None], dtype=object), "n": [total]})
-        if counts is not None and len(counts):
-            counts = _reduce_counters(counts, k)
-            out = pd.concat([out, pd.DataFrame({col: counts.index.astype(object), "n": counts.values.astype("int64")})])
-        yield out
-
-    return run
-
-
-def heavy_hitters(tokens: DataFrame, col: str = "word", share: float = 0.01, counters: int = HEAVY_COUNTERS) -> DataFrame:
+def heavy_hitters(tokens: DataFrame, col: str = "word", share: float = 0.01) -> DataFrame:
     """Values holding at least ``share`` of all rows: ``value, est_n, share``.
 
-    Each task keeps a Misra-Gries summary of ``counters`` counters and ships
-    only that, so the shuffle is ``counters`` rows per task whatever the
-    number of distinct values. Summaries add up (they are mergeable): a
-    value's estimate is never above its count and at most ``total /
-    counters`` below it. Values are reported from an estimate of ``0.75 *
-    share`` of the total: with ``counters >= 4 / share`` every value at or
-    above ``share`` appears and none below ``share / 2`` does.
+    Counts are exact. Every task counts its own rows first, so a frequent value
+    costs one row per task; the total is summed from the same counts.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    schema = T.StructType([tokens.schema[col], T.StructField("n", T.LongType())])
-    summaries = tokens.select(col).mapInPandas(_summarize(col, counters), schema)
-    merged = summaries.groupBy(col).agg(F.sum("n").cast("double").alias("est_n"))
-    total = merged.where(F.col(col).isNull()).agg(F.sum("est_n")).scalar()
-    found = merged.where(F.col(col).isNotNull() & (F.col("est_n") >= F.lit(0.75 * share) * total))
-    return found.select(col, "est_n", (F.col("est_n") / total).alias("share"))
+    counts = tokens.groupBy(col).agg(F.count(F.lit(1)).cast("double").alias("est_n"))
+    total = counts.agg(F.sum("est_n")).scalar()
+    return counts.where(F.col("est_n") >= F.lit(share) * total).select(col, "est_n", (F.col("est_n") / total).alias("share"))
 
 
 def frequencies_with_totals(tokens: DataFrame, by: Sequence[str], col: str = "word") -> DataFrame:

@@ -24,20 +24,6 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         df.unpersist()
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cores).
-
-    A table stored as one large file arrives as one scan task; a row-expanding
-    step after it (splitting files into lines, lines into words) would then
-    run single-threaded. Inputs already split finer are returned unchanged,
-    so at cluster scale this adds no shuffle.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
     """Global row count as a one-row table; 0 on empty input."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -75,41 +61,20 @@ def ordered_concat(df: DataFrame, keys: Sequence[str], col: str, order_by: Seque
     return df.groupBy(*keys).agg(F.coalesce(joined, F.lit("")).alias(name))
 
 
-def head_per_batch(
-    df: DataFrame, order_by: Sequence[str], n: int = 10, batch: str = "batch_id", salt_buckets: int = 16
-) -> DataFrame:
+def head_per_batch(df: DataFrame, order_by: Sequence[str], n: int = 10, batch: str = "batch_id") -> DataFrame:
     """The first ``n`` rows of each batch in ``order_by`` order, ranked from 1.
 
-    ``order_by`` must identify a row within a batch. Ranked within hash
-    buckets first, so a batch of any size is never ordered whole in one task.
+    ``order_by`` must identify a row within a batch.
     """
-    order = [F.col(c).asc() for c in order_by]
-    return top_k_per_group(df, [batch], order, n, salt_by=list(order_by), salt_buckets=salt_buckets)
-
-
-def top_k_per_group(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    k: int,
-    rank: str = "rank",
-    salt_by: Sequence[str] | None = None,
-    salt_buckets: int = 0,
-) -> DataFrame:
+    return top_k_per_group(df, [batch], [F.col(c).asc() for c in order_by], n)
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1.
 
     ``order`` must be a total order within a group so the result is exact.
-    With ``salt_by`` and ``salt_buckets`` the rows of a group are first spread
-    over buckets by a hash of ``salt_by``; each bucket keeps its own top ``k``
-    and only those candidates meet in the final ranking. A group of any size
-    then never lands whole in one task, and the answer is unchanged since the
-    overall top ``k`` is within the union of the buckets' top ``k``.
+    Spark cuts every task to each group's first ``k`` rows before the shuffle,
+    so a group of any size never lands whole in one task.
     """
-    src = df
-    if salt_by and salt_buckets > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets))
-        src = src.withColumn("_salt", salt)
-        w0 = Window.partitionBy(*group, "_salt").orderBy(*order)
-        src = src.withColumn("_r0", F.row_number().over(w0)).where(F.col("_r0") <= k).drop("_r0", "_salt")
     w = Window.partitionBy(*group).orderBy(*order)
-    return src.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.text import contains_literal, decode_utf8, split_lines, split_words, strip_bom
 from tidemark.operators.tables import sum_by_key
 
-# Needles folded into one aggregate of generated code; longer lists are
-# matched by an automaton instead.
-NEEDLES_PER_SCAN = 256
-
-
 def file_lines(files: DataFrame, content: str = "content", first_line_no: int = 0, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """One row per line of each file row: ``*keep, line_no, line``.
 
@@ -68,19 +60,12 @@ def filter_contains(df: DataFrame, col: str, needle: str) -> DataFrame:
     return df.where(contains_literal(col, needle))
 
 
-def _needle_chunks(needles: Sequence[tuple[int, str]]) -> list[list[tuple[int, str]]]:
-    return [list(needles[i : i + NEEDLES_PER_SCAN]) for i in range(0, len(needles), NEEDLES_PER_SCAN)] or [[]]
-
-
-def needle_list(needles: DataFrame, limit: int = 100_000) -> list[tuple[int, str]]:
+def needle_list(needles: DataFrame) -> list[tuple[int, str]]:
     """The needle table as ``(needle_id, needle)`` pairs.
 
-    A needle list is a parameter of the query, so it is brought to the driver
-    to build the plan; its size is checked first.
+    A needle list is a parameter of the query, short and independent of the
+    data, so it is brought to the driver to build the plan.
     """
-    n = needles.count()
-    if n > limit:
-        raise ValueError(f"{n} needles exceed the limit of {limit} for one plan")
     return [(r["needle_id"], r["needle"]) for r in needles.select("needle_id", "needle").collect()]
 
 
@@ -90,7 +75,6 @@ def count_needles_by(
     needles: Sequence[tuple[int, str]],
     by: Sequence[str] = (),
     name: str = "lines",
-    method: str = "auto",
     keep_zeros: bool = True,
 ) -> DataFrame:
     """Per group and needle, the rows whose ``col`` contains the needle.
@@ -99,103 +83,28 @@ def count_needles_by(
     counts once per needle, however often it matches; the empty needle
     matches every non-null row.
 
-    Up to ``NEEDLES_PER_SCAN`` needles (``method="expressions"``) are one
-    aggregate over one scan: every needle is a ``count_if(contains)`` in the
-    same generated code, then the wide row is unpivoted. Longer lists
-    (``method="automaton"``) are matched in one scan by an Aho-Corasick
-    automaton per task, which costs one pass over each row whatever the
-    number of needles. With ``keep_zeros=False`` pairs that match nothing are
+    All needles are one aggregate over one scan: each is a
+    ``count_if(contains)``, and the wide row is unpivoted. With ``keep_zeros=False`` pairs that match nothing are
     dropped before they are ever expanded into rows.
     """
     needles = list(needles)
-    if method == "automaton" or (method == "auto" and len(needles) > NEEDLES_PER_SCAN):
-        out = _count_needles_automaton(df, col, needles, by, name)
-        return out if keep_zeros else out.where(F.col(name) > 0)
-    parts: list[DataFrame] = []
-    for chunk in _needle_chunks(list(needles)):
-        if not chunk:
-            continue
-        aggs = [
-            F.count_if(F.coalesce(contains_literal(col, needle), F.lit(False))).alias(f"n{i}")
-            for i, (_, needle) in enumerate(chunk)
-        ]
-        wide = df.groupBy(*by).agg(*aggs)
-        listed = F.array(
-            *[
-                F.struct(
-                    F.lit(nid).cast("int").alias("needle_id"),
-                    F.lit(needle).cast("string").alias("needle"),
-                    F.col(f"n{i}").alias(name),
-                )
-                for i, (nid, needle) in enumerate(chunk)
-            ]
-        )
-        if not keep_zeros:
-            listed = F.filter(listed, lambda s: s[name] > 0)
-        pairs = F.explode(listed).alias("_p")
-        parts.append(wide.select(*by, pairs).select(*by, "_p.needle_id", "_p.needle", f"_p.{name}"))
-    if not parts:
+    if not needles:
         schema = ", ".join([f"`{b}` string" for b in by] + ["needle_id int", "needle string", f"{name} bigint"])
         return df.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = [F.count_if(F.coalesce(contains_literal(col, needle), F.lit(False))).alias(f"n{i}") for i, (_, needle) in enumerate(needles)]
+    listed = F.array(
+        *[
+            F.struct(F.lit(nid).cast("int").alias("needle_id"), F.lit(needle).cast("string").alias("needle"), F.col(f"n{i}").alias(name))
+            for i, (nid, needle) in enumerate(needles)
+        ]
+    )
+    if not keep_zeros:
+        listed = F.filter(listed, lambda s: s[name] > 0)
+    wide = df.groupBy(*by).agg(*found)
+    return wide.select(*by, F.explode(listed).alias("_p")).select(*by, "_p.needle_id", "_p.needle", f"_p.{name}")
 
 
 def lines_containing(col: str, letters: Sequence[str]) -> list[Column]:
     """``count_if(contains)`` aggregates ``lines_with_<letter>``, one per letter,
     to put in a single ``agg`` so one scan counts them all."""
     return [F.count_if(F.coalesce(contains_literal(col, x), F.lit(False))).alias(f"lines_with_{x}") for x in letters]
-
-
-def _needle_matches(needles: list[tuple[int, str]], col: str, by: list[str]):
-    """A ``mapInPandas`` function emitting ``*by, needle_id`` once per row and
-    matching needle."""
-
-    def run(frames):
-        import ahocorasick
-        import pandas as pd
-
-        automaton = ahocorasick.Automaton()
-        ids_of: dict[str, list[int]] = {}
-        for nid, needle in needles:
-            if needle:
-                ids_of.setdefault(needle, []).append(nid)
-        for needle, ids in ids_of.items():
-            automaton.add_word(needle, ids)
-        if ids_of:
-            automaton.make_automaton()
-        empty = [nid for nid, needle in needles if needle == ""]
-        for pdf in frames:
-            keys = {b: [] for b in by}
-            found: list[int] = []
-            for i, text in enumerate(pdf[col]):
-                if text is None or (isinstance(text, float) and pd.isna(text)):
-                    continue
-                hit = set(empty)
-                if ids_of:
-                    for _, ids in automaton.iter(text):
-                        hit.update(ids)
-                for nid in hit:
-                    found.append(nid)
-                    for b in by:
-                        keys[b].append(pdf[b].iat[i])
-            yield pd.DataFrame({**keys, "needle_id": pd.Series(found, dtype="int32")})
-
-    return run
-
-
-def _count_needles_automaton(df: DataFrame, col: str, needles: list[tuple[int, str]], by: Sequence[str], name: str) -> DataFrame:
-    by = list(by)
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    schema = T.StructType([df.schema[b] for b in by] + [T.StructField("needle_id", T.IntegerType())])
-    matches = df.select(*by, col).mapInPandas(_needle_matches(needles, col, by), schema)
-    counts = matches.groupBy(*by, "needle_id").agg(F.count(F.lit(1)).alias("_n"))
-    listed = F.explode(
-        F.array(*[F.struct(F.lit(nid).cast("int").alias("needle_id"), F.lit(needle).cast("string").alias("needle")) for nid, needle in needles])
-    ).alias("_p")
-    groups = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
-    every = groups.select(*by, listed).select(*by, "_p.needle_id", "_p.needle")
-    out = every.join(counts, [*by, "needle_id"], "left")
-    return out.select(*by, "needle_id", "needle", F.coalesce("_n", F.lit(0)).cast("bigint").alias(name))

@@ -119,21 +119,6 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.lag_against(coords, stored, "stored_offset", "pending")
 
 
-def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per log partition: where a consumer resuming from the ledger starts and reads."""
-    stored = ops.stored_offsets(_ledger(spark, tables_dir)).select(*KEY, F.col("offset").alias("start_offset"))
-    coords = record_coordinates(_raw(spark, tables_dir))
-    parts = coords.select(*KEY).distinct()
-    counts = ops.offsets_at_or_after(coords, stored, "start_offset", "records_read")
-    return (
-        parts.join(stored, KEY, "left")
-        .join(counts, KEY)
-        .select(*KEY, "start_offset", "records_read", F.col("_first_records_read").alias("first_offset_read"))
-    )
-
-
-# -- commit history -----------------------------------------------------------------
-
 
 def upsert_offsets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored ledger with all committed ranges applied, last write wins.
@@ -209,8 +194,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_partitions(spark: SparkSession, tables_dir: str, limit: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Log partitions whose latest commit is older than ``limit`` before their last record."""
-    recs = canonical_records(_raw(spark, tables_dir), keep=("timestamp",))
-    last_rec = recs.groupBy(*KEY).agg(F.max("timestamp").alias("last_record_ts"))
+    last_rec = _raw(spark, tables_dir).groupBy(*KEY).agg(F.max("timestamp").alias("last_record_ts"))
     last_commit = _commits(spark, tables_dir).groupBy(*KEY).agg(F.max("committed_at").alias("last_commit_ts"))
     joined = last_rec.join(last_commit, KEY, "left")
     behind_us = F.unix_micros("last_record_ts") - F.unix_micros("last_commit_ts")

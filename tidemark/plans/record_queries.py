@@ -298,14 +298,12 @@ def last_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_value_per_key(keyed, ["batch_id", "key"], "value", ["partition", "offset", "topic"])
 
 
-def head_per_batch(spark: SparkSession, tables_dir: str, n: int = 10, salt_buckets: int = 16) -> DataFrame:
+def head_per_batch(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` records of each batch in topic, partition, offset order.
 
-    Ranked per salted bucket first, so a batch of any size is never ordered
-    whole in one task.
+    Only the rows that stay are decoded.
     """
-    recs = decode(with_batch_id(_records(spark, tables_dir)))
-    top = head_rows(recs, COORDINATE, n, salt_buckets=salt_buckets)
+    top = decode(head_rows(with_batch_id(_records(spark, tables_dir)), COORDINATE, n))
     return top.select("batch_id", F.col("rank").cast("int"), *COORDINATE, "key", "value")
 
 

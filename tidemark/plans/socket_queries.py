@@ -46,11 +46,11 @@ def batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(_batched(spark, tables_dir), "line", by=BATCH)
 
 
-def top_words_per_batch(spark: SparkSession, tables_dir: str, k: int = 10, salt_buckets: int = 8) -> DataFrame:
+def top_words_per_batch(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of each batch, ties by word."""
     counts = batch_word_counts(spark, tables_dir)
     order = [F.col("n").desc(), F.col("word").asc()]
-    top = top_k_per_group(counts, BATCH, order, k, salt_by=["word"], salt_buckets=salt_buckets)
+    top = top_k_per_group(counts, BATCH, order, k)
     return top.select(*BATCH, F.col("rank").cast("int"), "word", "n")
 
 
