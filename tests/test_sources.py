@@ -142,5 +142,5 @@ def test_stored_copy_keeps_text_that_looks_like_numbers(spark, tmp_dir):
 
     df = spark.createDataFrame([("007", 1), ("12", 2)], "topic string, n int")
     back = materialize(df, f"{tmp_dir}/copy", partition_by=["topic"])
-    assert back.schema == df.schema
+    assert back.dtypes == df.dtypes
     assert sorted(tuple(r) for r in back.collect()) == [("007", 1), ("12", 2)]

@@ -29,7 +29,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     keep their types, also those that name folders.
     """
     write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def write_lines(df: DataFrame, path: str, template: str, *cols: str, mode: str = "errorifexists") -> None:
