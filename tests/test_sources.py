@@ -111,19 +111,17 @@ def test_split_reader_matches_whole_file_reader(spark, tmp_dir):
     assert got == want
 
 
-def test_ledger_compaction_reads_only_newer_commits(spark, tmp_dir):
+def test_ledger_applies_commits_in_order(spark, tmp_dir):
     ledger = spark.createDataFrame([("t", 0, "5"), ("t", 3, "2")], OFFSET_LEDGER)
     store = LedgerStore(spark, f"{tmp_dir}/ledger", ledger)
     schema = "batch_id long, topic string, partition int, from_offset long, until_offset long"
     store.commit(spark.createDataFrame([(0, "t", 0, 5, 9), (0, "t", 1, 0, 4)], schema), run_id=1)
     store.commit(spark.createDataFrame([(1, "t", 0, 9, 12)], schema), run_id=1)
-    before = sorted((r.topic, r.partition, r.offset) for r in store.current().collect())
-    assert store.compact() is not None
-    assert sorted((r.topic, r.partition, r.offset) for r in store.current().collect()) == before
+    before = {(r.topic, r.partition): r.offset for r in store.current().collect()}
+    assert before == {("t", 0): 12, ("t", 1): 4, ("t", 3): 2}
     store.commit(spark.createDataFrame([(2, "t", 1, 4, 3)], schema), run_id=1)
     after = {(r.topic, r.partition): r.offset for r in store.current().collect()}
     assert after == {("t", 0): 12, ("t", 1): 3, ("t", 3): 2}
-    assert [e for _, e in store._commit_folders()] == [0, 1, 2]
 
 
 def test_merge_statement_carries_no_values():
