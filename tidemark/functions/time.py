@@ -45,3 +45,14 @@ def timestamp_literal(t: dt.datetime | str) -> Column:
     if isinstance(t, str):
         t = dt.datetime.fromisoformat(t.replace("Z", "+00:00"))
     return F.timestamp_micros(F.lit(_micros(t)))
+
+
+# The producer's own UTC time at the head of an event, then a space.
+PRODUCER_TIME = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z) "
+PRODUCER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
+
+
+def producer_time(value: Column | str) -> Column:
+    """The time an event's text starts with, null if it starts with none or an impossible one."""
+    head = F.regexp_extract(value, PRODUCER_TIME, 1)
+    return F.when(head != "", F.try_to_timestamp(head, F.lit(PRODUCER_TIME_FORMAT)))

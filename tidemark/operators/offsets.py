@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.offsets import offset_error, parse_offset
 from tidemark.functions.text import format_line
+from tidemark.operators.sequences import with_nearest
 
 PARTITION_KEY = ["topic", "partition"]
 COMMIT_KEY = ["run_id", "batch_id", "topic", "partition"]
@@ -255,6 +256,45 @@ def coverage(commits: DataFrame) -> DataFrame:
     )
 
 
+def deliveries(appended: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each record with the commits that cover its offset: ``covered``, ``recommitted``, ``first_commit``.
+
+    ``appended`` has ``topic, partition, offset`` and any other columns. ``recommitted``
+    tells whether two or more runs cover the record, ``first_commit`` is the
+    earliest ``committed_at`` of them.
+
+    The ends of all commits cut a partition's offsets into stretches that are
+    covered alike. Commits are matched to stretches by number, and a record takes
+    the stretch that starts nearest before it, so no range join is needed.
+    """
+    dc = commits.where("from_offset < until_offset").select(*PARTITION_KEY, "run_id", "from_offset", "until_offset", "committed_at").distinct()
+    cuts = dc.select(*PARTITION_KEY, F.explode(F.array("from_offset", "until_offset")).alias("offset")).distinct()
+    numbered = cuts.withColumn("_no", F.row_number().over(Window.partitionBy(*PARTITION_KEY).orderBy("offset")))
+
+    def number_of(column: str, name: str) -> DataFrame:
+        return numbered.select(*PARTITION_KEY, F.col("offset").alias(column), F.col("_no").alias(name))
+
+    spans = dc.join(number_of("from_offset", "_a"), [*PARTITION_KEY, "from_offset"]).join(
+        number_of("until_offset", "_b"), [*PARTITION_KEY, "until_offset"]
+    )
+    alike = (
+        spans.select(*PARTITION_KEY, "run_id", "committed_at", F.explode(F.sequence("_a", F.col("_b") - 1)).alias("_no"))
+        .groupBy(*PARTITION_KEY, "_no")
+        .agg((F.min("run_id") < F.max("run_id")).alias("recommitted"), F.min("committed_at").alias("first_commit"), F.lit(True).alias("covered"))
+    )
+    cover = F.struct("covered", "recommitted", "first_commit").alias("_cover")
+    stretches = numbered.join(alike, [*PARTITION_KEY, "_no"], "left").select(*PARTITION_KEY, "offset", cover, F.lit(0).alias("_record"))
+    both = appended.withColumn("_record", F.lit(1)).unionByName(stretches, allowMissingColumns=True)
+    block = F.shiftright("offset", 20)
+    found = with_nearest(both, PARTITION_KEY, ["offset", "_record"], F.col("_cover"), "_found", block).where("_record = 1")
+    return found.select(
+        *appended.columns,
+        F.coalesce("_found.covered", F.lit(False)).alias("covered"),
+        F.coalesce("_found.recommitted", F.lit(False)).alias("recommitted"),
+        "_found.first_commit",
+    )
+
+
 def log_ends(coordinates: DataFrame) -> DataFrame:
     """Per log partition: ``end_offset`` (largest offset plus one)."""
     return coordinates.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end_offset"))

@@ -59,6 +59,23 @@ def record_coordinates(raw: DataFrame) -> DataFrame:
     return raw.select(*COORDINATE).distinct()
 
 
+def record_states(raw: DataFrame) -> DataFrame:
+    """One row per record: when it came, its size, and what is wrong with it.
+
+    Returns the coordinate, ``hour`` (of its earliest row), ``bytes`` (key and value)
+    and ``reason``: ``invalid`` if a key or value is not well-formed UTF-8, ``conflict``
+    if its rows differ, else null. Rows are compared by digest, so no payload is
+    shuffled.
+    """
+    damaged = ~(F.coalesce(utf8_valid("key"), F.lit(True)) & F.coalesce(utf8_valid("value"), F.lit(True)))
+    content = F.struct(F.sha2("key", 256).alias("k"), F.sha2("value", 256).alias("v"), "timestamp")
+    rows = raw.select(*COORDINATE, "timestamp", (value_bytes("key") + value_bytes("value")).alias("bytes"), damaged.alias("_damaged"), content.alias("_c"))
+    reason = F.when(F.max("_damaged"), "invalid").when(F.min("_c") != F.max("_c"), "conflict")
+    return rows.groupBy(*COORDINATE).agg(
+        F.date_trunc("hour", F.min("timestamp")).alias("hour"), F.max("bytes").alias("bytes"), reason.alias("reason")
+    )
+
+
 def with_batch_id(df: DataFrame, seconds: int = 5, ts: str = "timestamp") -> DataFrame:
     """Add ``batch_id``, the event-time micro-batch of each record."""
     return df.withColumn("batch_id", batch_id(ts, seconds))

@@ -44,6 +44,13 @@ def field_value(value: Column | str, field: str) -> Column:
     return F.when(v.rlike(pattern), F.regexp_extract(v, pattern, 1))
 
 
+def labelled_piece(value: Column | str, label: str) -> Column:
+    """What follows ``label=`` in the first space-separated piece that starts so, null without one."""
+    v = F.col(value) if isinstance(value, str) else value
+    pattern = f"(?:\\A| ){label}=([^ ]*)"
+    return F.when(v.rlike(pattern), F.regexp_extract(v, pattern, 1))
+
+
 def change_events(records: DataFrame, bucket: str = "1 minute") -> DataFrame:
     """Each keyed record as a change of the compacted table.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import offsets as ops
 from tidemark.operators.records import canonical_records, record_coordinates, with_batch_id
 from tidemark.sources.ledger import LedgerStore, read_offsets as read_stored
-from tidemark.sources.sinks import materialize
+from tidemark.sources.sinks import materialize, write_table
 from tidemark.sources.storage import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -226,3 +226,26 @@ def ledger_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         "log_end_offset",
         (F.col("log_end_offset") - F.col("until_offset")).alias("lag"),
     )
+
+
+def delivery_audit_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Did the ledger job's runs commit every record of the log, how often and how soon?
+
+    One row per log partition. Records that no run committed are written, whole
+    and once each, to the table ``out_dir/uncommitted`` for reprocessing. Delays
+    run from a record's first append to the first commit that covers it, in seconds.
+    """
+    out = out_dir or new_work_dir(spark, "delivery_audit_job")
+    raw = _raw(spark, tables_dir)
+    appended = raw.groupBy(*KEY, "offset").agg(F.min("timestamp").alias("timestamp"))
+    checked = ops.deliveries(appended, _commits(spark, tables_dir))
+    missed = checked.where(~F.col("covered")).select(*KEY, "offset")
+    write_table(canonical_records(raw.join(missed, [*KEY, "offset"], "left_semi")), f"{out}/uncommitted")
+    delay = F.unix_micros("first_commit") - F.unix_micros("timestamp")
+    return checked.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~F.col("covered")).alias("uncommitted"),
+        F.count_if("recommitted").alias("recommitted"),
+        (F.avg(delay) / 1_000_000).alias("mean_delay_s"),
+        (F.max(delay) / 1_000_000).alias("max_delay_s"),
+    )

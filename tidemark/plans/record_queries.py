@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import decode_utf8, split_words
-from tidemark.functions.time import timestamp_literal
+from tidemark.functions.time import producer_time, timestamp_literal
 from tidemark.operators import profile, sketches
 from tidemark.operators.records import (
     COORDINATE,
@@ -22,13 +22,15 @@ from tidemark.operators.records import (
     decode_records as decode,
     key_values as project_key_values,
     record_coordinates,
+    record_states,
     record_trace as trace_rows,
     value_bytes,
     with_batch_id,
 )
+from tidemark.operators.sequences import regular_series, traffic_spikes
 from tidemark.operators.tables import head_per_batch as head_rows, last_per_key as last_value_per_key
 from tidemark.operators.text import count_needles_by, explode_words as explode_tokens, needle_list, word_count
-from tidemark.sources.sinks import materialize
+from tidemark.sources.sinks import materialize, replace_partitions
 from tidemark.sources.storage import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -243,17 +245,10 @@ def value_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Producer time at the head of an app-event value, then a space.
-PRODUCER_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z) "
-PRODUCER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
-
-
 def _producer_delays(spark: SparkSession, tables_dir: str, topic: str = "app-events") -> DataFrame:
     raw = _raw(spark, tables_dir).where(F.col("topic") == topic)
     recs = canonical_records(raw, keep=("value", "timestamp")).withColumn("value", decode_utf8("value"))
-    head = F.regexp_extract("value", PRODUCER_TIME, 1)
-    produced = F.when(head != "", F.try_to_timestamp(head, F.lit(PRODUCER_TIME_FORMAT)))
-    timed = recs.select("partition", "offset", "timestamp", produced.alias("produced_at")).where(
+    timed = recs.select("partition", "offset", "timestamp", producer_time("value").alias("produced_at")).where(
         F.col("produced_at").isNotNull()
     )
     return timed.withColumn("delay_ms", F.unix_millis("timestamp") - F.unix_millis("produced_at"))
@@ -362,3 +357,70 @@ def record_size_outliers(spark: SparkSession, tables_dir: str, q: float = 0.99)
     limits = sized.groupBy("topic").agg(sketches.quantiles("bytes", [q])[0].cast("bigint").alias("threshold"))
     joined = sized.join(limits, "topic").where(F.col("bytes") > F.col("threshold"))
     return joined.select(*COORDINATE, "bytes", "threshold", (F.col("bytes") / F.col("threshold")).alias("ratio"))
+
+
+# -- monitoring -----------------------------------------------------------------
+
+# A sensor value: the temperature and the device that measured it.
+READING = r"\Atemp (-?[0-9]+\.[0-9]+) unit=C dev=([^ ]+)\z"
+
+
+def sensor_series_job(
+    spark: SparkSession, tables_dir: str, topic: str = "sensor-readings", step: dt.timedelta = dt.timedelta(minutes=15)
+) -> DataFrame:
+    """Each device's current temperature at every quarter hour, whenever it was measured."""
+    raw = _raw(spark, tables_dir).where(F.col("topic") == topic)
+    values = canonical_records(raw, keep=("value", "timestamp")).withColumn("value", decode_utf8("value"))
+    readings = values.where(F.col("value").rlike(READING)).select(
+        F.regexp_extract("value", READING, 2).alias("device"),
+        F.regexp_extract("value", READING, 1).cast("double").alias("temperature"),
+        "timestamp",
+        "partition",
+        "offset",
+    )
+    return regular_series(readings, step)
+
+
+def traffic_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes in which a topic received more than twice its average traffic of the hour before."""
+    appended = _raw(spark, tables_dir).groupBy(*COORDINATE).agg(F.min("timestamp").alias("timestamp"))
+    return traffic_spikes(appended)
+
+
+# -- archive ---------------------------------------------------------------------
+
+
+def log_archive_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the log by topic and hour, set bad records aside, and return the manifest.
+
+    ``out_dir/archive`` holds each sound record once, bytes unchanged.
+    ``out_dir/quarantine`` holds every row of the others with the ``reason`` (see
+    ``record_states``). The manifest counts both per topic and hour; the
+    written tables are counted again and must agree with it. A second run on the
+    same ``out_dir`` leaves the same tables.
+    """
+    out = out_dir or new_work_dir(spark, "log_archive_job")
+    raw = _raw(spark, tables_dir)
+    states = record_states(raw)
+    sound = F.col("reason").isNull()
+    manifest = materialize(
+        states.groupBy("topic", "hour").agg(
+            F.count_if(sound).alias("archived"),
+            F.count_if(~sound).alias("quarantined"),
+            F.coalesce(F.sum(F.when(sound, F.col("bytes"))), F.lit(0)).alias("bytes"),
+        ),
+        f"{new_work_dir(spark, 'log_archive_manifest')}/manifest",
+    )
+    bad = states.where(~sound).select(*COORDINATE, "hour", "reason")
+    whole = raw.join(bad.select(*COORDINATE), COORDINATE, "left_anti").withColumn("hour", F.date_trunc("hour", "timestamp"))
+    archive = replace_partitions(whole.dropDuplicates(COORDINATE), f"{out}/archive", ["topic", "hour"])
+    quarantine = replace_partitions(raw.join(bad, COORDINATE), f"{out}/quarantine", ["topic", "hour"])
+    written = (
+        archive.select("topic", "hour", F.lit(1).alias("a"), F.lit(0).alias("q"), (value_bytes("key") + value_bytes("value")).alias("b"))
+        .unionByName(quarantine.select(*COORDINATE, "hour").distinct().select("topic", "hour", F.lit(0).alias("a"), F.lit(1).alias("q"), F.lit(0).alias("b")))
+        .groupBy("topic", "hour")
+        .agg(F.sum("a").alias("archived"), F.sum("q").alias("quarantined"), F.sum("b").alias("bytes"))
+    )
+    if not manifest.exceptAll(written).isEmpty() or not written.exceptAll(manifest).isEmpty():
+        raise RuntimeError(f"the tables under {out} do not agree with the log they were written from")
+    return manifest

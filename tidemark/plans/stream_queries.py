@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import decode_utf8
-from tidemark.functions.time import batch_start, timestamp_literal
+from tidemark.functions.time import batch_start, producer_time, timestamp_literal
 from tidemark.operators.messages import complete_messages
 from tidemark.operators.offsets import PARTITION_KEY, stored_offsets
 from tidemark.operators.records import canonical_records, decode_records, trace_line, with_batch_id
+from tidemark.operators.sequences import floor_micros, rising_words, sessions
 from tidemark.operators.state import latest_per_key, live_rows
 from tidemark.operators.text import word_count
 from tidemark.sources.ledger import next_run_id
@@ -277,3 +278,72 @@ def exactly_once_outputs(
         (F.col("tokens_counted") == F.col("tokens_expected")).alias("consistent"),
         behind.agg(F.count(F.lit(1)) == 0).scalar().alias("ledger_ok"),
     )
+
+
+# -- events by their own time ---------------------------------------------------------------
+
+
+def trending_words_job(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    window: dt.timedelta = dt.timedelta(minutes=10),
+    k: int = 20,
+    batch_files: int = BATCH_FILES,
+) -> DataFrame:
+    """Per ten minutes of all line feeds, the words whose share rose most against the ten minutes before."""
+    root = _root(spark, "trending_words_job", root)
+    lines = stream_lines_files(spark, table_path(tables_dir, "socket_lines"), batch_files)
+    run_stream(lines, jobs.land_outputs(f"{root}/lines"), f"{root}/checkpoint", available_now=True)
+    start = F.timestamp_micros(floor_micros("received_at", int(window / dt.timedelta(microseconds=1))))
+    landed = jobs.landed_lines(spark, f"{root}/lines").withColumn("at", start)
+    return rising_words(word_count(landed, "line", by=["at"]), window, k)
+
+
+def _landed_events(spark: SparkSession, tables_dir: str, root: str, topic: str, batch_files: int) -> DataFrame:
+    """The records of ``topic`` read as a stream, each once, decoded."""
+    run_stream(_archive(spark, tables_dir, [topic], batch_files), jobs.land_outputs(f"{root}/events"), f"{root}/checkpoint", available_now=True)
+    return decode_records(canonical_records(jobs.landed(spark, f"{root}/events"), keep=("key", "value")))
+
+
+def account_sessions_job(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str = "app-events",
+    gap: dt.timedelta = dt.timedelta(minutes=30),
+    root: str | None = None,
+    batch_files: int = BATCH_FILES,
+) -> DataFrame:
+    """Each account's sessions of activity, by the time the events happened.
+
+    Late events extend or join the sessions they belong to. Events without
+    a key or a time of their own are left out.
+    """
+    events = _landed_events(spark, tables_dir, _root(spark, "account_sessions_job", root), topic, batch_files)
+    timed = events.select("key", producer_time("value").alias("at")).where(F.col("key").isNotNull() & F.col("at").isNotNull())
+    return sessions(timed, gap)
+
+
+# After its time, an event names its level and its component.
+EVENT_HEAD = r"\A[^ ]+ ([A-Za-z]+) ([^ :]+):"
+
+
+def error_rate_job(
+    spark: SparkSession, tables_dir: str, topic: str = "app-events", root: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
+    """Events, errors and their share per component and minute of the events' own time.
+
+    A late event counts in its own minute: minutes are counted from all landed
+    events, so a run on an earlier ``root`` corrects those it returned before.
+    """
+    events = _landed_events(spark, tables_dir, _root(spark, "error_rate_job", root), topic, batch_files)
+    parsed = events.where(F.col("value").rlike(EVENT_HEAD)).select(
+        F.date_trunc("minute", producer_time("value")).alias("minute"),
+        F.regexp_extract("value", EVENT_HEAD, 2).alias("component"),
+        (F.lower(F.regexp_extract("value", EVENT_HEAD, 1)) == "error").alias("_error"),
+    )
+    return parsed.where(F.col("minute").isNotNull()).groupBy("minute", "component").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("_error").alias("errors"),
+        (F.count_if("_error") / F.count(F.lit(1))).alias("error_share"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import format_line, utf8_valid
-from tidemark.operators.text import count_needles_by, lines_containing, file_lines, filter_contains as keep_containing, needle_list, word_count as count_words
+from tidemark.operators.text import count_needles_by, explode_words, lines_containing, file_lines, filter_contains as keep_containing, needle_list, word_count as count_words
 from tidemark.sources.sinks import materialize, write_text
 from tidemark.sources.storage import new_work_dir
 from tidemark.sources.tables import read_table
@@ -155,3 +155,18 @@ __all__ = [
     "word_count",
     "write_matching_lines",
 ]
+
+
+def word_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A search index: for each word, the files and lines that contain it.
+
+    Written to the table ``out_dir/index`` in order of word and file, so that a
+    filter on ``word`` skips every file and row group that holds only other words. A word
+    found in very many files is spread over several index files.
+    """
+    per_line = explode_words(_lines(spark, tables_dir), "line", keep=("file_id", "line_no")).groupBy("word", "file_id", "line_no").count()
+    index = per_line.groupBy("word", "file_id").agg(
+        F.sum("count").alias("n"), F.array_sort(F.collect_list("line_no")).alias("line_nos")
+    )
+    out = out_dir or new_work_dir(spark, "word_index_job")
+    return materialize(index.repartitionByRange("word", "file_id").sortWithinPartitions("word", "file_id"), f"{out}/index")

@@ -32,6 +32,17 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Write ``df`` into the partitioned table at ``path`` and return that table.
+
+    A partition that ``df`` has rows for is replaced whole, so writing the same rows
+    again changes nothing.
+    """
+    rows = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def write_lines(df: DataFrame, path: str, template: str, *cols: str, mode: str = "errorifexists") -> None:
     """Render every row with ``template`` (``%s`` placeholders, nulls as
     ``null``) and write the lines as text files under ``path``."""
