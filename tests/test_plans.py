@@ -43,3 +43,27 @@ def test_dedup_has_one_exchange_on_the_coordinate(spark, sf001):
     raw = read_table(spark, sf001, "topic_records")
     plan = _plan(canonical_records(raw, with_deliveries=True))
     assert plan.count("Exchange") == 1 and "hashpartitioning(topic" in plan
+
+
+def test_record_times_shuffle_payload_only_for_disputed_records(spark, sf001):
+    from tidemark.operators.records import record_times
+    from tidemark.sources.tables import read_table
+
+    plan = _plan(record_times(read_table(spark, sf001, "topic_records")))
+    settled = plan[plan.index("Union") :]
+    assert "BroadcastHashJoin" in settled and "SortMergeJoin" not in plan
+    plain_scan = next(line for line in plan.split("\n") if "FileScan" in line)
+    assert "value" not in plain_scan[plain_scan.index("ReadSchema") :]
+
+
+def test_record_times_are_those_of_the_chosen_rows(spark):
+    import datetime as dt
+
+    from tidemark.operators.records import canonical_records, record_times
+
+    at = [dt.datetime(2026, 3, 2, 0, m, tzinfo=dt.timezone.utc) for m in range(3)]
+    # Made-up deliveries: the least value comes latest, an exact repeat, a record seen once.
+    rows = [("t", 0, 1, b"k", b"b", at[0]), ("t", 0, 1, b"k", b"a", at[2]), ("t", 0, 2, None, None, at[1]), ("t", 0, 2, None, None, at[1]), ("t", 1, 1, b"", b"", at[0])]
+    raw = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
+    got, want = record_times(raw), canonical_records(raw, keep=("timestamp",))
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 3

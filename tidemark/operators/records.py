@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import decode_utf8, format_line, utf8_valid
 from tidemark.functions.time import batch_id
+from tidemark.sources.sinks import materialize
+from tidemark.sources.storage import new_work_dir
 
 COORDINATE = ["topic", "partition", "offset"]
 
@@ -59,6 +61,21 @@ def record_coordinates(raw: DataFrame) -> DataFrame:
     return raw.select(*COORDINATE).distinct()
 
 
+def record_times(raw: DataFrame) -> DataFrame:
+    """One row per record with the ``timestamp`` that ``canonical_records`` gives it.
+
+    Payload decides only between rows of a record whose timestamps differ. Such
+    records are rare: their coordinates are stored first, and payload is read and
+    shuffled for them alone.
+    """
+    times = raw.groupBy(*COORDINATE).agg(F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("_latest"))
+    disputed = materialize(
+        times.where("timestamp < _latest").select(*COORDINATE), f"{new_work_dir(raw.sparkSession, 'record_times')}/disputed"
+    )
+    settled = canonical_records(raw.join(disputed, COORDINATE, "left_semi"), keep=("timestamp",))
+    return times.where("timestamp <=> _latest").drop("_latest").unionByName(settled)
+
+
 def record_states(raw: DataFrame) -> DataFrame:
     """One row per record: when it came, its size, and what is wrong with it.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import offsets as ops
-from tidemark.operators.records import canonical_records, record_coordinates, with_batch_id
+from tidemark.operators.records import canonical_records, record_coordinates, record_times, with_batch_id
 from tidemark.sources.ledger import LedgerStore, read_offsets as read_stored
 from tidemark.sources.sinks import materialize, write_table
 from tidemark.sources.storage import new_work_dir
@@ -30,7 +30,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = with_batch_id(canonical_records(_raw(spark, tables_dir), keep=("timestamp",)))
+    recs = with_batch_id(record_times(_raw(spark, tables_dir)))
     return ops.offset_ranges(recs)
 
 
@@ -212,7 +212,7 @@ def ledger_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     so lag building up across batches or runs shows a consumer falling
     behind.
     """
-    recs = canonical_records(_raw(spark, tables_dir), keep=("timestamp",))
+    recs = record_times(_raw(spark, tables_dir))
     commits = ops.distinct_commits(_commits(spark, tables_dir)).select(
         "run_id", "batch_id", *KEY, "until_offset", "committed_at"
     )

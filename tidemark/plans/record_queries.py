@@ -23,6 +23,7 @@ from tidemark.operators.records import (
     key_values as project_key_values,
     record_coordinates,
     record_states,
+    record_times,
     record_trace as trace_rows,
     value_bytes,
     with_batch_id,
@@ -312,7 +313,7 @@ def start_position(
     """
     from tidemark.sources.records import start_filter
 
-    recs = _records(spark, tables_dir, keep=("timestamp",))
+    recs = record_times(_raw(spark, tables_dir))
     read = start_filter(recs, start, timestamp_literal(launch) if start == "latest" else None)
     parts = recs.select("topic", "partition").distinct()
     got = read.groupBy("topic", "partition").agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("records_read"))
