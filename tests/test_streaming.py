@@ -289,6 +289,9 @@ def _cut(spark, tables_dir, table, out, files, key):
         ("offset_ledger_resume_job", "topic_records", ["offset", "partition"]),
         ("compact_topic", "topic_records", ["offset", "partition"]),
         ("reassemble_complete_messages", "message_chunks", ["message_id", "chunk_no"]),
+        ("account_sessions_job", "topic_records", ["offset", "partition"]),
+        ("error_rate_job", "topic_records", ["offset", "partition"]),
+        ("trending_words_job", "socket_lines", ["line_id"]),
     ],
 )
 def test_rows_do_not_depend_on_the_cut_into_batches(spark, sf0001, tmp_dir, query, table, key):
