@@ -31,7 +31,7 @@ from tidemark.operators.records import (
 from tidemark.operators.sequences import regular_series, traffic_spikes
 from tidemark.operators.tables import head_per_batch as head_rows, last_per_key as last_value_per_key
 from tidemark.operators.text import count_needles_by, explode_words as explode_tokens, needle_list, word_count
-from tidemark.sources.sinks import materialize, replace_partitions
+from tidemark.sources.sinks import materialize, materialize_once
 from tidemark.sources.storage import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -398,7 +398,7 @@ def log_archive_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ``out_dir/quarantine`` holds every row of the others with the ``reason`` (see
     ``record_states``). The manifest counts both per topic and hour; the
     written tables are counted again and must agree with it. A second run on the
-    same ``out_dir`` leaves the same tables.
+    same ``out_dir`` keeps the finished tables and checks them against the log.
     """
     out = out_dir or new_work_dir(spark, "log_archive_job")
     raw = _raw(spark, tables_dir)
@@ -414,8 +414,8 @@ def log_archive_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
     bad = states.where(~sound).select(*COORDINATE, "hour", "reason")
     whole = raw.join(bad.select(*COORDINATE), COORDINATE, "left_anti").withColumn("hour", F.date_trunc("hour", "timestamp"))
-    archive = replace_partitions(whole.dropDuplicates(COORDINATE), f"{out}/archive", ["topic", "hour"])
-    quarantine = replace_partitions(raw.join(bad, COORDINATE), f"{out}/quarantine", ["topic", "hour"])
+    archive = materialize_once(whole.dropDuplicates(COORDINATE), f"{out}/archive", ["topic", "hour"])
+    quarantine = materialize_once(raw.join(bad, COORDINATE), f"{out}/quarantine", ["topic", "hour"])
     written = (
         archive.select("topic", "hour", F.lit(1).alias("a"), F.lit(0).alias("q"), (value_bytes("key") + value_bytes("value")).alias("b"))
         .unionByName(quarantine.select(*COORDINATE, "hour").distinct().select("topic", "hour", F.lit(0).alias("a"), F.lit(1).alias("q"), F.lit(0).alias("b")))

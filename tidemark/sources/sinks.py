@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidemark.sources.storage import path_exists
+
 
 def console_preview(df: DataFrame, n: int = 10, header: str | None = None) -> None:
     """Print a header and the first ``n`` rows, untruncated.
@@ -32,14 +34,13 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Write ``df`` into the partitioned table at ``path`` and return that table.
+def materialize_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """As ``materialize``, but a table that an earlier run finished at ``path`` is kept and returned.
 
-    A partition that ``df`` has rows for is replaced whole, so writing the same rows
-    again changes nothing.
+    Nothing is ever replaced: an unfinished table at ``path`` is an error.
     """
-    rows = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    rows.partitionBy(*partition_by).parquet(path)
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return materialize(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
