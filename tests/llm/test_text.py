@@ -35,6 +35,15 @@ def test_main_text_of_a_page():
     assert main_text("<div>" * 3000 + "deep text" + "</div>" * 3000) == "deep text"
 
 
+def test_short_sections_of_an_article_stay():
+    long, short = "<p>" + "long text " * 30, "<p>" + "brief one " * 10
+    parts = f"<h1>Title</h1><section>{long * 10}</section><section><h2>Part</h2>{short * 5}</section>"
+    want = ["Title", *[("long text " * 30).strip()] * 10, "Part", *[("brief one " * 10).strip()] * 5]
+    links = "<ul>" + "<li><a href=/x>Another story</a>" * 9 + "</ul>"
+    for page in (f"<article>{parts}</article>", f"<main>{parts}</main>", f"<div><div>{parts}</div></div>", f"<main><div><article>{parts}</article></div></main>"):
+        assert main_text(f"<body><nav>Menu</nav>{page}{links}<footer>End</footer></body>").split("\n") == want
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "y"), (None, "u", "", "z")], "page_id long, url string, html string, text string")
     got = {r.page_id: (r.url, r.n_chars) for r in extract_text(pages).collect()}

@@ -3,8 +3,9 @@
 Every element gets a density: its characters per tag, lowered where they
 stand in links. An element that holds the article has many dense children, so
 the element with the largest sum of its children's densities is taken as the
-main part. The least density on its path up to the body is the threshold at
-which other parts of the page count as content too.
+main part, and widened to the whole article around it. The least density on its
+path up to the body is the threshold at which other parts of the page count as
+content too.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ FURNITURE = frozenset(
     "disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Tags that stand around an article, not in it, or begin another one.
+FRAME = frozenset("article footer header main menu nav".split())
 #: An opening tag ends an open element of these, as in HTML written without end tags.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Implied ends do not reach beyond these.
@@ -114,8 +117,8 @@ class _Page(HTMLParser):
             self.chars[node] += len("".join(data.split()))
 
 
-def _densities(page: _Page) -> tuple[list[float], list[float]]:
-    """Of each element: its density, and the sum of its children's densities."""
+def _densities(page: _Page) -> tuple[list[float], list[float], list[bool]]:
+    """Of each element: its density, the sum of its children's densities, and whether it is a list of links."""
     n = len(page.tags)
     chars = list(page.chars)
     tags = [int(r) for r in page.read]
@@ -137,30 +140,57 @@ def _densities(page: _Page) -> tuple[list[float], list[float]]:
     for i in range(1, n):
         if page.tags[i] in BLOCKS:  # bold words or links inside a paragraph don't make it a main part
             sums[page.parent[i]] += density[i]
-    return density, sums
+    lists = [t in BLOCKS and a > 2 and 2 * c > of for t, a, c, of in zip(page.tags, link_tags, link_chars, chars)]
+    return density, sums, lists
+
+
+def _whole(page: _Page, node: int, articles: list[int], lists: list[bool]) -> int:
+    """The element that holds all of the article of which ``node`` is a part.
+
+    This is the outermost article around it, or else the main element. It grows
+    as long as that adds no frame of the page and no list of links: an article up
+    to the main element, a part that is in neither up to the whole page.
+    """
+    above = [node]
+    while above[-1]:
+        above.append(page.parent[above[-1]])
+    mains = [i for i in above if page.tags[i] == "main"]
+    node = articles[node] or (mains[-1] if mains else node)
+    top = mains[-1] if mains else node if articles[node] else 0
+    own = [int(t in FRAME or a) for t, a in zip(page.tags, lists)]
+    frames = list(own)
+    for i in range(len(own) - 1, 0, -1):
+        frames[page.parent[i]] += frames[i]
+    while node > top and frames[page.parent[node]] - own[page.parent[node]] == frames[node]:
+        node = page.parent[node]
+    return node
 
 
 def _content(page: _Page) -> list[bool]:
     """Whether each element belongs to the main text."""
-    density, sums = _densities(page)
+    density, sums, lists = _densities(page)
     n = len(sums)
     best = list(range(n))  # of each subtree, the element with the largest sum
     for i in range(n - 1, 0, -1):
         up = page.parent[i]
         if sums[best[i]] > sums[best[up]]:
             best[up] = best[i]
+    articles = [0] * n  # the outermost article around each element
+    for i in range(1, n):
+        articles[i] = articles[page.parent[i]] or (i if page.tags[i] == "article" else 0)
     main = best[0]
     threshold, node = density[main], main
     while node:
         node = page.parent[node]
         threshold = min(threshold, density[node])
     kept = [False] * n
-    kept[main] = True
+    kept[_whole(page, main, articles, lists)] = True
     for i in range(1, n):  # parents come before their children
         kept[i] = kept[i] or kept[page.parent[i]]
         if not kept[i] and density[i] >= threshold > 0 and page.read[i]:
-            kept[best[i]] = True
-            kept[i] = kept[best[i]] and best[i] == i
+            kept[articles[best[i]] or best[i]] = True
+    for i in range(1, n):
+        kept[i] = kept[i] or kept[page.parent[i]]
     return kept
 
 
