@@ -44,6 +44,20 @@ def test_short_sections_of_an_article_stay():
         assert main_text(f"<body><nav>Menu</nav>{page}{links}<footer>End</footer></body>").split("\n") == want
 
 
+def test_names_do_not_discard_the_article():
+    text = "A sentence of the article that goes on for a while."
+    for name in ("site has-sidebar", "no-sidebar", "sidebar", "widget"):
+        assert main_text(f'<body><div class="{name}"><nav>Menu</nav><article><p>{text}<p>{text}</article></div></body>') == f"{text}\n{text}"
+        assert main_text(f'<body><div class="{name}"><p>{text}<p>{text}</div></body>') == f"{text}\n{text}"
+    parts = f'<p>{text * 9}<section id="related-work"><h2 id="comments-on-the-method">Comments</h2><p>{text}</section><h2 id=notices>Notices</h2>'
+    assert main_text(f'<body><div class="ad">{text}</div><article><p>Short.</article></body>') == "Short."
+    assert main_text(f'<body><main><h1>Title</h1><div class="widget"><p>{text}</div></main></body>') == f"Title\n{text}"
+    # Readers' comments, longer than the article and marked up as articles themselves.
+    replies = f'<div class="comments-area"><article>{text * 20}</article></div><div class="share-buttons">Share</div>'
+    for page in (f"<article>{parts}</article>{replies}", f"<main><article>{parts}{replies}</article></main>"):
+        assert main_text(f"<body>{page}</body>").split("\n") == [text * 9, "Comments", text, "Notices"]
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "y"), (None, "u", "", "z")], "page_id long, url string, html string, text string")
     got = {r.page_id: (r.url, r.n_chars) for r in extract_text(pages).collect()}

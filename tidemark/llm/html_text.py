@@ -30,12 +30,21 @@ UNREAD = frozenset(
     "aside audio button canvas dialog footer form head iframe math menu nav noscript object script select style "
     "svg template textarea title video".split()
 )
-#: Words in class, id or role that mark furniture of a page.
+#: Class, id or role names that mark furniture of a page.
 FURNITURE = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that a furniture name may have besides, as in "share-buttons"; any other word gives it another meaning.
+PLAIN = frozenset(
+    "area articles bar block body bottom box button buttons consent container content footer form global header icons "
+    "inner items left level links list main media message overlay page posts primary right secondary section site "
+    "stories top wrap wrapper".split()
+)
+#: Furniture that is often longer than the article.
+REPLIES = frozenset("comment comments disqus replies respond".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags that stand around an article, not in it, or begin another one.
 FRAME = frozenset("article footer header main menu nav".split())
 #: An opening tag ends an open element of these, as in HTML written without end tags.
@@ -50,6 +59,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parent, self.read, self.link, self.chars = ["html"], [0], [True], [False], [0]
+        self.named: dict[int, bool] = {}  # elements named as furniture, and whether as readers' comments
         self.open = [0]
         self.article = 0  # open article and main elements
         self.pieces: list[tuple[int, str]] = []  # element and text; "" is a break between blocks
@@ -71,19 +81,61 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parent.append(top)
         self.link.append(self.link[top] or tag == "a")
-        self.read.append(self.read[top] and not self._furniture(tag, attrs))
+        self.read.append(self.read[top] and tag not in UNREAD and (tag != "header" or self.article > 0))
+        if attrs and self.read[-1] and tag not in ("html", "body", "article", "main"):
+            self._note_name(tag, attrs)
         self.chars.append(0)
         self.article += tag in ("article", "main")
         if tag in BLOCKS:
             self.pieces.append((top, ""))
 
-    def _furniture(self, tag: str, attrs: list) -> bool:
-        if tag in UNREAD or tag == "header" and not self.article:
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        return bool(named) and not FURNITURE.isdisjoint(re.split(r"[^a-z]+", named.lower()))
+    def _note_name(self, tag: str, attrs: list) -> None:
+        """Whole names count, and the id of a heading is made of its text."""
+        for key, value in attrs:
+            if value and (key in ("class", "role") or key == "id" and tag not in HEADINGS):
+                for name in value.lower().split():
+                    words = set(re.split(r"[-_]+", name.strip("-_")))
+                    if words & FURNITURE and words <= FURNITURE | PLAIN:
+                        self.named[len(self.tags) - 1] = bool(words & REPLIES) or self.named.get(len(self.tags) - 1, False)
+
+    def leave_out_named(self) -> None:
+        """Stop reading elements named as furniture, unless they hold the article.
+
+        The article is the article or main element with the most text of its own,
+        or the whole page if there is none. What is around it stays, and so does a
+        part with most of its text. Comments must be nearly all of the text, as in
+        a discussion.
+        """
+        if not self.named:
+            return
+        n = len(self.tags)
+        home, own, total = [0] * n, [0] * n, list(self.chars)
+        replies, inner = [False] * n, [False] * n  # in comments; in a named part of its article
+        for i in range(1, n):
+            up = self.parent[i]
+            replies[i] = replies[up] or self.named.get(i, False)
+            if self.tags[i] in ("article", "main"):
+                home[i] = i
+            else:
+                home[i], inner[i] = home[up], inner[up] or i in self.named
+            if not inner[i] and not replies[i]:
+                own[home[i]] += self.chars[i]
+        for i in range(n - 1, 0, -1):
+            total[self.parent[i]] += total[i]
+        article = max((i for i in range(1, n) if home[i] == i and own[i]), key=own.__getitem__, default=0)
+        around, node = set(), article
+        while node:
+            node = self.parent[node]
+            around.add(node)
+        within = [not article] * n
+        for i in range(1, n):
+            up = self.parent[i]
+            within[i] = within[up] or i == article
+            if i in self.named and i not in around:
+                self.read[i] = within[i] and total[i] > total[article] * (0.9 if self.named[i] else 0.5)
+            self.read[i] = self.read[i] and self.read[up]
+            if not self.read[i]:
+                self.chars[i] = 0
 
     def _end_implied(self, tags: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -205,6 +257,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    page.leave_out_named()
     kept = _content(page)
     blocks: list[list[str]] = [[]]
     for node, text in page.pieces:
