@@ -116,6 +116,26 @@ def test_secrets(spark):
     assert got.count() == len(texts()) + 1
 
 
+@pytest.mark.parametrize("size", [32, 33, 34, 121, 122, 123, 1190, 1191, 1192])
+def test_keys_end_by_their_own_length(size):
+    # Keys made up for the test, with no, one and two padding characters.
+    key = _tagged(0x30, _tagged(2, b"\0") + _tagged(0x30, _tagged(6, b"+ep")) + _tagged(4, b"\xfb\xef" * (size // 2) + b"k" * (size % 2)))
+    for encode in (base64.b64encode, base64.urlsafe_b64encode):
+        line = encode(key).decode()
+        lines = "\n".join(line[i : i + 64] for i in range(0, len(line), 64))
+        bare = line.rstrip("=")
+        for before, body, after in [
+            ("-----BEGIN PRIVATE KEY-----\n", lines, "\n-----END PRIVATE KEY-----\n"),
+            ("-----BEGIN PRIVATE KEY-----\r\n", lines.replace("\n", "\r\n"), "\r\n-----END PRIVATE KEY-----"),
+            ("key:\n", bare, "\nSome words follow"),
+            ("x" * 50 + "\n", bare, "\nword\n"),
+        ]:
+            text = before + body + after
+            assert [(k, text[a:b]) for k, a, b in find_secrets(text)] == [("private_key", body)]
+        text = f"{bare}\n{bare}\n"
+        assert [text[a:b] for _, a, b in find_secrets(text)] == [bare, bare]
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.random((4000, 3))

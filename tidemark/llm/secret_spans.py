@@ -29,8 +29,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Base64 in one piece or in lines of equal length, as in key files.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: How keys begin in base64: nested tagged values, an OpenSSH private key, an SSH public key.
+KEY_START = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNz|AAAA[BC]3Nz)[A-Za-z0-9+/_-]{32}")
+#: Standard and URL-safe base64 in one piece or in lines, as in key files. Text in the lines after a key may match too.
+BASE64 = [re.compile(rf"[A-Za-z0-9{c}]{{40,}}(?:\r?\n[A-Za-z0-9{c}]+)*") for c in ("+/", "_-")]
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
 SEQUENCE, INTEGER, BITS, OCTETS, OBJECT_ID = 0x30, 0x02, 0x03, 0x04, 0x06
@@ -91,6 +93,45 @@ def key_kind(data: bytes) -> str | None:
     return None
 
 
+def _key_size(data: bytes) -> int:
+    """The length of the key with which ``data`` begins, as its own length fields say."""
+    if data[:1] == b"\x30":
+        more = data[1] & 0x7F if data[1] & 0x80 else 0
+        return 2 + more + int.from_bytes(data[2 : 2 + more] if more else data[1:2], "big")
+    if data.startswith(b"openssh-key-v1\0"):  # cipher, derivation and its options, number of keys, public and private part
+        at, sizes = 15, (0, 0, 0, 4, 0)
+    else:
+        at, sizes = 0, (0, 0, 0) if data[3:4] == b"\x07" else (0, 0)
+    for skipped in sizes:
+        at += skipped
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def _base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of every key in base64. A key ends where its own length says, whatever follows."""
+    at = 0
+    while found := KEY_START.search(text, at):
+        start = found.start()
+        at, limit = start + 1, len(text)
+        if text[start] == "M":
+            head = _decoded(found[0][:32])
+            inner = 2 + (head[1] & 0x7F if head[1] & 0x80 else 0)
+            size = _key_size(head)
+            if size > limit or head[inner : inner + 1] not in (b"\x02", b"\x30"):
+                continue
+            limit = start + 4 * size + 40  # room for a line end after each character
+        for pattern in BASE64:
+            if run := pattern.match(text, start, limit):
+                plain = "".join(run[0].split())
+                data = _decoded(plain[: len(plain) - (len(plain) % 4 == 1)])
+                size = min(_key_size(data), len(data))
+                if kind := key_kind(data[:size]):
+                    at = re.compile(rf"(?:\s*\S){{{-(-size * 4 // 3)}}}={{0,{-size % 3}}}").match(text, start).end()
+                    yield kind, start, at
+                    break
+
+
 def _is_signed_token(text: str) -> bool:
     """Whether the first part is a JSON header that names a signature algorithm."""
     try:
@@ -113,9 +154,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         for m in TOKEN.finditer(text):
             if _is_signed_token(m[0]):
                 yield "signed_token", *m.span()
-        for m in BASE64.finditer(text):
-            if kind := key_kind(_decoded(m[0])):
-                yield kind, *m.span()
+        yield from _base64_keys(text)
         for m in HEX_KEY.finditer(text):
             if kind := key_kind(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
                 yield kind, *m.span()
