@@ -200,11 +200,47 @@ def test_tool_calls_are_linked_and_ordered(spark):
     rows = [(1, 1, "assistant", "", calls, None), (1, 5, "assistant", "", [("a", "f", '{"of": 9}')], None), (2, None, "assistant", None, None, None)]
     rows += [(1, 2, "tool", f"r{i}", None, i) for i in ("a", "b", "c", "x", "y", "bad", "new", "lost")] + [(1, 3, "tool", "again", None, "a")]
     kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
-    got = {r.call_id: r for r in link_tool_calls(spark.createDataFrame(rows, kind), {"f": {"required": []}}).collect()}
+    found = link_tool_calls(spark.createDataFrame(rows, kind), {"f": {"required": []}}).collect()
+    got = {r.call_id: r for r in sorted(found, key=lambda r: -r.turn) if r.call_id}
     assert {k: r.step for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "x": None, "y": None, "bad": 0, "new": 0, "lost": 0}
     assert got["a"].json == '{"arguments":{"of":1,"z":"é"},"id":"a","name":"f","result":"ra"}'
     errors = {k: r.error for k, r in got.items() if r.error}
     assert set(errors) == {"x", "y", "bad", "new", "lost"} and errors["new"] == "unknown tool"
+    others = {(r.call_id, r.turn, r.error) for r in found if r not in got.values()}
+    assert others == {("a", 3, "result without a call"), ("a", 5, "call without a result"), (None, 1, "call without an identifier")}
+
+
+def test_identifiers_that_come_again(spark):
+    # A made-up chat whose identifiers restart in each turn; the first call gets no answer.
+    def call(i, of):
+        return (i, "f", json.dumps({"of": of}))
+
+    rows = [
+        (1, 1, "assistant", None, [call("c0", 1)], None),
+        (1, 3, "assistant", None, [call("c0", 3), call("c1", {"$result": "c0"})], None),
+        (1, 4, "tool", "r3", None, "c0"),
+        (1, 4, "tool", "r3b", None, "c1"),
+        (1, 5, "assistant", None, [call("c0", {"$result": "c0"}), call("d", 1), call("d", 2)], None),
+        (1, 6, "tool", "r5", None, "c0"),
+        (1, 6, "tool", "d1", None, "d"),
+        (1, 7, "tool", "d2", None, "d"),
+        (1, 8, "tool", "r8", None, None),
+        (1, None, "assistant", None, [call("e", 1)], None),
+        (1, None, "tool", "re", None, "e"),
+    ]
+    kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    found = link_tool_calls(spark.createDataFrame(rows, kind), {"f": {}}).collect()
+    got = sorted((r.turn or 0, r.call_id or "", json.loads(r.json)["result"] or "", r.step, r.error or "") for r in found)
+    assert got == [
+        (0, "e", "re", 0, ""),
+        (1, "c0", "", 0, "call without a result"),
+        (3, "c0", "r3", 0, ""),
+        (3, "c1", "r3b", 1, ""),
+        (5, "c0", "r5", 1, ""),
+        (5, "d", "d1", 0, ""),
+        (5, "d", "d2", 0, ""),
+        (8, "", "r8", 0, "result without an identifier"),
+    ]
 
 
 def test_empty_tables(spark):
