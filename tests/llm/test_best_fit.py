@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import SCHEMA, frame, texts
 from tidemark.llm import best_fit
-from tidemark.llm.best_fit import BestFit, default_vocabulary, merge_underfull, pack_whole_documents
+from tidemark.llm.best_fit import BestFit, WordIds, default_vocabulary, merge_underfull, pack_whole_documents
 
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -21,7 +21,7 @@ needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason=
 @pytest.mark.parametrize("block", [1 << 22, 500])
 def test_round_trip(spark, monkeypatch, block):
     monkeypatch.setattr(best_fit, "BLOCK", block)
-    odd = ["a b\u0085c\x1cd", "İSTANBUL ΣΑΣ it's 12'ts", "é ́ x", "<|endoftext|> a</w> b", "  \t\r\n "]
+    odd = ["a b\u0085c\x1cd", "İSTANBUL ΣΑΣ it's 12'ts", "é ́ x", "<|endoftext|> a</w> b", "x\x01y \x01 \x01\x01z", "  \t\r\n "]
     rows = texts() + list(enumerate(odd, 200))
     tokenizer = Tokenizer.from_file(default_vocabulary())
     tokenizer.encode_special_tokens = True
@@ -50,6 +50,18 @@ def test_round_trip(spark, monkeypatch, block):
         assert len(sequences) <= 1.03 * sum(map(len, want)) / 256 + 1
 
 
+@needs_vocabulary
+def test_ids_of_words():
+    with open(default_vocabulary(), encoding="utf-8") as file:
+        words = WordIds(file.read())
+    rng = random.Random(4)
+    letters = "eeeetaoinshrdlu'',.-019ÉéüßçœŠİıǅªº²¼×ǀʰ中Σς\u0301\u00a0\u1e9e\x01"
+    parts = ["".join(rng.choices(letters[: rng.choice([12, 15, 23, 40, 52])], k=rng.randint(1, 30))) for _ in range(20_000)]
+    parts += [token.replace("</w>", "") for token in words.tokenizer.get_vocab()] + ["a" * n for n in range(1, 80)]
+    for part in parts:
+        assert words[part] == np.array(words.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes(), part
+
+
 def test_best_fit_leaves_the_least_gap():
     rng, bins, open_bins = random.Random(1), BestFit(100), []
     for _ in range(500):

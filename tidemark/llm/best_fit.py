@@ -9,12 +9,16 @@ travel; token ids stay where they were written.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,12 @@ from tidemark.llm.common import saved
 from tidemark.sources.tables import read_table
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+#: Words of plain Latin letters, digits and signs, and the parts of such a word that are encoded by themselves.
+LATIN = re.compile("[!-~\u00a1-\u024f]+")
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: A character that isn't in such words and marks their end.
+END = "\x01"
 #: Tokens that a task sorts by length together, and keeps in open sequences at most.
 BLOCK = 1 << 22
 #: A sequence is nearly full when less than this part of it is free.
@@ -33,14 +42,35 @@ SPARE = 64
 FAN_IN = 16
 
 
+def byte_ranks(vocabulary: str) -> dict[bytes, int]:
+    """The tokens of a byte-level vocabulary file as bytes, where ``END`` stands for the end of a word."""
+    # Printable Latin characters stand for their own byte, those from 256 on for the other bytes in order.
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in own]
+    byte_of = {b: b for b in own} | {256 + i: b for i, b in enumerate(others)}
+    model = json.loads(vocabulary)["model"]
+    end, ranks = model["end_of_word_suffix"], {}
+    for token, rank in model["vocab"].items():
+        word = token.removesuffix(end)
+        if all(ord(c) in byte_of for c in word):
+            ranks[bytes(byte_of[ord(c)] for c in word) + END.encode() * (word != token)] = rank
+    return ranks
+
+
 class WordIds(dict):
-    """Token ids of words, as packed 32-bit numbers. The vocabulary drops white space between words."""
+    """Token ids of words, as packed 32-bit numbers. The vocabulary drops white space between words.
+
+    Latin words are merged by ``tiktoken``, several times faster than by
+    ``tokenizers`` and with the same ids. Other words are left to ``tokenizers``,
+    whose rules for lower case and for accents are its own.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         super().__init__()
         self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
+        self.latin = tiktoken.Encoding("latin", pat_str=f"[^{END}]+{END}", mergeable_ranks=byte_ranks(vocabulary), special_tokens={})
 
     def __reduce__(self) -> tuple:
         return WordIds, (self.vocabulary,)
@@ -48,8 +78,14 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return ids
+        if LATIN.fullmatch(word):
+            low = word.lower()
+            parts = [low] if low.isalpha() else PARTS.findall(low)
+            ids = self.latin.encode_ordinary(END.join([*parts, ""]))
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        packed = self[word] = array("I", ids).tobytes()
+        return packed
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, the same as for the text in one piece."""
