@@ -21,7 +21,7 @@ from tidemark.operators.messages import complete_messages
 from tidemark.operators.offsets import PARTITION_KEY, stored_offsets
 from tidemark.operators.records import canonical_records, decode_records, trace_line, with_batch_id
 from tidemark.operators.sequences import floor_micros, rising_words, sessions
-from tidemark.operators.state import latest_per_key, live_rows
+from tidemark.operators.state import live_rows
 from tidemark.operators.text import word_count
 from tidemark.sources.ledger import next_run_id
 from tidemark.sources.sinks import materialize
@@ -30,6 +30,7 @@ from tidemark.sources.storage import new_work_dir, path_exists
 from tidemark.sources.tables import MESSAGE_CHUNKS, read_table, stream_table, table_path
 from tidemark.sources.text import stream_lines_files
 from tidemark.streaming import jobs
+from tidemark.streaming.deliveries import settle_lines
 from tidemark.streaming.ledger_job import LedgerJob
 from tidemark.streaming.runner import StreamFailed, replay_checkpoint, run_stream
 
@@ -55,13 +56,13 @@ def socket_word_count_job(
 ) -> DataFrame:
     """Word counts per source and one-second batch of a line stream, no carry-over.
 
-    Prints the first 10 rows of each micro-batch. Every line is counted once,
-    also if it is sent again later.
+    Writes each micro-batch's counts and prints the first 10. Every line is
+    counted once, also if it is sent again later.
     """
     root = _root(spark, "socket_word_count_job", root)
     lines = stream_lines_files(spark, table_path(tables_dir, "socket_lines"), batch_files)
-    run_stream(lines, jobs.socket_word_count_outputs(f"{root}/lines"), f"{root}/checkpoint", interval=interval, available_now=bounded)
-    return jobs.read_socket_word_counts(spark, f"{root}/lines")
+    run_stream(lines, jobs.socket_word_count_outputs(f"{root}/counts"), f"{root}/checkpoint", interval=interval, available_now=bounded)
+    return jobs.read_socket_word_counts(spark, f"{root}/counts")
 
 
 def stream_lines(
@@ -76,7 +77,7 @@ def stream_lines(
     root = _root(spark, "stream_lines", root)
     lines = stream_lines_files(spark, table_path(tables_dir, "socket_lines"), batch_files)
     run_stream(lines, jobs.land_outputs(f"{root}/lines"), f"{root}/checkpoint", interval=interval, available_now=bounded)
-    landed = jobs.landed_lines(spark, f"{root}/lines")
+    landed = settle_lines(jobs.landed(spark, f"{root}/lines", lines.schema))
     return landed.select("line_id", "source", "received_at", batch_start("received_at").alias("batch_start"), "line")
 
 
@@ -92,8 +93,9 @@ def stream_records(
 ) -> DataFrame:
     """Every record of ``topics`` (default all) once, decoded, from the earliest offset."""
     root = _root(spark, "stream_records", root)
-    run_stream(_archive(spark, tables_dir, topics, batch_files), jobs.land_outputs(f"{root}/records"), f"{root}/checkpoint", available_now=True)
-    return decode_records(canonical_records(jobs.landed(spark, f"{root}/records"), keep=("key", "value", "timestamp")))
+    stream = _archive(spark, tables_dir, topics, batch_files)
+    run_stream(stream, jobs.land_outputs(f"{root}/records"), f"{root}/checkpoint", available_now=True)
+    return decode_records(canonical_records(jobs.landed(spark, f"{root}/records", stream.schema), keep=("key", "value", "timestamp")))
 
 
 def topic_tail_job(
@@ -114,7 +116,7 @@ def topic_tail_job(
     root = _root(spark, "topic_tail_job", root)
     stream = _archive(spark, tables_dir, topics, batch_files).where(F.col("timestamp") >= timestamp_literal(start))
     run_stream(stream, jobs.topic_tail_outputs(f"{root}/tail"), f"{root}/checkpoint", interval=interval, available_now=bounded)
-    records = decode_records(canonical_records(jobs.landed(spark, f"{root}/tail"), keep=("key", "value")))
+    records = decode_records(canonical_records(jobs.landed(spark, f"{root}/tail", stream.schema), keep=("key", "value")))
     return records.select("topic", "partition", "offset", "key", "value", trace_line().alias("trace"))
 
 
@@ -138,7 +140,8 @@ def resume_from_ledger(spark: SparkSession, tables_dir: str, root: str | None =
     run_stream(stream, jobs.land_outputs(f"{root}/read"), f"{root}/checkpoint", available_now=True)
     wanted = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     return (
-        jobs.landed(spark, f"{root}/read")
+        jobs.landed(spark, f"{root}/read", stream.schema)
+        .distinct()
         .join(starts, PARTITION_KEY, "left")
         .groupBy(*PARTITION_KEY, "start_offset")
         .agg(F.count_if(wanted).alias("records_read"), F.min(F.when(wanted, F.col("offset"))).alias("first_offset_read"))
@@ -170,7 +173,7 @@ def offset_ledger_job(
 def ledger_batch_word_counts(
     spark: SparkSession, tables_dir: str, root: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """The ledger job's word counts per 5-second batch; their records are landed before each ledger update."""
+    """The ledger job's word counts per 5-second batch, written before each ledger update."""
     job = _ledger_job(spark, tables_dir, root, "ledger_batch_word_counts")
     job.run(_archive(spark, tables_dir, batch_files=batch_files))
     return job.word_counts()
@@ -181,7 +184,7 @@ def offset_ledger_resume_job(
 ) -> DataFrame:
     """Fail the ledger job inside a batch, restart it from its checkpoint, finish.
 
-    The failing batch stops after its records and before its ledger
+    The failing batch stops after its word counts and before its ledger
     write; the restarted query re-runs it with the same epoch id and records.
     The final ledger equals that of an uninterrupted run.
     """
@@ -229,12 +232,15 @@ def offset_ledger_replay_job(
 def compact_topic(
     spark: SparkSession, tables_dir: str, topic: str = "account-state", root: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """The keyed state topic as a table: latest value per key, tombstones deleting."""
+    """The keyed state topic as a table: latest value per key, tombstones deleting.
+
+    Each micro-batch is merged into the table, rewriting only the buckets of
+    its keys.
+    """
     root = _root(spark, "compact_topic", root)
-    stream = _archive(spark, tables_dir, [topic], batch_files)
-    run_stream(stream, jobs.land_outputs(f"{root}/records"), f"{root}/checkpoint", available_now=True)
-    records = canonical_records(jobs.landed(spark, f"{root}/records"), keep=("key", "value", "timestamp"))
-    return live_rows(latest_per_key(records)).select("key", "value", "updated_at", "partition", "offset")
+    table = jobs.state_table(f"{root}/table")
+    run_stream(_archive(spark, tables_dir, [topic], batch_files), jobs.compaction_outputs(table), f"{root}/checkpoint", available_now=True)
+    return live_rows(table.read(spark))
 
 
 def reassemble_complete_messages(
@@ -244,7 +250,7 @@ def reassemble_complete_messages(
     root = _root(spark, "reassemble_complete_messages", root)
     chunks = stream_table(spark, table_path(tables_dir, "message_chunks"), MESSAGE_CHUNKS, batch_files)
     run_stream(chunks, jobs.land_outputs(f"{root}/chunks"), f"{root}/checkpoint", available_now=True)
-    return complete_messages(jobs.landed(spark, f"{root}/chunks"))
+    return complete_messages(jobs.landed(spark, f"{root}/chunks", chunks.schema))
 
 
 def exactly_once_outputs(
@@ -296,14 +302,15 @@ def trending_words_job(
     lines = stream_lines_files(spark, table_path(tables_dir, "socket_lines"), batch_files)
     run_stream(lines, jobs.land_outputs(f"{root}/lines"), f"{root}/checkpoint", available_now=True)
     start = F.timestamp_micros(floor_micros("received_at", int(window / dt.timedelta(microseconds=1))))
-    landed = jobs.landed_lines(spark, f"{root}/lines").withColumn("at", start)
+    landed = settle_lines(jobs.landed(spark, f"{root}/lines", lines.schema)).withColumn("at", start)
     return rising_words(word_count(landed, "line", by=["at"]), window, k)
 
 
 def _landed_events(spark: SparkSession, tables_dir: str, root: str, topic: str, batch_files: int) -> DataFrame:
     """The records of ``topic`` read as a stream, each once, decoded."""
-    run_stream(_archive(spark, tables_dir, [topic], batch_files), jobs.land_outputs(f"{root}/events"), f"{root}/checkpoint", available_now=True)
-    return decode_records(canonical_records(jobs.landed(spark, f"{root}/events"), keep=("key", "value")))
+    stream = _archive(spark, tables_dir, [topic], batch_files)
+    run_stream(stream, jobs.land_outputs(f"{root}/events"), f"{root}/checkpoint", available_now=True)
+    return decode_records(canonical_records(jobs.landed(spark, f"{root}/events", stream.schema), keep=("key", "value")))
 
 
 def account_sessions_job(
@@ -324,26 +331,14 @@ def account_sessions_job(
     return sessions(timed, gap)
 
 
-# After its time, an event names its level and its component.
-EVENT_HEAD = r"\A[^ ]+ ([A-Za-z]+) ([^ :]+):"
-
-
 def error_rate_job(
     spark: SparkSession, tables_dir: str, topic: str = "app-events", root: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Events, errors and their share per component and minute of the events' own time.
 
-    A late event counts in its own minute: minutes are counted from all landed
-    events, so a run on an earlier ``root`` corrects those it returned before.
+    A late event counts in its own minute: each micro-batch writes what it adds
+    to the minutes of its events, those written before included.
     """
-    events = _landed_events(spark, tables_dir, _root(spark, "error_rate_job", root), topic, batch_files)
-    parsed = events.where(F.col("value").rlike(EVENT_HEAD)).select(
-        F.date_trunc("minute", producer_time("value")).alias("minute"),
-        F.regexp_extract("value", EVENT_HEAD, 2).alias("component"),
-        (F.lower(F.regexp_extract("value", EVENT_HEAD, 1)) == "error").alias("_error"),
-    )
-    return parsed.where(F.col("minute").isNotNull()).groupBy("minute", "component").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if("_error").alias("errors"),
-        (F.count_if("_error") / F.count(F.lit(1))).alias("error_share"),
-    )
+    root = _root(spark, "error_rate_job", root)
+    run_stream(_archive(spark, tables_dir, [topic], batch_files), jobs.error_count_outputs(f"{root}/minutes"), f"{root}/checkpoint", available_now=True)
+    return jobs.read_error_rates(spark, f"{root}/minutes")

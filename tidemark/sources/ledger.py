@@ -95,7 +95,7 @@ class LedgerStore:
         if not path_exists(self.spark, self.commits_path):
             empty = self.spark.createDataFrame([], COMMIT_LOG)
             return empty.withColumn("epoch", F.lit(None).cast("bigint")) if with_epoch else empty
-        stored = self.spark.read.parquet(self.commits_path)
+        stored = self.spark.read.schema(f"{COMMIT_LOG.toDDL()}, epoch long").parquet(self.commits_path)
         return stored.select(*cols, *([F.col("epoch").cast("bigint")] if with_epoch else []))
 
     def history(self) -> DataFrame:

@@ -2,18 +2,19 @@
 
 Consumes a record log in micro-batches. For each batch, in this order:
 
-1. its records, landed idempotently on the epoch id; word frequencies per
-   5-second event-time batch are counted over all landed records, each once,
-   whatever was delivered again in a later micro-batch;
+1. its records are landed, and its word frequencies per 5-second event-time
+   batch are written: for records that came before only what their repeat
+   changes, so that the sums count each record once, whatever was delivered
+   again or late;
 2. the micro-batch's offset range per partition (``batch_id`` is the epoch
    id), committed to the ledger store under ``(run_id, epoch)`` -- one merge
    per micro-batch, written last, so a stored offset never runs ahead of the
-   records it covers. A batch of older offsets is landed like any other and
+   words it vouches for. A batch of older offsets is counted like any other and
    doesn't move a stored offset back.
 
 The query's checkpoint decides where a restart resumes; the ledger only
-reports progress. A batch that fails after its records and before its
-ledger write is re-run with the same epoch id and the same records, and both
+reports progress. A batch that fails after its word counts and before its
+ledger write is re-run with the same epoch id and the same records, and all
 outputs replace their earlier attempt, so each record is counted once.
 """
 
@@ -26,13 +27,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.text import decode_utf8
 from tidemark.operators.offsets import PARTITION_KEY, offset_ranges, parsed_ledger
-from tidemark.operators.records import canonical_records, with_batch_id
-from tidemark.operators.text import word_count
+from tidemark.operators.records import with_batch_id
 from tidemark.sources.ledger import LedgerStore
 from tidemark.sources.storage import shared_root
+from tidemark.streaming.deliveries import record_deliveries
+from tidemark.streaming.jobs import changed_words, written_word_counts
 from tidemark.streaming.runner import run_stream, write_epoch
 
 log = logging.getLogger(__name__)
@@ -46,9 +49,9 @@ class InjectedFailure(RuntimeError):
 class LedgerJob:
     """Configuration and outputs of one run of the ledger job under ``root``.
 
-    ``root`` holds ``records/``, the ledger store (``commits/``,
+    ``root`` holds ``records/``, ``word_counts/``, the ledger store (``commits/``,
     ``snapshots/``), ``rejects/`` and ``checkpoint/``. ``fail_before_ledger``
-    (epoch -> bool) makes a batch fail after its records and before its
+    (epoch -> bool) makes a batch fail after its word counts and before its
     ledger write, ``fail_after_ledger`` after the ledger write but before the
     batch is marked done, to exercise recovery.
     """
@@ -74,8 +77,8 @@ class LedgerJob:
         self.checkpoint = self.checkpoint or f"{self.root}/checkpoint"
 
     @property
-    def records_path(self) -> str:
-        return f"{self.root}/records"
+    def counts_path(self) -> str:
+        return f"{self.root}/word_counts"
 
     def report_rejects(self) -> int:
         """Write stored offsets that fail to parse to a new folder under
@@ -123,17 +126,18 @@ class LedgerJob:
         self._pos, self._pos_epoch = pos, epoch_id + 1
 
     def process(self) -> Callable[[DataFrame, int], None]:
+        """Word counts, then the ledger, for each micro-batch."""
+        records = record_deliveries(f"{self.root}/records")
+
         def run(batch: DataFrame, epoch_id: int) -> None:
-            recs = canonical_records(batch, keep=("key", "value", "timestamp")).persist()
-            try:
-                write_epoch(recs, self.records_path, epoch_id)
-                if self.fail_before_ledger is not None and self.fail_before_ledger(epoch_id):
-                    raise InjectedFailure(f"batch {epoch_id} stopped before its ledger write")
-                self._commit(recs, epoch_id)
-                if self.fail_after_ledger is not None and self.fail_after_ledger(epoch_id):
-                    raise InjectedFailure(f"batch {epoch_id} stopped after its ledger write")
-            finally:
-                recs.unpersist()
+            changes, _ = records.take(batch, epoch_id)
+            values = with_batch_id(changes, self.batch_seconds).withColumn("value", decode_utf8("value"))
+            write_epoch(changed_words(values, "value", ["batch_id"]), self.counts_path, epoch_id)
+            if self.fail_before_ledger is not None and self.fail_before_ledger(epoch_id):
+                raise InjectedFailure(f"batch {epoch_id} stopped before its ledger write")
+            self._commit(records.landed(self.spark).where(F.col("epoch") == epoch_id), epoch_id)
+            if self.fail_after_ledger is not None and self.fail_after_ledger(epoch_id):
+                raise InjectedFailure(f"batch {epoch_id} stopped after its ledger write")
 
         return run
 
@@ -142,15 +146,13 @@ class LedgerJob:
         run_stream(stream, self.process(), self.checkpoint, interval=self.interval, available_now=available_now)
 
     def word_counts(self) -> DataFrame:
-        """``batch_id, word, n`` over all landed records, each counted once."""
-        recs = canonical_records(self.spark.read.parquet(self.records_path).drop("epoch"), keep=("value", "timestamp"))
-        values = with_batch_id(recs, self.batch_seconds).withColumn("value", decode_utf8("value"))
-        return word_count(values, "value", by=["batch_id"])
+        """``batch_id, word, n``: the sums of what each micro-batch wrote."""
+        return written_word_counts(self.spark, self.counts_path, T.StructType([T.StructField("batch_id", T.LongType())]))
 
     def final_ledger(self) -> DataFrame:
         """The ledger after this run's commits, published as a new snapshot."""
         path = self.store.publish(self.store.current().select(*PARTITION_KEY, "offset"))
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema("topic string, partition int, offset long").parquet(path)
 
     def run_commits(self) -> DataFrame:
         """This run's commits."""
