@@ -27,7 +27,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Never part of an article's text.
 UNREAD = frozenset(
-    "aside audio button canvas dialog footer form head iframe math menu nav noscript object script select style "
+    "aside audio button canvas dialog footer head iframe math menu nav noscript object script select style "
     "svg template textarea title video".split()
 )
 #: Class, id or role names that mark furniture of a page.
@@ -44,7 +44,11 @@ PLAIN = frozenset(
 )
 #: Furniture that is often longer than the article.
 REPLIES = frozenset("comment comments disqus replies respond".split())
+#: What a page's head can hold; anything else ends a head without end tag.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TAG_START = re.compile("<[A-Za-z/!?]")
+TAG_NAME = re.compile(r"[A-Za-z][^\s/>]*")
 #: Tags that stand around an article, not in it, or begin another one.
 FRAME = frozenset("article footer header main menu nav".split())
 #: An opening tag ends an open element of these, as in HTML written without end tags.
@@ -62,12 +66,42 @@ class _Page(HTMLParser):
         self.named: dict[int, bool] = {}  # elements named as furniture, and whether as readers' comments
         self.open = [0]
         self.article = 0  # open article and main elements
+        self.comments = self.quotes = True  # whether those that open may still end
         self.pieces: list[tuple[int, str]] = []  # element and text; "" is a break between blocks
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers aren't needed
 
+    # The next three methods keep the time for broken markup in proportion to its length.
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip a document type or whatever else begins like one."""
+        return self.rawdata.find(">", i) + 1 or -1
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Skip a comment. One without end stops where a tag would."""
+        if self.comments:
+            if end := self.rawdata.find("-->", i + 2) + 1:
+                return end + 2
+            self.comments = False  # none of those that follow has an end, either
+        return self.parse_html_declaration(i)
+
+    def parse_starttag(self, i: int) -> int:
+        """Read a tag. After one whose quotes never end, tags stop at the next ``>`` and have no attributes."""
+        if self.quotes:
+            end = super().parse_starttag(i)
+            if end >= 0:
+                return end
+            self.quotes = False
+        tag = TAG_NAME.match(self.rawdata, i + 1)[0].lower()
+        self.handle_starttag(tag, [])
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.tags[self.open[-1]] == "head" and tag not in HEAD_PARTS:
+            self._pop_to(len(self.open) - 1)
         if tag == "br":
             self.pieces.append((self.open[-1], " "))
         if tag in VOID:
@@ -84,6 +118,8 @@ class _Page(HTMLParser):
         self.read.append(self.read[top] and tag not in UNREAD and (tag != "header" or self.article > 0))
         if attrs and self.read[-1] and tag not in ("html", "body", "article", "main"):
             self._note_name(tag, attrs)
+        if tag == "form":  # some stand around the whole page
+            self.named.setdefault(len(self.tags) - 1, False)
         self.chars.append(0)
         self.article += tag in ("article", "main")
         if tag in BLOCKS:
@@ -255,6 +291,9 @@ def main_text(html: str) -> str:
     memory are in proportion to its length.
     """
     page = _Page()
+    end = html.rfind(">") + 1
+    if unended := TAG_START.search(html, end):  # a tag that the page breaks off in isn't text
+        html = html[: unended.start()]
     page.feed(html)
     page.close()
     page.leave_out_named()
