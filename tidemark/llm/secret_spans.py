@@ -30,17 +30,22 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: How keys begin in base64: nested tagged values, an OpenSSH private key, an SSH public key.
-KEY_START = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNz|AAAA[BC]3Nz)[A-Za-z0-9+/_-]{32}")
+#: In JSON and settings a key can follow a line end that is written out as a backslash and a letter.
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-P]|b3BlbnNz|AAAA[BC]3Nz)[A-Za-z0-9+/_-]{32}")
 #: Standard and URL-safe base64 in one piece or in lines, as in key files. Text in the lines after a key may match too.
-BASE64 = [re.compile(rf"[A-Za-z0-9{c}]{{40,}}(?:\r?\n[A-Za-z0-9{c}]+)*") for c in ("+/", "_-")]
+BASE64 = [re.compile(rf"[A-Za-z0-9{c}]{{40,}}(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z0-9{c}]+)*") for c in ("+/", "_-")]
+LINE_END = re.compile(r"\s|\\[nr]")
+#: Characters of an OpenSSH private key at most; one of 16,384 bits, the largest there is, takes three quarters of it.
+LONGEST_OPENSSH = 20_000
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
+OPENSSH = b"openssh-key-v1\0"
 SEQUENCE, INTEGER, BITS, OCTETS, OBJECT_ID = 0x30, 0x02, 0x03, 0x04, 0x06
 
 
 def _decoded(text: str) -> bytes:
     """The bytes of a base64 text, with or without padding, or b""."""
-    plain = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    plain = text.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except binascii.Error:
@@ -66,17 +71,31 @@ def _parts(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def _fields(data: bytes) -> list[bytes] | None:
+    """The length-prefixed fields of which ``data`` consists, or None if lengths don't add up."""
+    found, at = [], 0
+    while at < len(data):
+        size = int.from_bytes(data[at : at + 4], "big")
+        at += 4 + size
+        if at > len(data):
+            return None
+        found.append(data[at - size : at])
+    return found
+
+
 def key_kind(data: bytes) -> str | None:
     """``private_key`` or ``public_key`` if ``data`` is the encoding of one.
 
     Known are the nested tagged values of RSA, EC and wrapped keys, and the
     length-prefixed fields of OpenSSH keys.
     """
-    if data.startswith(b"openssh-key-v1\0"):
-        size = int.from_bytes(data[15:19], "big")
-        return "private_key" if 0 < size <= len(data) - 19 else None
-    if data[:4] == b"\0\0\0\x07" and data[4:11] == b"ssh-rsa" or data[:15] == b"\0\0\0\x0bssh-ed25519":
-        return "public_key"
+    if data.startswith(OPENSSH):
+        return "private_key" if _key_size(data) == len(data) else None
+    if data[:4] in (b"\0\0\0\x07", b"\0\0\0\x0b"):
+        name, *numbers = _fields(data) or [b""]
+        sizes = [len(n) for n in numbers]
+        rsa = name == b"ssh-rsa" and len(sizes) == 2 and 1 <= sizes[0] <= 8 and sizes[1] >= 64
+        return "public_key" if rsa or name == b"ssh-ed25519" and sizes == [32] else None
     if data[:1] != b"\x30":
         return None
     outer = _parts(data)
@@ -98,7 +117,7 @@ def _key_size(data: bytes) -> int:
     if data[:1] == b"\x30":
         more = data[1] & 0x7F if data[1] & 0x80 else 0
         return 2 + more + int.from_bytes(data[2 : 2 + more] if more else data[1:2], "big")
-    if data.startswith(b"openssh-key-v1\0"):  # cipher, derivation and its options, number of keys, public and private part
+    if data.startswith(OPENSSH):  # cipher, derivation and its options, number of keys, public and private part
         at, sizes = 15, (0, 0, 0, 4, 0)
     else:
         at, sizes = 0, (0, 0, 0) if data[3:4] == b"\x07" else (0, 0)
@@ -113,21 +132,21 @@ def _base64_keys(text: str) -> Iterator[tuple[str, int, int]]:
     at = 0
     while found := KEY_START.search(text, at):
         start = found.start()
-        at, limit = start + 1, len(text)
-        if text[start] == "M":
-            head = _decoded(found[0][:32])
-            inner = 2 + (head[1] & 0x7F if head[1] & 0x80 else 0)
+        at, limit = start + 1, start + LONGEST_OPENSSH
+        if text[start] != "b":
+            head = _decoded(found[0][: len(found[0]) // 4 * 4])
             size = _key_size(head)
-            if size > limit or head[inner : inner + 1] not in (b"\x02", b"\x30"):
+            inner = 2 + (head[1] & 0x7F if head[1] & 0x80 else 0)
+            if size > len(text) or text[start] == "M" and head[inner : inner + 1] not in (b"\x02", b"\x30"):
                 continue
-            limit = start + 4 * size + 40  # room for a line end after each character
+            limit = start + 6 * size + 40  # room for a written-out line end after every fourth character and more
         for pattern in BASE64:
             if run := pattern.match(text, start, limit):
-                plain = "".join(run[0].split())
+                plain = LINE_END.sub("", run[0])
                 data = _decoded(plain[: len(plain) - (len(plain) % 4 == 1)])
-                size = min(_key_size(data), len(data))
-                if kind := key_kind(data[:size]):
-                    at = re.compile(rf"(?:\s*\S){{{-(-size * 4 // 3)}}}={{0,{-size % 3}}}").match(text, start).end()
+                size = _key_size(data)
+                if size <= len(data) and (kind := key_kind(data[:size])):
+                    at = re.compile(rf"(?:(?:\s|\\[nr])*[^\s\\]){{{-(-size * 4 // 3)}}}={{0,{-size % 3}}}").match(text, start).end()
                     yield kind, start, at
                     break
 
@@ -156,8 +175,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
                 yield "signed_token", *m.span()
         yield from _base64_keys(text)
         for m in HEX_KEY.finditer(text):
-            if kind := key_kind(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
-                yield kind, *m.span()
+            data = bytes.fromhex(m[0][: len(m[0]) // 2 * 2])
+            size = _key_size(data)
+            if size <= len(data) and (kind := key_kind(data[:size])):
+                yield kind, m.start(), m.start() + 2 * size
 
     return sorted(found(), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
