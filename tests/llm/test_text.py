@@ -5,7 +5,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import random
 import re
+import string
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -44,6 +47,23 @@ def test_short_sections_of_an_article_stay():
         assert main_text(f"<body><nav>Menu</nav>{page}{links}<footer>End</footer></body>").split("\n") == want
 
 
+def test_forms_and_heads_do_not_discard_the_article():
+    text = "A sentence of the article that goes on for a while."
+    search = "<form><label>Search this site</label><input></form>"
+    for page in (f"<form id=aspnet>{search}<p>{text}<p>{text}</form>", f"<form><nav>Menu</nav><article><p>{text}<p>{text}</article></form>"):
+        assert main_text(f"<html><body>{page}</body></html>").endswith(f"{text}\n{text}")
+    assert main_text(f"<html><head><title>Site</title><body>{search}<article><p>{text}</article>{search}</body>") == text
+    assert main_text(f"<html><head><meta charset=utf-8><p>{text}") == text
+    assert main_text(f"<body><![foo[bar]]><![%foo]><article><p>{text}</article>") == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!--", "<!-- x >", "<![foo[", "<?", "</", '<a x="', '<a x=">"', "<a/", "<p><b>", "<", "&#", "<li><ul>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    started = time.process_time()
+    assert main_text("<article><p>First.</p></article>" + part * (1_000_000 // len(part))).startswith("First.")
+    assert time.process_time() - started < 20
+
+
 def test_names_do_not_discard_the_article():
     text = "A sentence of the article that goes on for a while."
     for name in ("site has-sidebar", "no-sidebar", "sidebar", "widget"):
@@ -136,6 +156,72 @@ def test_keys_end_by_their_own_length(size):
         assert [text[a:b] for _, a, b in find_secrets(text)] == [bare, bare]
 
 
+def test_keys_are_parsed_to_their_end():
+    # Keys made up for the test.
+    def field(*parts):
+        return b"".join(len(p).to_bytes(4, "big") + p for p in parts)
+
+    rsa, ed = field(b"ssh-rsa", b"\1\0\1", b"\0" + b"\xa7" * 256), field(b"ssh-ed25519", b"\x11" * 32)
+    private = b"openssh-key-v1\0" + field(b"none", b"none", b"") + b"\0\0\0\1" + field(ed, b"\x22" * 136)
+    wrapped = _tagged(0x30, _tagged(2, b"\0") + _tagged(0x30, _tagged(6, b"+ep")) + _tagged(4, b"k" * 300))
+    for kind, key in [("public_key", rsa), ("public_key", ed), ("private_key", private), ("private_key", wrapped)]:
+        line = base64.b64encode(key).decode()
+        lines = [line[i : i + 64] for i in range(0, len(line), 64)]
+        for body, text in [
+            (line, f"ssh {line} user@host"),
+            ("\n".join(lines), "-----BEGIN KEY-----\n" + "\n".join(lines) + "\n-----END KEY-----"),
+            *((end.join(lines), f'{{"key": "-----BEGIN KEY-----{end}{end.join(lines)}{end}-----END KEY-----{end}"}}') for end in (r"\n", r"\r\n")),
+        ]:
+            assert [(k, text[a:b]) for k, a, b in find_secrets(text)] == [(kind, body)]
+        assert not [k for k, *_ in find_secrets(f"{line[: len(line) // 2]} cut off")]
+    assert find_secrets("AAAAB3NzaC1yc2E" + "abcxyz" * 10) == []
+    assert find_secrets(f"{wrapped.hex().upper()}ABCDEF") == [("private_key", 0, 2 * len(wrapped))]
+    many = "\n".join([base64.b64encode(rsa).decode()] * 3000)
+    started = time.process_time()
+    assert len(find_secrets(many)) == 3000 and time.process_time() - started < 20
+
+
+def test_base_spans_against_a_plain_scan():
+    # Random text made of the parts of credentials.
+    rng = random.Random(9)
+    parts = ["password", "PassWD", "secret", "api_key", "apikey", "token", "AKIA", "ABCDEFGH0", "0123456789abcdef", "=", ":", " ", '"', "'", "é", "\n", "xyz-"]
+
+    def run(text, at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+
+    upper, digits = string.ascii_uppercase, string.digits
+    for _ in range(3000):
+        text, want = "".join(rng.choices(parts, k=rng.randint(1, 14))), []
+        for kind in ("assign", "access", "hex"):
+            at = 0
+            while at < len(text):
+                end = None
+                if kind == "assign":
+                    names = [n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at : at + len(n)].lower() == n]
+                    if names:
+                        i = at + len(names[0])
+                        i = run(text, i + (text[i : i + 1] in ("'", '"')), " ")
+                        if text[i : i + 1] in (":", "="):
+                            i = run(text, i + 1, " ")
+                            value = i + (text[i : i + 1] in ("'", '"'))
+                            end = run(text, value, string.ascii_letters + digits + "+/_.=-")
+                            long, end = end - value >= 8, end if end > value else None
+                elif kind == "access" and text.startswith("AKIA", at):
+                    end = run(text, at + 4, upper + digits)
+                    long, end = end - at >= 16, end if end > at + 4 else None
+                elif kind == "hex" and text[at] in "0123456789abcdef":
+                    end = run(text, at, "0123456789abcdef")
+                    long = end - at >= 32
+                if end and long:
+                    want.append((kind, at, end))
+                at = end or at + 1
+        found = [s for s in find_secrets(text) if s[0] in ("assign", "access", "hex")]
+        assert sorted(found) == sorted(want), text
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.random((4000, 3))
@@ -191,6 +277,23 @@ def test_schema_errors():
         assert schema_error(bad, schema)
 
 
+def test_unusable_arguments_are_reported(spark):
+    # Made-up calls whose arguments can't be written as JSON text.
+    schema = {"properties": {"of": {"type": ["string", "null"]}}}
+    arguments = {
+        "null": '{"of": null}', "text": '{"of": "x"}', "number": '{"of": 1}', "half": r'{"of": "\ud83d"}', "whole": r'{"of": "\ud83d\ude00"}',
+        "deep": '{"of": ' + "[" * 5000 + "]" * 5000 + "}", "nan": '{"of": NaN}', "huge": '{"of": 1e999}', "name": r'{"\udc00": 1}', "cut": '{"of',
+    }
+    rows = [(1, 1, "assistant", None, [(i, "f", a) for i, a in arguments.items()], None)] + [(1, 2, "tool", "r", None, i) for i in arguments]
+    kind = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    got = {r.call_id: r for r in link_tool_calls(spark.createDataFrame(rows, kind), {"f": schema}).collect()}
+    assert {i: r.error for i, r in got.items()} == {
+        "null": None, "text": None, "whole": None, "number": "arguments.of: not of type string or null", "half": "arguments: half a character",
+        "name": "arguments: half a character", "deep": "arguments: nested too deeply", **dict.fromkeys(["nan", "huge", "cut"], "arguments: not JSON"),
+    }
+    assert json.loads(got["whole"].json)["arguments"] == {"of": "\U0001f600"} and json.loads(got["nan"].json)["arguments"] is None
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     # Made-up chats. Call c uses b, which uses a; x and y wait for each other.
     def uses(i):

@@ -22,17 +22,24 @@ CALL = ["chat", "id"]
 FIRST, LAST = -(1 << 63), (1 << 63) - 1
 
 
+def _is_of(value, kind: str) -> bool:
+    """Whether ``value`` has a JSON type; true and false aren't numbers."""
+    return isinstance(value, TYPES.get(kind, ())) and not (isinstance(value, bool) and kind in ("number", "integer"))
+
+
 def schema_error(value, schema: dict, at: str = "arguments") -> str | None:
     """The first fault of ``value`` against a JSON schema, or None.
 
-    Known are type, enum, properties, required, additionalProperties (true or
-    false) and items. A reference to another call's result fits every schema.
+    Known are type (one or a list), enum, properties, required,
+    additionalProperties (true or false) and items. A reference to another
+    call's result fits every schema.
     """
     if isinstance(value, dict) and set(value) == {"$result"}:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
-        return f"{at}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_of(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not one of the allowed values"
     if isinstance(value, dict):
@@ -64,26 +71,42 @@ def _used_results(value) -> Iterator[str]:
 
 
 def _canonical(value) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _read_arguments(text: str | None) -> tuple[object, list[str], str | None]:
+    """The arguments of a call, the calls whose results they use, and why they can't be used."""
+    try:
+        arguments = json.loads(text or "{}", parse_constant=_no_constant)
+        uses = sorted(set(_used_results(arguments)))
+        _canonical([arguments, uses]).encode()
+    except UnicodeEncodeError:
+        return None, [], "arguments: half a character"
+    except ValueError:
+        return None, [], "arguments: not JSON"
+    except RecursionError:
+        return None, [], "arguments: nested too deeply"
+    return arguments, uses, None
 
 
 def _checked(call: dict, schemas: dict[str, dict]) -> dict:
     """Error, used calls and canonical JSON of one joined call."""
-    error, arguments = None, None
+    error, arguments, uses = None, None, []
     if call["name"] is None:
         error = "result without an identifier" if call["id"] is None else "result without a call"
     else:
-        try:
-            arguments = json.loads(call["arguments"] or "{}")
-        except (ValueError, RecursionError):
-            error = "arguments: not JSON"
+        arguments, uses, error = _read_arguments(call["arguments"])
         if error is None:
             schema = schemas.get(call["name"])
             error = schema_error(arguments, {"type": "object"} | schema) if schema is not None else "unknown tool"
     if error is None and not call["answered"]:
         error = "call without an identifier" if call["id"] is None else "call without a result"
     whole = {"arguments": arguments, "id": call["id"], "name": call["name"], "result": call["result"]}
-    return {"error": error, "uses": sorted(set(_used_results(arguments))), "json": _canonical(whole)}
+    return {"error": error, "uses": uses, "json": _canonical(whole)}
 
 
 def _linked(source: DataFrame) -> DataFrame:
@@ -162,7 +185,8 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], chat_col: str
 
     Calls without a result and results without a call are kept and say so in
     ``error``, as do calls and results without an identifier, and calls that use
-    each other in a circle, whose step is null. Where an identifier comes again in
+    each other in a circle, whose step is null. Arguments that aren't JSON, hold half
+    a character or are nested too deeply count as null and are named there, too. Where an identifier comes again in
     a chat, each call has its own row and the answer that follows it. A null chat
     is left out. Sort by chat, step, turn and call for reading; only rows with the
     same chat and identifier are gathered in one task.
