@@ -12,10 +12,11 @@ from tests.test_streaming import T0, _stage_records
 from tidemark.operators.records import canonical_records
 from tidemark.plans import stream_queries
 from tidemark.sources.records import stream_archive
-from tidemark.sources.tables import OFFSET_LEDGER, RAW_RECORDS, SCHEMAS
+from tidemark.sources.tables import MESSAGE_CHUNKS, OFFSET_LEDGER, RAW_RECORDS, SCHEMAS
 from tidemark.streaming.deliveries import record_deliveries
 from tidemark.streaming.jobs import compaction_outputs, state_table
 from tidemark.streaming.ledger_job import LedgerJob
+from tidemark.streaming.messages import reassembly_outputs, read_messages
 from tidemark.streaming.runner import StreamFailed
 
 
@@ -87,7 +88,41 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_dir):
     assert (len(values), values["k7"], values["other"]) == (61, "old", "less")
 
 
+def test_a_report_of_each_micro_batch(spark, tmp_dir):
+    for i, batch in enumerate(BATCHES):
+        _stage_records(f"{tmp_dir}/topic_records.parquet", f"{i}.parquet", batch)
+        os.utime(f"{tmp_dir}/topic_records.parquet/{i}.parquet", (1000 + i, 1000 + i))
+    spark.createDataFrame([], OFFSET_LEDGER).coalesce(1).write.parquet(f"{tmp_dir}/offset_ledger.parquet")
+
+    def report(**kwargs):
+        return stream_queries.stream_report_job(spark, tmp_dir, root=f"{tmp_dir}/job", batch_files=1, **kwargs).collect()
+
+    rows = report()
+    assert sorted(r[:6] for r in rows) == [
+        (0, "t", 0, 3, 0, 40_001), (0, "t", 1, 1, 0, 1), (1, "t", 0, 3, 0, 40_002), (1, "t", 2, 1, 0, 1),
+        (2, "t", 0, 2, 0, 40_002), (2, "t", 1, 1, 0, 1), (2, "u", 0, 1, 0, 1),
+    ]
+    assert len({(r.batch_id, r.duration_ms) for r in rows}) == 3 and all(r.on_time == (r.duration_ms <= 5000) for r in rows)
+    assert not any(r.on_time for r in report(interval=dt.timedelta(0)))
+    assert os.path.exists(f"{tmp_dir}/job/ledger/commits/run_id=1/epoch=2")
+
+
+def test_a_message_is_appended_once(spark, tmp_dir):
+    def chunks(*rows):
+        return spark.createDataFrame([(*r[:3], T0 + dt.timedelta(seconds=r[3]), r[4]) for r in rows], MESSAGE_CHUNKS)
+
+    step = reassembly_outputs(tmp_dir)
+    step(chunks((1, 0, 2, 0, "a"), (2, 0, 1, 1, "solo"), (3, 0, 2, 1, "x")), 0)
+    step(chunks((1, 1, 2, 9, "b"), (2, 0, 1, 8, "again")), 1)
+    assert {r.message_id for r in spark.read.parquet(f"{tmp_dir}/open").where("epoch = 1").collect()} == {3}
+    step(chunks((1, 1, 2, 5, "B"), (3, 0, 2, 1, "x")), 2)
+    step(chunks((1, 1, 2, 5, "B"), (3, 0, 2, 1, "x")), 2)
+    assert sorted(r[::2] for r in spark.read.parquet(f"{tmp_dir}/messages").select("message_id", "text", "epoch").collect()) == [(1, 1), (2, 0)]
+    assert {r.message_id: r.text for r in read_messages(spark, tmp_dir).collect()} == {1: "aB", 2: "solo"}
+
+
 STREAMS = [
+    "stream_report_job",
     "socket_word_count_job", "stream_lines", "trending_words_job", "stream_records", "topic_tail_job", "account_sessions_job", "error_rate_job",
     "resume_from_ledger", "offset_ledger_job", "ledger_batch_word_counts", "offset_ledger_resume_job", "offset_ledger_replay_job",
     "exactly_once_outputs", "reassemble_complete_messages", "compact_topic",

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import decode_utf8
 from tidemark.functions.time import batch_start, producer_time, timestamp_literal
-from tidemark.operators.messages import complete_messages
 from tidemark.operators.offsets import PARTITION_KEY, stored_offsets
 from tidemark.operators.records import canonical_records, decode_records, trace_line, with_batch_id
 from tidemark.operators.sequences import floor_micros, rising_words, sessions
@@ -32,6 +31,8 @@ from tidemark.sources.text import stream_lines_files
 from tidemark.streaming import jobs
 from tidemark.streaming.deliveries import settle_lines
 from tidemark.streaming.ledger_job import LedgerJob
+from tidemark.streaming.messages import reassembly_outputs, read_messages
+from tidemark.streaming.report import read_report, reported
 from tidemark.streaming.runner import StreamFailed, replay_checkpoint, run_stream
 
 
@@ -179,6 +180,20 @@ def ledger_batch_word_counts(
     return job.word_counts()
 
 
+def stream_report_job(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    interval: dt.timedelta = dt.timedelta(seconds=5),
+    batch_files: int = BATCH_FILES,
+) -> DataFrame:
+    """What each micro-batch of the ledger job read per partition, and whether it kept to its ``interval``."""
+    job = _ledger_job(spark, tables_dir, root, "stream_report_job")
+    stream = _archive(spark, tables_dir, batch_files=batch_files)
+    run_stream(stream, reported(job.process(), f"{job.root}/report"), job.checkpoint, available_now=True)
+    return read_report(spark, f"{job.root}/report", interval)
+
+
 def offset_ledger_resume_job(
     spark: SparkSession, tables_dir: str, root: str | None = None, fail_epoch: int = 0, batch_files: int = BATCH_FILES
 ) -> DataFrame:
@@ -249,8 +264,8 @@ def reassemble_complete_messages(
     """Each message once, when all its chunks have arrived, however late the last one is."""
     root = _root(spark, "reassemble_complete_messages", root)
     chunks = stream_table(spark, table_path(tables_dir, "message_chunks"), MESSAGE_CHUNKS, batch_files)
-    run_stream(chunks, jobs.land_outputs(f"{root}/chunks"), f"{root}/checkpoint", available_now=True)
-    return complete_messages(jobs.landed(spark, f"{root}/chunks", chunks.schema))
+    run_stream(chunks, reassembly_outputs(root), f"{root}/checkpoint", available_now=True)
+    return read_messages(spark, root)
 
 
 def exactly_once_outputs(

@@ -11,10 +11,10 @@ rows that it knows already are looked up in the landed rows and compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,24 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
 
 
+def number_marks(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Which numbers occur, as a bitmap ``seen`` for each key and ``run`` of numbers."""
+    run = F.bitmap_bucket_number(number).alias("run")
+    return rows.groupBy(*keys, run).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("seen"))
+
+
+def marks_schema(*keys: T.StructField) -> T.StructType:
+    """The columns of ``number_marks``."""
+    return T.StructType([*keys, T.StructField("run", T.LongType()), T.StructField("seen", T.BinaryType())])
+
+
+def is_marked(number: str) -> Column:
+    """Whether ``number`` is in the bitmap ``seen`` of its run."""
+    bit = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substr("seen", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return F.getbit(byte, (bit % 8).cast("int")) == 1
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """Landed rows under ``root``. ``keys`` and ``number`` name a row, and ``settle`` picks one of its repeats.
@@ -65,7 +83,7 @@ class Deliveries:
         spark = batch.sparkSession
         write_epoch(self.settle(batch), f"{self.root}/rows", epoch_id)
         new = self.landed(spark).where(F.col("epoch") == epoch_id).drop("epoch")
-        write_epoch(self._marks(new), f"{self.root}/marks", epoch_id)
+        write_epoch(number_marks(new, self.keys, self.number), f"{self.root}/marks", epoch_id)
         added = new.withColumn("change", F.lit(1))
         again = self._seen_before(new, epoch_id) if epoch_id else None
         if again is None:
@@ -81,21 +99,14 @@ class Deliveries:
         replaced = replaced.select(*self.name, "side.row.*", "side.change")
         return added.join(again, self.name, "left_anti").unionByName(replaced), True
 
-    def _marks(self, rows: DataFrame) -> DataFrame:
-        """Which numbers occur, as a bitmap for each key and run of numbers."""
-        run = F.bitmap_bucket_number(self.number).alias("run")
-        return rows.groupBy(*self.keys, run).agg(F.bitmap_construct_agg(F.bitmap_bit_position(self.number)).alias("seen"))
-
     def _seen_before(self, new: DataFrame, epoch_id: int) -> DataFrame | None:
         """The names of rows that came in earlier micro-batches, with each such ``first_epoch``; None if there are none."""
         spark, by = new.sparkSession, [*self.keys, "run"]
-        schema = T.StructType([self.schema[c] for c in self.keys] + [T.StructField("run", T.LongType()), T.StructField("seen", T.BinaryType())])
+        schema = marks_schema(*(self.schema[c] for c in self.keys))
         marks = read_epochs(spark, f"{self.root}/marks", schema)
         here = marks.where(F.col("epoch") == epoch_id).select(by)
         earlier = marks.where(F.col("epoch") < epoch_id).join(here, by, "left_semi")
-        bit = F.bitmap_bit_position(self.number)
-        byte = F.conv(F.hex(F.substr("seen", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-        known = F.getbit(byte, (bit % 8).cast("int")) == 1
+        known = is_marked(self.number)
         names = new.select(*self.name, F.bitmap_bucket_number(self.number).alias("run"))
         merged = earlier.groupBy(*by).agg(F.bitmap_or_agg("seen").alias("seen"))
         found = names.join(merged, by).where(known).select(*self.name, "run")
