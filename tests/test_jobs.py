@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tests import brute_force as ref
 from tests.oracle import rows_of
 from tidemark.operators.sequences import sessions, value_periods
+from tidemark.operators.search import candidate_files, piece_index, search_lines
+from tidemark.operators.text import file_lines
 from tidemark.plans import ledger_queries, record_queries, state_queries, stream_queries, text_queries
+from tidemark.sources.tables import TEXT_FILES
 
 MINUTE = dt.timedelta(minutes=1)
 EPOCH = dt.datetime(1970, 1, 1)
@@ -235,3 +238,26 @@ def test_word_index(spark, tables, tmp_dir):
             lines[word, file_id].add(line_no)
     same(text_queries.word_index_job(spark, tables, tmp_dir), [(*at, n, sorted(lines[at])) for at, n in counts.items()])
     assert os.path.isdir(f"{tmp_dir}/index")
+
+
+def test_substring_index(spark, tables, tmp_dir):
+    counts = Counter()
+    for file_id, _, line in ref.file_lines(tables):
+        counts.update({(line[i : i + 3], file_id) for i in range(len(line) - 2)})
+    index = text_queries.substring_index_job(spark, tables, tmp_dir)
+    same(index, [(*at, n) for at, n in counts.items()])
+    for needle in ("the ", "a", "", "zq\u00e9x", "error", "\t"):
+        want = text_queries.filter_contains(spark, tables, needle)
+        same(text_queries.search_text(spark, tables, needle, index), [tuple(r) for r in want.collect()])
+
+
+def test_substring_search_reads_only_files_with_every_piece(spark):
+    # Made-up files: the second has all pieces of the needle but not the needle, across two lines only.
+    contents = ["x \U0001f600\u00e9! y", "abc\nbcd", "xabcdx", "ab", "ABCD"]
+    files = spark.createDataFrame([(i, f"f{i}", None, c.encode()) for i, c in enumerate(contents)], TEXT_FILES)
+    index = piece_index(file_lines(files))
+    assert sorted(r[0] for r in candidate_files(index, "abcd").collect()) == [1, 2]
+    assert [r.file_id for r in search_lines(index, files, "abcd").collect()] == [2]
+    assert [r.line for r in search_lines(index, files, "\U0001f600\u00e9!").collect()] == [contents[0]]
+    plan = search_lines(index, files, "abcd")._jdf.queryExecution().optimizedPlan().toString()
+    assert "file_id" in plan and "IN (1,2)" in plan

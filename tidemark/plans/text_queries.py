@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import format_line, utf8_valid
+from tidemark.operators.search import piece_index, search_lines
 from tidemark.operators.text import count_needles_by, explode_words, lines_containing, file_lines, filter_contains as keep_containing, needle_list, word_count as count_words
 from tidemark.sources.sinks import materialize, write_text
 from tidemark.sources.storage import new_work_dir
@@ -170,3 +171,18 @@ def word_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     )
     out = out_dir or new_work_dir(spark, "word_index_job")
     return materialize(index.repartitionByRange("word", "file_id").sortWithinPartitions("word", "file_id"), f"{out}/index")
+
+
+def substring_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """An index for substring search: for each run of three characters, the files that contain it and in how many lines.
+
+    Written to the table ``out_dir/pieces`` in order of piece, so that looking one
+    up reads few row groups. ``search_lines`` answers searches from it.
+    """
+    out = out_dir or new_work_dir(spark, "substring_index_job")
+    return materialize(piece_index(_lines(spark, tables_dir)), f"{out}/pieces")
+
+
+def search_text(spark: SparkSession, tables_dir: str, needle: str, index: DataFrame) -> DataFrame:
+    """The rows of ``filter_contains``, taken only from files that ``index`` lists under all pieces of ``needle``."""
+    return search_lines(index, read_table(spark, tables_dir, "text_files"), needle)
