@@ -11,6 +11,8 @@ import pytest
 
 from tests import brute_force as ref
 from tests.oracle import rows_of
+from tidemark.operators import stitching
+from tidemark.operators.comparison import batch_checksums, compare_batches, differing_records
 from tidemark.operators.summaries import range_stats
 from tidemark.operators.time_index import hourly_starts, offsets_since, time_index
 from tidemark.plans import index_queries
@@ -119,3 +121,35 @@ def test_a_lookup_reads_one_block(spark, tmp_dir):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "(offset#" in plan and ">= 30)" in plan and "<= 39)" in plan
     assert offsets_since(time_index(raw, 10), raw, utc(DAY + HOUR / 2), 10).collect()[0].start_offset == 5
+
+
+def test_comparison_reads_only_batches_that_differ(spark):
+    # Made-up logs: a null key became empty, a record moved in time, one is gone, one is new.
+    at = [utc(DAY + i * HOUR) for i in range(6)]
+    rows = [("t", 0, i, None, b"v", at[i]) for i in range(5)]
+    changed = [("t", 0, 0, b"", b"v", at[0]), ("t", 0, 1, None, b"v", at[5]), *rows[2:4], ("t", 1, 0, None, b"v", at[4])]
+    original, copy = spark.createDataFrame(rows, RECORDS), spark.createDataFrame(changed, RECORDS)
+    batches = compare_batches(batch_checksums(original), batch_checksums(copy))
+    assert {r.hour.hour: r.agrees for r in batches.collect()} == {0: False, 1: False, 2: True, 3: True, 4: False, 5: False}
+    found = differing_records(original, copy, batches)
+    expected = [("t", 0, 0, "changed"), ("t", 0, 1, "changed"), ("t", 0, 4, "missing"), ("t", 1, 0, "extra")]
+    assert rows_of(found.collect()) == rows_of(expected)
+    assert "2026-03-02 01:00:05" in found._jdf.queryExecution().optimizedPlan().toString()
+    same = compare_batches(batch_checksums(original), batch_checksums(original.repartition(3)))
+    assert same.where("NOT agrees").isEmpty() and differing_records(original, original, same).isEmpty()
+
+
+@pytest.mark.parametrize("block", [2, 1 << 16])
+def test_resent_lines(spark, monkeypatch, block):
+    monkeypatch.setattr(stitching, "BLOCK", block)
+    # Made-up stretches of one letter a line; the numbers have a gap.
+    stretches = {0: "abcde", 1: "cdeab", 2: "abx", 5: "abxabx", 6: "abxabxa", 7: "   ", 8: "    ", 9: "A", 10: "zzaaaa", 11: "aaaaaaa"}
+    lines = [("s", n, i, None if line == "z" else line) for n, text in stretches.items() for i, line in enumerate(text)]
+    lines += [("other", 1, i, line) for i, line in enumerate("cde")]
+    rows = spark.createDataFrame(lines, "source string, stretch bigint, position bigint, line string")
+    resent = stitching.resent_lines(rows)
+    want = {0: 0, 1: 3, 2: 0, 5: 3, 6: 6, 7: 0, 8: 3, 9: 0, 10: 0, 11: 4}
+    assert {r.stretch: r.resent for r in resent.where("source = 's'").collect()} == want
+    feed = stitching.joined_feed(rows, resent).where("source = 's'").orderBy("position").collect()
+    assert [r.position for r in feed] == list(range(len(feed)))
+    assert "".join(r.line or "z" for r in feed) == "".join(text[want[n] :] for n, text in stretches.items())

@@ -34,6 +34,11 @@ def batch_id(ts: Column | str, seconds: int = 5, origin: dt.datetime = LOG_ORIGI
     return ((delta - F.pmod(delta, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
+def batch_time(batch: int, seconds: int = 5, origin: dt.datetime = LOG_ORIGIN) -> Column:
+    """The time at which batch number ``batch`` begins."""
+    return timestamp_literal(origin + dt.timedelta(seconds=batch * seconds))
+
+
 def batch_start(ts: Column | str, unit: str = "second") -> Column:
     """Start of the arrival interval (one second by default) holding ``ts``."""
     ts = F.col(ts) if isinstance(ts, str) else ts

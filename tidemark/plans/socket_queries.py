@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import split_words as tokens_of
 from tidemark.functions.time import batch_start
+from tidemark.operators.stitching import joined_feed, resent_lines
 from tidemark.operators.tables import top_k_per_group
 from tidemark.operators.text import lines_containing, word_count
+from tidemark.sources.sinks import materialize
+from tidemark.sources.storage import new_work_dir
 from tidemark.sources.tables import read_table
 
 BATCH = ["source", "batch_start"]
@@ -102,3 +105,15 @@ def feed_silences(spark: SparkSession, tables_dir: str, limit_seconds: int = 60)
     return gaps.where(micros > limit_seconds * 1_000_000).select(
         "source", "silent_from", "silent_until", F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("seconds")
     )
+
+
+def stitch_feed(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Join the stretches of feeds that reconnect and send earlier lines again: ``source, stretch, received, resent``.
+
+    ``lines`` has ``source, stretch, position, line`` and no line ids. ``out_dir/feed`` holds the
+    joined feeds, each line with its position; lines that repeat for other reasons stay.
+    """
+    out = out_dir or new_work_dir(lines.sparkSession, "stitch_feed")
+    stretches = materialize(resent_lines(lines), f"{out}/stretches")
+    materialize(joined_feed(lines, stretches), f"{out}/feed")
+    return stretches
