@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from tests.llm.rows import LOW, SCHEMA, frame, in_order, texts
+from tidemark.llm import components
 from tidemark.llm.components import connected_components
 from tidemark.llm.exact_copies import label_copies
 from tidemark.llm.repeated_lines import drop_repeated_lines
@@ -132,3 +133,24 @@ def test_components_of_a_long_chain(spark):
 @pytest.mark.parametrize("operator", [label_copies, drop_repeated_lines, drop_repeated_passages, label_near_copies])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("step, centre", [(components._towards_least, 0), (components._through_smaller, 10**6)])
+def test_links_of_one_centre_are_split_over_tasks(spark, step, centre):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    star = spark.range(1, 100_000, 1, 8).selectExpr(f"{centre}L a", "id b")
+    pairs = spark.range(2 * 10**6, 2 * 10**6 + 40_000, 2, 8).selectExpr("id a", "id + 1 b")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = step(star.unionByName(pairs)).groupBy().count()
+        assert found.collect()[0][0] >= 100_000
+        assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

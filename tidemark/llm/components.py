@@ -9,16 +9,22 @@ from tidemark.llm.common import saved
 
 
 def _towards_least(links: DataFrame) -> DataFrame:
-    """Each node's larger neighbours are linked to the least node that it sees."""
+    """Each node's larger neighbours are linked to the least node that it sees.
+
+    The centre of a large group may have a third of all links. Spark splits such a
+    partition only in a join of two plain shuffles whose result is shuffled again, so the
+    least nodes are stored first and the result is spread before repeats are dropped.
+    """
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    least = saved(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "least-nodes")
+    near = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return near.repartition("a", "b").distinct()
 
 
 def _through_smaller(links: DataFrame) -> DataFrame:
-    """Each node and its smaller neighbours are linked to the least of them."""
+    """Each node and its smaller neighbours are linked to the least of them; large groups are split as above."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("least"))
+    least = saved(down.groupBy("a").agg(F.min("b").alias("least")), "least-nodes")
     near = down.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return near.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
