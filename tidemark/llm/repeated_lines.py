@@ -3,6 +3,7 @@
 The first filter holds the line hashes seen once, the second those seen again.
 Both are built per task and merged. Only lines that the second filter suspects
 are shuffled, to be counted exactly and to choose the first document of each.
+Texts without a suspected line stay where they are.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.common import KEYS, map_rows, saved, utf8, with_keys
 from tidemark.llm.planes import SKETCH, mark, marked, plane_bits, repeated_cells, slices
@@ -26,6 +28,11 @@ BITS_PER_LINE = 16
 PARTS = 32
 
 
+def line_count(text: str) -> Column:
+    """Number of lines of a column, split at \\n."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long")
+
+
 def _digests(text: bytes) -> list[bytes | None]:
     """Of each line, the digest of its key (stripped, A-Z lower-cased); None for an empty key."""
     keys = (line.strip(SPACE) for line in text.lower().split(b"\n"))  # bytes.lower() changes A-Z only
@@ -55,31 +62,41 @@ def _filters(bits: int):
     return run
 
 
-def repeated_lines(docs: DataFrame, min_docs: int) -> DataFrame:
-    """The lines found in at least ``min_docs`` documents, for each document that has them.
+def _suspected(texts: list[bytes], twice) -> tuple[np.ndarray, list[bytes]]:
+    """The lines that the filter ``twice`` suspects of being repeated: number of the text, and digest."""
+    found = [(i, d) for i, t in enumerate(texts) for d in set(_digests(t)) - {None}]
+    if not found:
+        return np.zeros(0, np.int64), []
+    a, b = _cells([d for _, d in found], 8 * len(twice))
+    hits = np.flatnonzero(marked(twice, a) & marked(twice, b))
+    return np.array([found[i][0] for i in hits], np.int64), [found[i][1] for i in hits]
 
-    ``docs`` has the columns of ``with_keys``; the result the keys and
-    ``lines``: digests of lines, each with ``first``, whether this document is
-    the first (by id, then text key) to have the line.
-    """
+
+def seen_again(docs: DataFrame):
+    """The merged filter of lines seen again in the column ``text``, as a broadcast variable."""
     spark = docs.sparkSession
-    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
-    lines = docs.agg(F.sum(breaks + 1)).first()[0] or 0
+    lines = docs.agg(F.sum(line_count("text"))).first()[0] or 0
     bits = plane_bits(lines, BITS_PER_LINE)
     sketches = docs.select("text").mapInArrow(_filters(bits), SKETCH)
-    twice = spark.sparkContext.broadcast(repeated_cells(sketches, bits))
+    return spark.sparkContext.broadcast(repeated_cells(sketches, bits))
+
+
+def repeated_lines(docs: DataFrame, min_docs: int, twice) -> DataFrame:
+    """The lines found in at least ``min_docs`` documents, for each document that has them.
+
+    ``docs`` has the columns of ``with_keys`` and ``twice`` is their filter; the
+    result has the keys and ``lines``: digests of lines, each with ``first``,
+    whether this document is the first (by id, then text key) to have the line.
+    """
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, d) for i, t in enumerate(utf8(batch, "text")) for d in set(_digests(t)) - {None}]
-            if found:
-                a, b = _cells([d for _, d in found], bits)
-                hits = np.flatnonzero(marked(twice.value, a) & marked(twice.value, b))
-                rows = pa.array([found[i][0] for i in hits], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array([found[i][1] for i in hits], pa.binary())],
-                    names=["doc_id", "text_key", "line"],
-                )
+            at, lines = _suspected(utf8(batch, "text"), twice.value)
+            rows = pa.array(at)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(lines, pa.binary())],
+                names=["doc_id", "text_key", "line"],
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     suspected = saved(docs.select("doc_id", "text", "text_key").mapInArrow(suspects, f"doc_id {kind}, text_key long, line binary"), "suspected-lines")
@@ -118,8 +135,20 @@ def drop_repeated_lines(
     Repeated rows count as documents of their own and are all treated alike.
     """
     docs = with_keys(docs, id_col, text_col, keep)
-    both = docs.join(repeated_lines(docs, min_docs), KEYS, "left").drop(*KEYS)
-    carried = [f for f in both.schema if f.name in ("doc_id", "rest")]
+    twice = seen_again(docs)
+
+    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            suspect = np.zeros(batch.num_rows, bool)
+            suspect[_suspected(utf8(batch, "text"), twice.value)[0]] = True
+            yield batch.append_column("suspect", pa.array(suspect))
+
+    flagged = docs.mapInArrow(flag, T.StructType([*docs.schema, T.StructField("suspect", T.BooleanType())]))
+    carried = [f for f in docs.schema if f.name in ("doc_id", "rest")]
+    whole = flagged.where("not suspect").select(
+        *(f.name for f in carried), "text", line_count("text").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped")
+    )
+    both = flagged.where("suspect").join(repeated_lines(docs, min_docs, twice), KEYS, "left").drop(*KEYS)
 
     def rows(batch: pa.RecordBatch) -> dict:
         texts, counts, dropped = [], [], []
@@ -141,7 +170,7 @@ def drop_repeated_lines(
         return {f.name: batch.column(f.name) for f in carried} | made
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in carried)
-    return map_rows(both, rows, f"{schema}, text string, n_lines long, n_dropped long")
+    return whole.unionByName(map_rows(both, rows, f"{schema}, text string, n_lines long, n_dropped long"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
