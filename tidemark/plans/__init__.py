@@ -11,6 +11,7 @@ DataFrame. Parameters have the defaults of the job they stand for.
   ``commit_log``), with the log's offsets.
 * ``message_queries`` -- chunked messages (``message_chunks``).
 * ``state_queries`` -- keyed state of the ``account-state`` topic.
+* ``upkeep_queries`` -- jobs that rewrite the archived log.
 * ``stream_queries`` -- the streaming jobs, replayed over the tables.
 
 Reference SQL for queries that SQL can state exactly is in ``sql/``, one
