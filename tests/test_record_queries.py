@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force as ref
 from tidemark.plans import record_queries as rq
 from tidemark.plans import state_queries as sq
+from tidemark.sources.tables import RAW_RECORDS
 
 
 @pytest.fixture(params=["sf001", "odd_dir"])
@@ -308,6 +309,23 @@ def test_record_size_outliers(spark, tables):
         assert sum(x < th for x in xs) - 0.01 * len(xs) <= 0.99 * len(xs) <= sum(x <= th for x in xs) + 0.01 * len(xs)
 
 
+def test_size_outliers_of_one_topic_are_found_by_many_tasks(spark, tmp_dir):
+    T0 = dt.datetime(2026, 3, 2)
+    rows = [("t", 0, i, None, b"x" * (i % 50), T0, 1) for i in range(2000)]
+    spark.createDataFrame(rows, RAW_RECORDS).write.parquet(f"{tmp_dir}/topic_records.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = rq.record_size_outliers(spark, tmp_dir, q=0.5).select("offset", "bytes", "threshold", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.offset for r in got) == [i for i in range(2000) if i % 50 > got[0].threshold]
+    assert len({r.task for r in got}) > 1
+
+
 def test_offset_ranges_with_known_partitions(spark, tables):
     from tidemark.plans import ledger_queries as lq
 

@@ -349,14 +349,15 @@ def write_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 def record_size_outliers(spark: SparkSession, tables_dir: str, q: float = 0.99) -> DataFrame:
     """Records whose value is larger than their topic's ``q`` quantile of sizes.
 
-    The per-topic threshold is an approximate quantile (one row per topic),
-    joined back to the records; ``ratio`` tells how far above it a value is.
+    The per-topic threshold is an approximate quantile, joined back to the
+    records; ``ratio`` tells how far above it a value is. Thresholds, one row per
+    topic, go to every task, so that a topic's records are never brought together.
     """
     sized = _records(spark, tables_dir, keep=("value",)).select(
         *COORDINATE, F.octet_length("value").cast("bigint").alias("bytes")
     ).where(F.col("bytes").isNotNull())
     limits = sized.groupBy("topic").agg(sketches.quantiles("bytes", [q])[0].cast("bigint").alias("threshold"))
-    joined = sized.join(limits, "topic").where(F.col("bytes") > F.col("threshold"))
+    joined = sized.join(F.broadcast(limits), "topic").where(F.col("bytes") > F.col("threshold"))
     return joined.select(*COORDINATE, "bytes", "threshold", (F.col("bytes") / F.col("threshold")).alias("ratio"))
 
 
