@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.test_streaming import T0, _stage_records
+from tidemark.operators import tables
 from tidemark.operators.records import canonical_records
 from tidemark.plans import stream_queries
 from tidemark.sources.records import stream_archive
 from tidemark.sources.tables import MESSAGE_CHUNKS, OFFSET_LEDGER, RAW_RECORDS, SCHEMAS
 from tidemark.streaming.deliveries import record_deliveries
-from tidemark.streaming.jobs import compaction_outputs, state_table
+from tidemark.streaming.jobs import changed_words, compaction_outputs, state_table
 from tidemark.streaming.ledger_job import LedgerJob
 from tidemark.streaming.messages import reassembly_outputs, read_messages
 from tidemark.streaming.runner import StreamFailed
@@ -50,6 +52,15 @@ def test_changes_add_up_to_the_records_so_far(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/again").groupBy("epoch").count().orderBy("epoch").collect() == [(1, 2), (2, 3)]
 
 
+def test_more_words_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 500, raising=False)
+    lines = spark.range(2000).selectExpr("id % 3 AS second", "concat('a', id, ' b', id, ' c') AS line", "IF(id < 10, -1, 1) AS change")
+    got = changed_words(lines, "line", ["second"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(got) == 4003 and sum(r.n for r in got) == 3 * 1980
+    assert sorted(r.n for r in got if r.word == "c") == [659, 660, 661]
+    assert max(Counter(r.task for r in got).values()) < 1000
+
+
 def test_word_counts_are_written_before_the_ledger(spark, tmp_dir):
     for i, batch in enumerate(BATCHES):
         _stage_records(f"{tmp_dir}/log", f"{i}.parquet", batch)

@@ -35,6 +35,22 @@ def sum_by_key(df: DataFrame, keys: Sequence[str], value: str | Column, name: st
     return df.groupBy(*keys).agg(F.sum(v).alias(name))
 
 
+# Groups that one task of ``sum_small_groups`` holds, at most on average: about 100 bytes each, twice.
+ROWS_PER_TASK = 1_000_000
+
+
+def sum_small_groups(df: DataFrame, keys: Sequence[str], value: str | Column, name: str = "total") -> DataFrame:
+    """Grouped sum for groups of few rows, such as the words of one second.
+
+    A partial sum before the shuffle would hold nearly every row of a task and
+    save little. Rows go straight to the task of their group instead, and the
+    number of tasks grows with the rows, so that a task's memory doesn't. The
+    rows are counted first, when the query is built.
+    """
+    tasks = df.count() // ROWS_PER_TASK + 1
+    return sum_by_key(df.repartition(tasks, *keys), keys, value, name)
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], value: str, order_by: Sequence[str]) -> DataFrame:
     """One value per key: the value of the row greatest in ``order_by``.
 

@@ -19,7 +19,7 @@ from tidemark.functions.text import decode_utf8
 from tidemark.functions.time import batch_start, producer_time
 from tidemark.operators.records import canonical_records, decode_records, with_batch_id
 from tidemark.operators.state import latest_per_key
-from tidemark.operators.tables import head_per_batch, sum_by_key
+from tidemark.operators.tables import head_per_batch, sum_small_groups
 from tidemark.operators.text import explode_words
 from tidemark.sources.sinks import console_preview
 from tidemark.streaming.deliveries import line_deliveries, read_epochs, record_deliveries
@@ -49,13 +49,13 @@ def landed(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
 def changed_words(changes: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """``*by, word, n``: what rows that are added and taken back (``change``) do to their groups' word counts."""
     words = explode_words(changes, col, keep=[*by, "change"])
-    return sum_by_key(words, [*by, "word"], F.col("change").cast("long"), name="n").where("n <> 0")
+    return sum_small_groups(words, [*by, "word"], F.col("change").cast("long"), name="n").where("n <> 0")
 
 
 def written_word_counts(spark: SparkSession, out: str, by: T.StructType) -> DataFrame:
     """Word counts per group: the sums of all changes written to ``out``."""
     schema = T.StructType([*by.fields, T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-    return sum_by_key(read_epochs(spark, out, schema), [*by.names, "word"], "n", name="n").where("n <> 0")
+    return sum_small_groups(read_epochs(spark, out, schema), [*by.names, "word"], "n", name="n").where("n <> 0")
 
 
 def socket_word_count_outputs(out: str, preview_rows: int = 10) -> Output:
